@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when its row count is proven to be at most this.
+# Above it the plain join stays, and AQE re-plans it from runtime sizes
+# (broadcast when small after all, skew splitting otherwise).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df``.
+
+    The count runs one cheap job over an already small, usually aggregated
+    side (a dimension or a per-file table); fact tables are never passed here.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
