@@ -11,12 +11,19 @@ the whole indicator table costs one hash exchange on (market, symbol).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+# Python tasks run this module's functions; pickling them by value lets
+# executors run them without the package installed on their side.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SMA_PERIODS = (5, 10, 20, 60, 120, 240)
 CHANNEL_PERIODS = (20, 60, 252)
 
