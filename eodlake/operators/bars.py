@@ -82,8 +82,14 @@ def spike_flags(bars: DataFrame) -> DataFrame:
     """Adds ``dropped``: the close is under 0.3 times, or over 3 times, both
     neighbours' closes. One pass, so neighbours are taken before removal; the
     first and last bars of a series always stay."""
-    prev_close = F.lag("close").over(by_date())
-    next_close = F.lead("close").over(by_date())
+    return spike_flags_by(bars, ["market", "symbol"])
+
+
+def spike_flags_by(bars: DataFrame, series_key: list[str]) -> DataFrame:
+    """``spike_flags`` over series defined by ``series_key``."""
+    w = Window.partitionBy(*series_key).orderBy("date")
+    prev_close = F.lag("close").over(w)
+    next_close = F.lead("close").over(w)
     low = (F.col("close") < 0.3 * prev_close) & (F.col("close") < 0.3 * next_close)
     high = (F.col("close") > 3 * prev_close) & (F.col("close") > 3 * next_close)
     return bars.withColumn("dropped", F.coalesce(low | high, F.lit(False)))
