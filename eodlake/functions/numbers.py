@@ -12,8 +12,14 @@ def clean(x: Column) -> Column:
 
 
 def round4(x: Column) -> Column:
-    """Round half up (away from zero) to 4 decimals; NaN and infinity become NULL."""
-    return F.round(clean(x.cast("double")), 4)
+    """Round half up to 4 decimals; NaN and infinity become NULL.
+
+    ``floor(x * 1e4 + 0.5 + 1e-6) / 1e4``: the small bias keeps a tie on the
+    same side whatever the summation order that produced ``x``, so results
+    do not flip between engines or partitionings in the last bit.
+    """
+    v = clean(x.cast("double"))
+    return (F.floor(v * 1e4 + 0.5 + 1e-6) / 1e4).cast("double")
 
 
 def ratio(num: Column, den: Column) -> Column:

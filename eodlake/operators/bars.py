@@ -28,6 +28,10 @@ def by_date() -> Window:
 
 FOUR_DIGITS = r"\A[0-9]{4}\z"
 
+# Among differing rows of a key the greatest by these wins (the last three
+# only make the pick deterministic).
+VALID_TIE_COLUMNS = ["source_file", "close", "volume", "name", "open", "high", "low"]
+
 VALID_COLUMNS = ["date", "market", "symbol", "name", "open", "high", "low", "close", "volume"]
 
 
@@ -74,7 +78,7 @@ def valid_bars(bars: DataFrame) -> DataFrame:
     (source_file, close, volume, name) is kept.
     """
     valid = bars.filter(is_valid_bar()).filter(F.col("date").isNotNull())
-    deduped = one_row_per_key(valid, ["source_file", "close", "volume", "name"])
+    deduped = one_row_per_key(valid, VALID_TIE_COLUMNS)
     return deduped.select(*VALID_COLUMNS)
 
 

@@ -1,0 +1,438 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is a whole query over views named after the lake tables; the
+test suite runs it in DuckDB and compares the job's rows with it. Rounded
+values use ``floor(x * 1e4 + 0.5 + 1e-6) / 1e4`` on both sides.
+"""
+
+from __future__ import annotations
+
+
+def _r4(x: str) -> str:
+    return f"(floor(({x}) * 1e4 + 0.5 + 1e-6) / 1e4)"
+
+
+def _valid(where: str = "TRUE") -> str:
+    """Valid bars, one per key, with an extra filter applied first."""
+    return f"""
+    SELECT date, market, symbol, name, open, high, low, close, volume FROM (
+      SELECT *, row_number() OVER (PARTITION BY date, market, symbol ORDER BY
+        source_file DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST, name DESC NULLS LAST,
+        open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+      FROM bars
+      WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+        AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
+        AND close > 0 AND date IS NOT NULL AND ({where})
+    ) WHERE rn = 1"""
+
+
+def _spikes(src: str) -> str:
+    return f"""
+    SELECT *, coalesce((close < 0.3 * pc AND close < 0.3 * nc) OR (close > 3 * pc AND close > 3 * nc), false) AS dropped
+    FROM (SELECT *, lag(close) OVER w AS pc, lead(close) OVER w AS nc FROM ({src})
+          WINDOW w AS (PARTITION BY market, symbol ORDER BY date))"""
+
+
+AS_OF = "(SELECT max(date) FROM bars)"
+CLEAN = f"SELECT * FROM ({_spikes(_valid())}) WHERE NOT dropped"
+
+LATEST_TRADING_DATE_SQL = "SELECT max(date) AS as_of FROM bars"
+
+VALID_BARS_SQL = _valid()
+
+PRICE_SPIKE_FILTER_SQL = f"SELECT date, market, symbol, close, dropped FROM ({_spikes(_valid())})"
+
+LISTED_ONLY_BARS_SQL = "SELECT * FROM bars WHERE symbol IN (SELECT symbol FROM listings)"
+
+SCAN_UNIVERSE_SQL = f"""
+WITH cut AS (
+  SELECT * FROM ({_valid(f"regexp_full_match(symbol, '[0-9]{{4}}') AND symbol IN (SELECT symbol FROM listings) "
+                        f"AND date BETWEEN {AS_OF} - 900 AND {AS_OF}")})
+  QUALIFY row_number() OVER (PARTITION BY market, symbol ORDER BY date DESC) <= 300
+)
+SELECT date, market, symbol, CAST(row_number() OVER (PARTITION BY market, symbol ORDER BY date) AS INTEGER) AS bar_no,
+       open, high, low, close, volume
+FROM ({_spikes("SELECT * FROM cut")}) WHERE NOT dropped
+"""
+
+
+def _full(agg: str, col: str, n: int) -> str:
+    frame = f"OVER (PARTITION BY market, symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({col}) {frame} = {n} THEN {agg}({col}) {frame} END"
+
+
+SMA_SERIES_SQL = f"""
+SELECT date, market, symbol, {', '.join(f"{_full('avg', 'close', n)} AS sma_{n}" for n in (5, 10, 20, 60, 120, 240))}
+FROM ({CLEAN})
+"""
+
+STOCHASTIC_KD_SERIES_SQL = f"""
+WITH k AS (
+  SELECT date, market, symbol,
+    (close - {_full('min', 'low', 9)}) / nullif({_full('max', 'high', 9)} - {_full('min', 'low', 9)}, 0) * 100.0 AS kd_k
+  FROM ({CLEAN})
+)
+SELECT date, market, symbol, kd_k, {_full('avg', 'kd_k', 3)} AS kd_d FROM k
+"""
+
+BOLLINGER_SERIES_SQL = f"""
+WITH b AS (SELECT date, market, symbol, {_full('avg', 'close', 20)} AS m, {_full('stddev_samp', 'close', 20)} AS sd
+           FROM ({CLEAN}))
+SELECT date, market, symbol, m AS bb_middle, m + 2.0 * sd AS bb_upper, m - 2.0 * sd AS bb_lower FROM b
+"""
+
+ATR_SERIES_SQL = f"""
+WITH t AS (
+  SELECT date, market, symbol,
+    CASE WHEN lag(close) OVER w IS NULL THEN high - low
+         ELSE greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w)) END AS true_range
+  FROM ({CLEAN}) WINDOW w AS (PARTITION BY market, symbol ORDER BY date)
+)
+SELECT date, market, symbol, true_range, {_full('avg', 'true_range', 14)} AS atr_14 FROM t
+"""
+
+VOLUME_MA_SERIES_SQL = f"""
+SELECT date, market, symbol, {_full('avg', 'volume', 5)} AS volume_ma_5, {_full('avg', 'volume', 20)} AS volume_ma_20
+FROM ({CLEAN})
+"""
+
+SUPPORT_RESISTANCE_SERIES_SQL = f"""
+SELECT date, market, symbol,
+  {', '.join(f"{_full('max', 'high', n)} AS high_{n}, {_full('min', 'low', n)} AS low_{n}" for n in (20, 60, 252))}
+FROM ({CLEAN})
+"""
+
+PRIOR_CHANNEL_SERIES_SQL = f"""
+SELECT date, market, symbol,
+  CASE WHEN count(high) OVER p = 20 THEN max(high) OVER p END AS prev_high_20,
+  CASE WHEN count(low) OVER p = 20 THEN min(low) OVER p END AS prev_low_20
+FROM ({CLEAN}) WINDOW p AS (PARTITION BY market, symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+"""
+
+STOCK_META_DEDUP_SQL = """
+SELECT symbol, name, coalesce(industry, '') AS industry, market FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY listing_date ASC NULLS LAST, market, name,
+                                industry NULLS FIRST, source_file NULLS FIRST) AS rn
+  FROM listings WHERE symbol IS NOT NULL
+) WHERE rn = 1
+"""
+
+CHIP_PRICE_MOMENTUM_CORE = f"""
+SELECT market, symbol, name, close, prev_close,
+  {_r4("(close / nullif(prev_close, 0) - 1.0) * 100.0")} AS price_change_pct, volume,
+  {_r4("volume / nullif(vavg, 0)")} AS volume_ratio_20
+FROM (
+  SELECT *, lag(close) OVER w AS prev_close,
+         avg(volume) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS vavg
+  FROM ({_valid(f"regexp_full_match(symbol, '[0-9]{{4}}') AND date BETWEEN {AS_OF} - 90 AND {AS_OF}")})
+  WINDOW w AS (PARTITION BY market, symbol ORDER BY date)
+) WHERE date = {AS_OF}
+"""
+
+CHIP_PRICE_MOMENTUM_SQL = f"""
+SELECT market, symbol, close, prev_close, price_change_pct, volume, volume_ratio_20 FROM ({CHIP_PRICE_MOMENTUM_CORE})
+"""
+
+
+def _day(table: str, cols: list[str]) -> str:
+    """The target day's rows of a fact table, one per (market, symbol)."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["source_file"] + cols)
+    return f"""
+    SELECT market, symbol, {', '.join(cols)} FROM (
+      SELECT *, row_number() OVER (PARTITION BY market, symbol ORDER BY {order}) AS rn
+      FROM {table} WHERE date = {AS_OF}
+    ) WHERE rn = 1"""
+
+
+CHIP_BASE_SQL = f"""
+SELECT p.market, p.symbol, coalesce(m.name, p.name) AS name, m.industry, p.close, p.prev_close, p.price_change_pct,
+  p.volume, p.volume_ratio_20, g.margin_balance, g.margin_prev_balance,
+  g.margin_balance - g.margin_prev_balance AS margin_balance_change, g.margin_buy, g.margin_sell,
+  d.day_trade_volume, {_r4("d.day_trade_volume * 100.0 / nullif(p.volume, 0)")} AS day_trade_ratio,
+  f.foreign_net, f.investment_trust_net, f.dealer_net, f.total_net
+FROM ({CHIP_PRICE_MOMENTUM_CORE}) p
+LEFT JOIN ({STOCK_META_DEDUP_SQL}) m ON p.symbol = m.symbol
+LEFT JOIN ({_day('margin_book', ['margin_balance', 'margin_prev_balance', 'margin_buy', 'margin_sell'])}) g
+  ON p.market = g.market AND p.symbol = g.symbol
+LEFT JOIN ({_day('day_trades', ['day_trade_volume'])}) d ON p.market = d.market AND p.symbol = d.symbol
+LEFT JOIN ({_day('inst_flows', ['foreign_net', 'investment_trust_net', 'dealer_net', 'total_net'])}) f
+  ON p.market = f.market AND p.symbol = f.symbol
+"""
+
+SOURCE_STATUS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS dataset, count(*) AS rows, min(date) AS first_date, max(date) AS last_date,
+        count(*) FILTER (WHERE date = {AS_OF}) AS target_rows, count(*) FILTER (WHERE date = {AS_OF}) = 0 AS missing_target
+        FROM {t}"""
+    for t in ("bars", "margin_book", "day_trades", "inst_flows")
+)
+
+INSTITUTIONAL_TOTALS_SQL = f"""
+SELECT CAST(coalesce(sum(foreign_net), 0) AS BIGINT) AS foreign_net,
+       CAST(coalesce(sum(investment_trust_net), 0) AS BIGINT) AS investment_trust_net,
+       CAST(coalesce(sum(dealer_net), 0) AS BIGINT) AS dealer_net,
+       CAST(coalesce(sum(total_net), 0) AS BIGINT) AS total_net, count(total_net) AS rows_with_flows
+FROM ({CHIP_BASE_SQL})
+"""
+
+INDUSTRY_FLOW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(total_net) DESC, industry) AS INTEGER) AS rank, * FROM (
+  SELECT coalesce(industry, '') AS industry, count(*) AS symbols,
+    CAST(coalesce(sum(foreign_net), 0) AS BIGINT) AS foreign_net,
+    CAST(coalesce(sum(investment_trust_net), 0) AS BIGINT) AS investment_trust_net,
+    CAST(coalesce(sum(dealer_net), 0) AS BIGINT) AS dealer_net,
+    CAST(coalesce(sum(total_net), 0) AS BIGINT) AS total_net
+  FROM ({CHIP_BASE_SQL}) WHERE total_net IS NOT NULL GROUP BY 1
+) QUALIFY rank <= 20
+"""
+
+INSTITUTIONAL_RANKINGS_SQL = " UNION ALL ".join(
+    f"""SELECT '{inv}' AS investor, '{side}' AS side,
+        CAST(row_number() OVER (ORDER BY {col} {'DESC' if side == 'buy' else 'ASC'}, market, symbol) AS INTEGER) AS rank,
+        market, symbol, name, {col} AS net
+        FROM ({CHIP_BASE_SQL}) WHERE {col} IS NOT NULL QUALIFY rank <= 20"""
+    for inv, col in (("foreign", "foreign_net"), ("investment_trust", "investment_trust_net"), ("dealer", "dealer_net"))
+    for side in ("buy", "sell")
+)
+
+MARGIN_RANKINGS_SQL = " UNION ALL ".join(
+    f"""SELECT '{side}' AS side,
+        CAST(row_number() OVER (ORDER BY margin_balance_change {'DESC' if side == 'increase' else 'ASC'}, market, symbol) AS INTEGER) AS rank,
+        market, symbol, margin_balance, margin_balance_change
+        FROM ({CHIP_BASE_SQL}) WHERE margin_balance_change IS NOT NULL QUALIFY rank <= 20"""
+    for side in ("increase", "decrease")
+)
+
+DAY_TRADING_HEAT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY day_trade_ratio DESC, day_trade_volume DESC NULLS LAST, market, symbol) AS INTEGER) AS rank,
+  market, symbol, day_trade_ratio, day_trade_volume, volume
+FROM ({CHIP_BASE_SQL}) WHERE day_trade_ratio IS NOT NULL QUALIFY rank <= 20
+"""
+
+PRICE_UP_FOREIGN_SELL_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(foreign_net) DESC, market, symbol) AS INTEGER) AS rank,
+  market, symbol, price_change_pct, foreign_net
+FROM ({CHIP_BASE_SQL}) WHERE price_change_pct > 0 AND foreign_net < 0 QUALIFY rank <= 20
+"""
+
+PRICE_DOWN_INVESTMENT_TRUST_BUY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY investment_trust_net DESC, market, symbol) AS INTEGER) AS rank,
+  market, symbol, price_change_pct, investment_trust_net
+FROM ({CHIP_BASE_SQL}) WHERE price_change_pct < 0 AND investment_trust_net > 0 QUALIFY rank <= 20
+"""
+
+MARGIN_INCREASE_PRICE_WEAK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY margin_balance_change DESC, market, symbol) AS INTEGER) AS rank,
+  market, symbol, price_change_pct, margin_balance_change
+FROM ({CHIP_BASE_SQL}) WHERE price_change_pct < 0 AND margin_balance_change > 0 QUALIFY rank <= 20
+"""
+
+HIGH_DAY_TRADING_RATIO_RISK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY day_trade_ratio DESC, day_trade_volume DESC NULLS LAST, market, symbol) AS INTEGER) AS rank,
+  market, symbol, day_trade_ratio, day_trade_volume
+FROM ({CHIP_BASE_SQL}) WHERE day_trade_ratio >= 30 QUALIFY rank <= 20
+"""
+
+DATASET_QUERY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY date DESC, symbol, market NULLS FIRST, name NULLS FIRST, close NULLS FIRST,
+                                        volume NULLS FIRST) AS INTEGER) AS rank,
+  date, market, symbol, name, close, volume
+FROM bars WHERE market = 'twse' AND date BETWEEN DATE '2026-05-01' AND DATE '2026-06-05' AND contains(name, '電')
+QUALIFY rank <= 100
+"""
+
+JOINED_DAILY_SQL = """
+SELECT b.date, b.market, b.symbol, b.name, b.open, b.high, b.low, b.close, b.volume, b.amount, b.transactions,
+  m.margin_balance, m.margin_prev_balance, m.short_balance,
+  d.day_trade_volume, d.day_trade_buy_amount, d.day_trade_sell_amount,
+  l.foreign_net, l.investment_trust_net, l.dealer_net, l.total_net
+FROM bars b
+LEFT JOIN margin_book m ON b.date = m.date AND b.market = m.market AND b.symbol = m.symbol
+LEFT JOIN day_trades d ON b.date = d.date AND b.market = d.market AND b.symbol = d.symbol
+LEFT JOIN inst_flows l ON b.date = l.date AND b.market = l.market AND b.symbol = l.symbol
+"""
+
+STOCK_META_LOOKUP_SQL = """
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY listing_date ASC NULLS LAST, market NULLS LAST,
+         name NULLS LAST, industry NULLS LAST, source_file NULLS LAST) AS INTEGER) AS seq,
+  name, listing_date, market, industry
+FROM listings
+"""
+
+DATASET_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS dataset, count(*) AS rows FROM {t}"
+    for t in ("bars", "margin_book", "day_trades", "inst_flows", "listings")
+)
+
+DUPLICATE_FACT_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS dataset, date, market, symbol, count(*) AS copies, count(DISTINCT x) = 1 AS identical
+        FROM (SELECT date, market, symbol, to_json(t) AS x FROM {t} t) GROUP BY date, market, symbol HAVING count(*) > 1"""
+    for t in ("bars", "margin_book", "day_trades", "inst_flows")
+)
+
+_INVENTORY = """
+SELECT dataset, market, file_name,
+  CASE WHEN NOT regexp_full_match(file_name, '[0-9]{8}\\.csv') THEN 'bad_name'
+       WHEN try_strptime(substr(file_name, 1, 8), '%Y%m%d') IS NULL THEN 'bad_date'
+       WHEN dayofweek(CAST(try_strptime(substr(file_name, 1, 8), '%Y%m%d') AS DATE)) IN (0, 6) THEN 'weekend'
+       ELSE 'valid' END AS class,
+  CASE WHEN regexp_full_match(file_name, '[0-9]{8}\\.csv')
+       THEN CAST(try_strptime(substr(file_name, 1, 8), '%Y%m%d') AS DATE) END AS date,
+  CAST(arg_max(octet_length(content), (landed_at, report_id)) AS BIGINT) AS bytes, count(*) AS landings
+FROM landed_reports GROUP BY dataset, market, file_name
+"""
+
+AUDIT_INVENTORY_SQL = _INVENTORY
+
+_FILE_DAYS = f"SELECT DISTINCT dataset, market, date FROM ({_INVENTORY}) WHERE class IN ('valid', 'weekend')"
+
+_RANGES = f"""
+SELECT dataset, market, min(date) AS first_date, (SELECT max(date) FROM ({_FILE_DAYS})) AS end_date
+FROM ({_FILE_DAYS}) GROUP BY dataset, market
+"""
+
+_PRICE_EXPECTED = f"""
+SELECT DISTINCT x.dataset, x.market, x.date
+FROM (SELECT * FROM ({_FILE_DAYS}) WHERE dataset = 'price'
+      UNION SELECT dataset, market, date FROM no_data_days WHERE dataset = 'price') x
+JOIN ({_RANGES}) r ON r.dataset = x.dataset AND r.market = x.market
+WHERE x.date BETWEEN r.first_date AND r.end_date AND dayofweek(x.date) NOT IN (0, 6)
+"""
+
+EXPECTED_CALENDAR_SQL = f"""
+SELECT * FROM ({_PRICE_EXPECTED})
+UNION ALL
+SELECT r.dataset, r.market, p.date
+FROM ({_PRICE_EXPECTED}) p JOIN ({_RANGES}) r ON r.market = p.market AND r.dataset <> 'price'
+WHERE p.date BETWEEN r.first_date AND r.end_date
+"""
+
+MISSING_DATES_SQL = f"""
+SELECT * FROM ({EXPECTED_CALENDAR_SQL}) e
+WHERE NOT EXISTS (SELECT 1 FROM ({_FILE_DAYS}) f WHERE f.dataset = e.dataset AND f.market = e.market AND f.date = e.date)
+  AND NOT EXISTS (SELECT 1 FROM no_data_days n WHERE n.dataset = e.dataset AND n.market = e.market AND n.date = e.date)
+"""
+
+TAIL_GAPS_SQL = f"""
+SELECT DISTINCT o.market, o.date
+FROM ({_FILE_DAYS}) o
+LEFT JOIN (SELECT market, max(date) AS last_price FROM ({_FILE_DAYS}) WHERE dataset = 'price' GROUP BY market) l
+  ON l.market = o.market
+WHERE o.dataset <> 'price' AND (l.last_price IS NULL OR o.date > l.last_price) AND dayofweek(o.date) NOT IN (0, 6)
+  AND NOT EXISTS (SELECT 1 FROM no_data_days n WHERE n.dataset = 'price' AND n.market = o.market AND n.date = o.date)
+"""
+
+_FEEDS = """
+(SELECT * FROM (VALUES ('price'), ('margin'), ('day_trading'), ('legal_person')) d(dataset),
+               (VALUES ('twse'), ('tpex')) m(market))
+"""
+
+AUDIT_FRESHNESS_SQL = f"""
+WITH l AS (SELECT dataset, market, max(date) AS latest FROM ({_FILE_DAYS}) GROUP BY dataset, market)
+SELECT f.dataset, f.market, l.latest, CAST(p.latest - l.latest AS INTEGER) AS lag_days,
+  CASE WHEN l.latest IS NULL THEN true WHEN p.latest IS NULL THEN NULL ELSE p.latest - l.latest > 0 END AS stale
+FROM {_FEEDS} f
+LEFT JOIN l ON l.dataset = f.dataset AND l.market = f.market
+LEFT JOIN l p ON p.dataset = 'price' AND p.market = f.market
+"""
+
+LOAD_HIGH_WATERMARK_SQL = f"""
+WITH landed AS (SELECT dataset, market, max(date) AS landed FROM ({_INVENTORY}) WHERE class = 'valid' GROUP BY ALL),
+stored AS (
+  SELECT 'price' AS dataset, market, max(date) AS stored FROM bars GROUP BY market
+  UNION ALL SELECT 'margin', market, max(date) FROM margin_book GROUP BY market
+  UNION ALL SELECT 'day_trading', market, max(date) FROM day_trades GROUP BY market
+  UNION ALL SELECT 'legal_person', market, max(date) FROM inst_flows GROUP BY market
+)
+SELECT f.dataset, f.market, l.landed, s.stored,
+  coalesce(greatest(l.landed, s.stored), DATE '2000-01-01') AS watermark
+FROM {_FEEDS} f
+LEFT JOIN landed l ON l.dataset = f.dataset AND l.market = f.market
+LEFT JOIN stored s ON s.dataset = f.dataset AND s.market = f.market
+"""
+
+BACKFILL_WORKLIST_SQL = f"""
+WITH cal AS (
+  SELECT f.dataset, f.market, CAST(d AS DATE) AS date
+  FROM {_FEEDS} f, generate_series(DATE '2026-06-01', DATE '2026-07-03', INTERVAL 1 DAY) g(d)
+  WHERE f.dataset <> 'price' AND dayofweek(CAST(d AS DATE)) NOT IN (0, 6)
+), open AS (
+  SELECT * FROM cal c
+  WHERE NOT EXISTS (SELECT 1 FROM ({_FILE_DAYS}) x WHERE x.dataset = c.dataset AND x.market = c.market AND x.date = c.date)
+    AND NOT EXISTS (SELECT 1 FROM no_data_days n WHERE n.dataset = c.dataset AND n.market = c.market AND n.date = c.date)
+)
+SELECT dataset, market, CAST(row_number() OVER (PARTITION BY dataset, market ORDER BY date DESC) AS INTEGER) AS seq, date
+FROM open QUALIFY seq <= 5
+"""
+
+INDUSTRY_DIMENSION_SQL = """
+SELECT industry_id, industry FROM industry_ids
+UNION ALL
+SELECT (SELECT coalesce(max(industry_id), 0) FROM industry_ids) + row_number() OVER (ORDER BY industry) AS industry_id, industry
+FROM (SELECT DISTINCT industry FROM listings WHERE industry IS NOT NULL AND industry <> ''
+      AND industry NOT IN (SELECT industry FROM industry_ids))
+"""
+
+SECURITY_MASTER_MERGE_SQL = f"""
+WITH choice AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY listing_date ASC NULLS LAST, market, name,
+                                               industry NULLS FIRST) AS rn
+                 FROM listings WHERE symbol IS NOT NULL) WHERE rn = 1
+), ind AS (SELECT industry, min(industry_id) AS industry_id FROM ({INDUSTRY_DIMENSION_SQL}) GROUP BY industry)
+SELECT symbol, name, listing_date, market_id, industry_id FROM security_master
+UNION ALL
+SELECT c.symbol, c.name, c.listing_date, CAST(CASE WHEN contains(c.market, '上市') THEN 0 ELSE 1 END AS INTEGER),
+       CASE WHEN c.industry = '' THEN NULL ELSE i.industry_id END
+FROM choice c LEFT JOIN ind i ON i.industry = c.industry
+WHERE c.symbol NOT IN (SELECT symbol FROM security_master)
+"""
+
+ADHOC_SQL_SQL = """
+SELECT b.market, year(b.date) AS year, count(*) AS bars, count(DISTINCT b.symbol) AS symbols, sum(b.amount) AS amount,
+       sum(CASE WHEN l.symbol IS NOT NULL THEN 1 ELSE 0 END) AS listed_bars
+FROM bars b LEFT JOIN (SELECT DISTINCT symbol FROM listings) l ON b.symbol = l.symbol
+GROUP BY b.market, year(b.date)
+"""
+
+# Query name -> reference SQL.
+REFERENCE_SQL = {
+    "latest_trading_date": LATEST_TRADING_DATE_SQL,
+    "valid_bars": VALID_BARS_SQL,
+    "price_spike_filter": PRICE_SPIKE_FILTER_SQL,
+    "listed_only_bars": LISTED_ONLY_BARS_SQL,
+    "scan_universe": SCAN_UNIVERSE_SQL,
+    "sma_series": SMA_SERIES_SQL,
+    "stochastic_kd_series": STOCHASTIC_KD_SERIES_SQL,
+    "bollinger_series": BOLLINGER_SERIES_SQL,
+    "atr_series": ATR_SERIES_SQL,
+    "volume_ma_series": VOLUME_MA_SERIES_SQL,
+    "support_resistance_series": SUPPORT_RESISTANCE_SERIES_SQL,
+    "prior_channel_series": PRIOR_CHANNEL_SERIES_SQL,
+    "stock_meta_dedup": STOCK_META_DEDUP_SQL,
+    "chip_price_momentum": CHIP_PRICE_MOMENTUM_SQL,
+    "chip_base": CHIP_BASE_SQL,
+    "source_status": SOURCE_STATUS_SQL,
+    "institutional_totals": INSTITUTIONAL_TOTALS_SQL,
+    "industry_flow": INDUSTRY_FLOW_SQL,
+    "institutional_rankings": INSTITUTIONAL_RANKINGS_SQL,
+    "margin_rankings": MARGIN_RANKINGS_SQL,
+    "day_trading_heat": DAY_TRADING_HEAT_SQL,
+    "price_up_foreign_sell": PRICE_UP_FOREIGN_SELL_SQL,
+    "price_down_investment_trust_buy": PRICE_DOWN_INVESTMENT_TRUST_BUY_SQL,
+    "margin_increase_price_weak": MARGIN_INCREASE_PRICE_WEAK_SQL,
+    "high_day_trading_ratio_risk": HIGH_DAY_TRADING_RATIO_RISK_SQL,
+    "dataset_query": DATASET_QUERY_SQL,
+    "joined_daily": JOINED_DAILY_SQL,
+    "stock_meta_lookup": STOCK_META_LOOKUP_SQL,
+    "dataset_row_counts": DATASET_ROW_COUNTS_SQL,
+    "duplicate_fact_keys": DUPLICATE_FACT_KEYS_SQL,
+    "audit_inventory": AUDIT_INVENTORY_SQL,
+    "expected_calendar": EXPECTED_CALENDAR_SQL,
+    "missing_dates": MISSING_DATES_SQL,
+    "tail_gaps": TAIL_GAPS_SQL,
+    "audit_freshness": AUDIT_FRESHNESS_SQL,
+    "load_high_watermark": LOAD_HIGH_WATERMARK_SQL,
+    "backfill_worklist": BACKFILL_WORKLIST_SQL,
+    "industry_dimension": INDUSTRY_DIMENSION_SQL,
+    "security_master_merge": SECURITY_MASTER_MERGE_SQL,
+    "adhoc_sql": ADHOC_SQL_SQL,
+}
