@@ -55,3 +55,30 @@ def rows_equal(spark_rows, duck_rows, digits: int = 6) -> tuple[bool, str]:
         if x != y:
             return False, f"first difference: spark {x} vs duckdb {y}"
     return True, ""
+
+
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def rows_close(spark_rows, want_rows, key_len: int, tol: float = 1e-9) -> tuple[bool, str]:
+    """Rows matched by their first ``key_len`` values, which must be unique;
+    the other values agree within a relative tolerance."""
+    a = {tuple(r[:key_len]): tuple(r) for r in spark_rows}
+    b = {tuple(r[:key_len]): tuple(r) for r in want_rows}
+    if len(a) != len(spark_rows) or len(b) != len(want_rows):
+        return False, "repeated keys"
+    if a.keys() != b.keys():
+        return False, f"keys differ: {sorted(a.keys() - b.keys(), key=repr)[:3]} / {sorted(b.keys() - a.keys(), key=repr)[:3]}"
+    for k in a:
+        if not _close(a[k], b[k], tol):
+            return False, f"{k}: spark {a[k]} vs expected {b[k]}"
+    return True, ""
