@@ -11,8 +11,8 @@ UTF-8, UTF-8 with BOM, CP950 or Big5. The plan per dataset:
    header name or position, cleanse and type: all Catalyst expressions.
 
 A file's rows are bounded by the number of listed securities, so one
-payload never outgrows a task; the per-file header table holds one row per
-file and is broadcast behind a size check.
+payload never outgrows a task. All rows of a file come from one payload row,
+so its header is found on that row with array functions: no exchange.
 """
 
 from __future__ import annotations
@@ -157,20 +157,17 @@ def decode_payloads(df: DataFrame) -> DataFrame:
     return df.mapInPandas(decode, schema)
 
 
-def report_lines(decoded: DataFrame) -> DataFrame:
-    """One row per non-blank CSV line: ``row_no`` from 1 and its ``cells``."""
-    lines = decoded.select(
-        *[c for c in decoded.columns if c != "text"],
-        F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("row_no", "line"),
-    )
-    cells = lines.withColumn("cells", F.transform(csv_cells(F.col("line")), lambda c: strip_text(c)))
-    non_blank = F.exists("cells", lambda c: c != "")
-    return cells.filter(non_blank).withColumn("row_no", F.col("row_no") + 1).drop("line")
+def payload_rows(text: Column) -> Column:
+    """The non-blank CSV rows of one payload, cells trimmed, as
+    ARRAY<ARRAY<STRING>> in file order."""
+    rows = F.transform(F.split(text, r"\r?\n"), lambda line: F.transform(csv_cells(line), strip_text))
+    return F.filter(rows, lambda cells: F.exists(cells, lambda c: c != ""))
 
 
-def header_rule(dataset: str) -> Column:
-    """Whether a line is the header of its file, by the dataset's labels."""
-    first, second = F.get(F.col("cells"), 0), F.get(F.col("cells"), 1)
+def header_rule(dataset: str, cells: Column | None = None) -> Column:
+    """Whether a row is the header of its file, by the dataset's labels."""
+    cells = F.col("cells") if cells is None else cells
+    first, second = F.get(cells, 0), F.get(cells, 1)
     if dataset == "margin":
         return first.isin(*MARGIN_CODE_LABELS) & second.isin(*MARGIN_NAME_LABELS)
     if dataset == "day_trading":
@@ -178,21 +175,40 @@ def header_rule(dataset: str) -> Column:
     return first.isin(*CODE_LABELS) & second.isin(*NAME_LABELS)
 
 
-def with_headers(lines: DataFrame, dataset: str) -> DataFrame:
-    """Rows after each file's header, with the header cells attached. Files
-    without a header keep no rows."""
-    headers = (
-        lines.filter(header_rule(dataset))
-        .groupBy("report_id")
-        .agg(F.min_by("cells", "row_no").alias("header"), F.min("row_no").alias("header_row"))
-    )
-    rows = lines.join(bounded_broadcast(headers), "report_id")
-    return rows.filter(F.col("row_no") > F.col("header_row"))
+def header_position(rows: Column, dataset: str) -> Column:
+    """1-based position of the first header row in ``rows``, 0 when none."""
+    flags = F.transform(rows, lambda r: F.coalesce(header_rule(dataset, r), F.lit(False)))
+    return F.coalesce(F.array_position(flags, True).cast("int"), F.lit(0))
+
 
+def with_header_split(decoded: DataFrame, dataset: str) -> DataFrame:
+    """Replaces ``text`` by the file's ``header`` (NULL when none) and its
+    ``data_rows`` after the header (empty when none), per payload row.
 
-def header_files(lines: DataFrame, dataset: str) -> DataFrame:
-    """The report ids whose payload has a header by the dataset's rule."""
-    return lines.filter(header_rule(dataset)).select("report_id").distinct()
+    A file's rows all come from one payload, so the header is found with
+    array functions on that row: no exchange, no join, one decode.
+    """
+    rows = decoded.withColumn("_rows", payload_rows(F.col("text"))).drop("text")
+    rows = rows.withColumn("_hp", header_position(F.col("_rows"), dataset))
+    found = F.col("_hp") > 0
+    return rows.withColumns(
+        {
+            "header": F.when(found, F.get(F.col("_rows"), F.col("_hp") - 1)),
+            "data_rows": F.when(found, F.slice(F.col("_rows"), F.col("_hp") + 1, F.size("_rows") - F.col("_hp")))
+            .otherwise(F.array().cast("array<array<string>>")),
+        }
+    ).drop("_rows", "_hp")
+
+
+def with_headers(decoded: DataFrame, dataset: str) -> DataFrame:
+    """One row per data row after each file's header, as ``cells``, with the
+    header cells and ``row_no`` (from 1 after the header) attached. Files
+    without a header keep no rows."""
+    split = with_header_split(decoded, dataset).filter(F.col("header").isNotNull())
+    keep = [c for c in split.columns if c != "data_rows"]
+    return split.select(*keep, F.posexplode("data_rows").alias("row_no", "cells")).withColumn(
+        "row_no", F.col("row_no") + 1
+    )
 
 
 def by_name(aliases: list[str]) -> Column:
@@ -262,8 +278,7 @@ def convertible(files: DataFrame) -> DataFrame:
 def ingest_dataset(landed: DataFrame, dataset: str) -> DataFrame:
     """Typed lake rows of every current landing of ``dataset``."""
     files = convertible(staged_files(landed, dataset)).select("report_id", "market", "file_name", "date", "content")
-    lines = report_lines(decode_payloads(files))
-    return typed_rows(with_headers(lines, dataset), dataset)
+    return typed_rows(with_headers(decode_payloads(files), dataset), dataset)
 
 
 def ingest_price_reports(landed: DataFrame) -> DataFrame:
@@ -285,18 +300,18 @@ def ingest_legal_person_reports(landed: DataFrame) -> DataFrame:
 def file_outcomes(landed: DataFrame, dataset: str) -> DataFrame:
     """One row per current file of ``dataset`` with its build outcome:
     ``reason`` NULL when it converts, else why not."""
-    files = staged_files(landed, dataset)
-    good = convertible(files).select("report_id", "market", "file_name", "date", "content")
-    lines = report_lines(decode_payloads(good))
-    has_header = bounded_broadcast(header_files(lines, dataset).withColumn("_h", F.lit(True)))
+    files = staged_files(landed, dataset).select(
+        "report_id", "dataset", "market", "file_name", "date", "byte_status", "content"
+    )
+    split = with_header_split(decode_payloads(files), dataset)
     named = F.col("file_name").rlike(r"\A[0-9]{8}\.csv\z")
     reason = (
         F.when(~named, "bad_name")
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("byte_status").isNotNull(), F.col("byte_status"))
-        .when(F.col("_h").isNull(), f"{dataset}_header_not_found")
+        .when(F.col("header").isNull(), f"{dataset}_header_not_found")
     )
-    return files.join(has_header, "report_id", "left").select(
+    return split.select(
         "report_id", "dataset", "market", "file_name", "date", reason.alias("reason")
     )
 
@@ -318,7 +333,7 @@ def normalize_price_reports(landed: DataFrame) -> DataFrame:
     its own output (rendered as a twse file) changes nothing.
     """
     files = convertible(staged_files(landed, "price")).select("report_id", "market", "file_name", "date", "content")
-    rows = with_headers(report_lines(decode_payloads(files)), "price")
+    rows = with_headers(decode_payloads(files), "price")
     rows = rows.filter(F.size("cells") >= F.size("header"))
     twse = F.array(*[F.lit(h) for h in TWSE_PRICE_HEADER])
     tpex = F.array(*[F.lit(h) for h in TPEX_PRICE_HEADER])
