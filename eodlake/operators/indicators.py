@@ -4,9 +4,12 @@ Frames count bars, not calendar days. Sliding aggregates (moving averages,
 channels, bands, true-range means) are Spark window frames over the series
 key. The exponential recurrences (EMA, MACD signal, RSI smoothing) are not
 window aggregates: each output depends on the previous output, so they run
-once per series in an Arrow-batched ``applyInPandas``. That step passes every
-column through, and the window frames that follow reuse its partitioning, so
-the whole indicator table costs one hash exchange on (market, symbol).
+once per series in an Arrow-batched ``applyInPandas``. The window frames run
+first and the pandas step groups on the same key, so it reuses their
+partitioning: the whole indicator table costs one hash exchange on
+(market, symbol). Spark cannot see the partitioning of a pandas step's
+output, so everything that needs the series order (including the previous
+bar's MACD pair and the last-bar flag) is settled before or inside it.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ SMA_PERIODS = (5, 10, 20, 60, 120, 240)
 CHANNEL_PERIODS = (20, 60, 252)
 
 RECURRENCE_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal", "macd_hist", "rsi_14"]
+# The previous bar's MACD pair, for the crosses; filled in the same pass.
+PREVIOUS_MACD_COLUMNS = ["prev_macd", "prev_macd_signal"]
 
 INDICATOR_COLUMNS = (
     [f"sma_{n}" for n in SMA_PERIODS]
@@ -72,21 +77,24 @@ def recurrences(frame: pd.DataFrame) -> pd.DataFrame:
     with np.errstate(divide="ignore", invalid="ignore"):
         rsi = np.where(loss > 0, 100.0 - 100.0 / (1.0 + gain / loss), np.where(gain > 0, 100.0, np.nan))
     rsi[: min(14, len(rsi))] = np.nan
+    prev_macd = np.concatenate([[np.nan], macd[:-1]]) if len(macd) else macd
+    prev_signal = np.concatenate([[np.nan], signal[:-1]]) if len(signal) else signal
     return frame.assign(
-        ema_12=ema12, ema_26=ema26, macd=macd, macd_signal=signal, macd_hist=macd - signal, rsi_14=rsi
+        ema_12=ema12, ema_26=ema26, macd=macd, macd_signal=signal, macd_hist=macd - signal, rsi_14=rsi,
+        prev_macd=prev_macd, prev_macd_signal=prev_signal,
     )
 
 
 def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
-    """Adds the recurrence columns to every bar; all other columns pass through."""
-    schema = StructType(
-        list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in RECURRENCE_COLUMNS]
-    )
+    """Adds the recurrence columns and the previous bar's MACD pair to every
+    bar; all other columns pass through."""
+    added = RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS
+    schema = StructType(list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
     names = list(bars.columns)
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        return recurrences(pdf)[names + RECURRENCE_COLUMNS]
+        return recurrences(pdf)[names + added]
 
     return bars.groupBy(*partition).applyInPandas(per_series, schema)
 
@@ -108,7 +116,10 @@ def with_window_indicators(bars: DataFrame, partition=("market", "symbol")) -> D
     )
     prior = w.rowsBetween(-20, -1)
     enough_prior = F.count("high").over(prior) == 20
-    out = bars.withColumns({**cols, "kd_k": kd_k, "bb_middle": bb_mid, "_bb_sd": bb_sd, "true_range": true_range})
+    out = bars.withColumns({
+        **cols, "kd_k": kd_k, "bb_middle": bb_mid, "_bb_sd": bb_sd, "true_range": true_range,
+        "prev_close": prev_close, "is_last_bar": F.lead("date").over(w).isNull(),
+    })
     out = out.withColumns(
         {
             "kd_d": full(F.avg, "kd_k", 3, partition),
@@ -127,8 +138,10 @@ def with_window_indicators(bars: DataFrame, partition=("market", "symbol")) -> D
 
 
 def with_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
-    """All indicator columns (plus ``true_range``) on every bar of a clean series."""
-    return with_window_indicators(with_recurrences(bars, partition), partition)
+    """All indicator columns on every bar of a clean series, plus
+    ``true_range``, ``prev_close``, ``prev_macd``, ``prev_macd_signal`` and
+    ``is_last_bar``."""
+    return with_recurrences(with_window_indicators(bars, partition), partition)
 
 
 SERIES_KEY_COLUMNS = ["date", "market", "symbol"]

@@ -104,17 +104,21 @@ def signals_column() -> Column:
 
 def last_bars(indicators: DataFrame, partition=("market", "symbol")) -> DataFrame:
     """The last bar of each series with its predecessor's close and MACD pair,
-    all operands rounded to 4 decimals."""
-    w = Window.partitionBy(*partition).orderBy("date")
-    with_prev = indicators.withColumns(
-        {
-            "prev_close": F.lag("close").over(w),
-            "prev_macd": F.lag("macd").over(w),
-            "prev_macd_signal": F.lag("macd_signal").over(w),
-            "_is_last": F.lead("date").over(w).isNull(),
-        }
-    )
-    last = with_prev.filter("_is_last").drop("_is_last")
+    all operands rounded to 4 decimals. ``with_indicators`` output already
+    carries the predecessor columns and the last-bar flag; other inputs get
+    them from a window on the series."""
+    needed = {"prev_close", "prev_macd", "prev_macd_signal", "is_last_bar"}
+    if not needed <= set(indicators.columns):
+        w = Window.partitionBy(*partition).orderBy("date")
+        indicators = indicators.withColumns(
+            {
+                "prev_close": F.lag("close").over(w),
+                "prev_macd": F.lag("macd").over(w),
+                "prev_macd_signal": F.lag("macd_signal").over(w),
+                "is_last_bar": F.lead("date").over(w).isNull(),
+            }
+        )
+    last = indicators.filter("is_last_bar").drop("is_last_bar")
     return last.withColumns({c: round4(F.col(c)) for c in ROUNDED_OPERANDS if c in last.columns})
 
 
