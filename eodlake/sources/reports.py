@@ -299,7 +299,8 @@ def ingest_legal_person_reports(landed: DataFrame) -> DataFrame:
 
 def file_outcomes(landed: DataFrame, dataset: str) -> DataFrame:
     """One row per current file of ``dataset`` with its build outcome:
-    ``reason`` NULL when it converts, else why not."""
+    ``reason`` NULL when it converts, else why not, and ``rows``, the number
+    of lake rows it yields (rows after the header with a usable symbol)."""
     files = staged_files(landed, dataset).select(
         "report_id", "dataset", "market", "file_name", "date", "byte_status", "content"
     )
@@ -311,8 +312,10 @@ def file_outcomes(landed: DataFrame, dataset: str) -> DataFrame:
         .when(F.col("byte_status").isNotNull(), F.col("byte_status"))
         .when(F.col("header").isNull(), f"{dataset}_header_not_found")
     )
+    usable = F.size(F.filter("data_rows", lambda r: is_symbol(unwrap(F.get(r, 0)))))
     return split.select(
-        "report_id", "dataset", "market", "file_name", "date", reason.alias("reason")
+        "report_id", "dataset", "market", "file_name", "date", reason.alias("reason"),
+        F.when(reason.isNull(), usable).otherwise(0).cast("bigint").alias("rows"),
     )
 
 
