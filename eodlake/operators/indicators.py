@@ -18,6 +18,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,10 +62,11 @@ def ewm_recursive(values: np.ndarray, alpha: float) -> np.ndarray:
     return out
 
 
-def recurrences(frame: pd.DataFrame) -> pd.DataFrame:
-    """EMA 12 and 26, MACD line, signal and histogram, and RSI 14 for one
-    date-sorted series (seeded at its first bar)."""
-    close = frame["close"].to_numpy(dtype="float64")
+def recurrence_arrays(close: np.ndarray) -> dict[str, np.ndarray]:
+    """EMA 12 and 26, MACD line, signal and histogram, RSI 14 and the previous
+    bar's MACD pair for one date-sorted series of closes (seeded at its
+    first bar)."""
+    close = np.asarray(close, dtype="float64")
     ema12 = ewm_recursive(close, 2.0 / 13.0)
     ema26 = ewm_recursive(close, 2.0 / 27.0)
     macd = ema12 - ema26
@@ -79,24 +81,38 @@ def recurrences(frame: pd.DataFrame) -> pd.DataFrame:
     rsi[: min(14, len(rsi))] = np.nan
     prev_macd = np.concatenate([[np.nan], macd[:-1]]) if len(macd) else macd
     prev_signal = np.concatenate([[np.nan], signal[:-1]]) if len(signal) else signal
-    return frame.assign(
-        ema_12=ema12, ema_26=ema26, macd=macd, macd_signal=signal, macd_hist=macd - signal, rsi_14=rsi,
-        prev_macd=prev_macd, prev_macd_signal=prev_signal,
-    )
+    return {
+        "ema_12": ema12, "ema_26": ema26, "macd": macd, "macd_signal": signal, "macd_hist": macd - signal,
+        "rsi_14": rsi, "prev_macd": prev_macd, "prev_macd_signal": prev_signal,
+    }
+
+
+def recurrences(frame: pd.DataFrame) -> pd.DataFrame:
+    """``recurrence_arrays`` as columns of a date-sorted pandas series."""
+    return frame.assign(**recurrence_arrays(frame["close"].to_numpy(dtype="float64")))
 
 
 def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
     """Adds the recurrence columns and the previous bar's MACD pair to every
-    bar; all other columns pass through."""
+    bar; all other columns pass through.
+
+    The per-series step works on Arrow tables: the input columns pass through
+    as they are and only the new columns are built, so the width of the
+    bars does not add Python conversion work.
+    """
     added = RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS
     schema = StructType(list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
-    names = list(bars.columns)
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        return recurrences(pdf)[names + added]
+    def per_series(table: pa.Table) -> pa.Table:
+        days = table.column("date").cast(pa.int32()).to_numpy()
+        if len(days) > 1 and np.any(days[1:] < days[:-1]):
+            table = table.sort_by("date")
+        close = table.column("close").to_numpy()
+        for name, values in recurrence_arrays(close).items():
+            table = table.append_column(name, pa.array(values, type=pa.float64(), from_pandas=True))
+        return table
 
-    return bars.groupBy(*partition).applyInPandas(per_series, schema)
+    return bars.groupBy(*partition).applyInArrow(per_series, schema)
 
 
 def with_window_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
