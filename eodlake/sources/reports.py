@@ -181,6 +181,31 @@ def header_position(rows: Column, dataset: str) -> Column:
     return F.coalesce(F.array_position(flags, True).cast("int"), F.lit(0))
 
 
+ROWS_TYPE = "array<array<string>>"
+
+
+def _bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once: a lambda
+    variable, so the optimizer cannot copy ``value`` into every use."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def split_at_header(text: Column, dataset: str) -> Column:
+    """STRUCT<header, data_rows> of one payload: the first header row by the
+    dataset's rule (NULL when none) and the rows after it (empty when none).
+    The payload is parsed once however often the fields are used."""
+    def with_rows(rows: Column) -> Column:
+        def with_pos(hp: Column) -> Column:
+            found = hp > 0
+            return F.struct(
+                F.when(found, F.get(rows, hp - 1)).alias("header"),
+                F.when(found, F.slice(rows, hp + 1, F.size(rows) - hp)).otherwise(F.array().cast(ROWS_TYPE))
+                .alias("data_rows"),
+            )
+        return _bind(header_position(rows, dataset), with_pos)
+    return _bind(payload_rows(text), with_rows)
+
+
 def with_header_split(decoded: DataFrame, dataset: str) -> DataFrame:
     """Replaces ``text`` by the file's ``header`` (NULL when none) and its
     ``data_rows`` after the header (empty when none), per payload row.
@@ -188,27 +213,28 @@ def with_header_split(decoded: DataFrame, dataset: str) -> DataFrame:
     A file's rows all come from one payload, so the header is found with
     array functions on that row: no exchange, no join, one decode.
     """
-    rows = decoded.withColumn("_rows", payload_rows(F.col("text"))).drop("text")
-    rows = rows.withColumn("_hp", header_position(F.col("_rows"), dataset))
-    found = F.col("_hp") > 0
-    return rows.withColumns(
-        {
-            "header": F.when(found, F.get(F.col("_rows"), F.col("_hp") - 1)),
-            "data_rows": F.when(found, F.slice(F.col("_rows"), F.col("_hp") + 1, F.size("_rows") - F.col("_hp")))
-            .otherwise(F.array().cast("array<array<string>>")),
-        }
-    ).drop("_rows", "_hp")
+    keep = [c for c in decoded.columns if c != "text"]
+    split = decoded.select(*keep, split_at_header(F.col("text"), dataset).alias("_split"))
+    return split.select(*keep, "_split.header", "_split.data_rows")
 
 
 def with_headers(decoded: DataFrame, dataset: str) -> DataFrame:
     """One row per data row after each file's header, as ``cells``, with the
     header cells and ``row_no`` (from 1 after the header) attached. Files
-    without a header keep no rows."""
-    split = with_header_split(decoded, dataset).filter(F.col("header").isNotNull())
-    keep = [c for c in split.columns if c != "data_rows"]
-    return split.select(*keep, F.posexplode("data_rows").alias("row_no", "cells")).withColumn(
-        "row_no", F.col("row_no") + 1
-    )
+    without a header keep no rows.
+
+    The rows are built inside one expression and exploded by one generator,
+    so the payload is parsed exactly once per file.
+    """
+    keep = [c for c in decoded.columns if c != "text"]
+
+    def rows_of(split: Column) -> Column:
+        return F.transform(
+            split["data_rows"],
+            lambda cells, i: F.struct(split["header"].alias("header"), (i + 1).alias("row_no"), cells.alias("cells")),
+        )
+
+    return decoded.select(*keep, F.inline(_bind(split_at_header(F.col("text"), dataset), rows_of)))
 
 
 def by_name(aliases: list[str]) -> Column:
