@@ -218,10 +218,15 @@ def with_header_split(decoded: DataFrame, dataset: str) -> DataFrame:
     return split.select(*keep, "_split.header", "_split.data_rows")
 
 
-def with_headers(decoded: DataFrame, dataset: str) -> DataFrame:
-    """One row per data row after each file's header, as ``cells``, with the
-    header cells and ``row_no`` (from 1 after the header) attached. Files
-    without a header keep no rows.
+def with_headers(decoded: DataFrame, dataset: str, layout=None) -> DataFrame:
+    """One row per data row after each file's header, as ``cells``, with
+    ``row_no`` (from 1 after the header) attached. Files without a header
+    keep no rows.
+
+    Without ``layout`` each row carries its file's ``header`` cells. With it,
+    ``layout(header)`` is evaluated once per file and each row carries only
+    that result as ``layout`` (for instance the index of every named field),
+    so rows neither copy the header nor search it again.
 
     The rows are built inside one expression and exploded by one generator,
     so the payload is parsed exactly once per file.
@@ -229,23 +234,46 @@ def with_headers(decoded: DataFrame, dataset: str) -> DataFrame:
     keep = [c for c in decoded.columns if c != "text"]
 
     def rows_of(split: Column) -> Column:
-        return F.transform(
-            split["data_rows"],
-            lambda cells, i: F.struct(split["header"].alias("header"), (i + 1).alias("row_no"), cells.alias("cells")),
-        )
+        def with_file_part(part: Column) -> Column:
+            name = "header" if layout is None else "layout"
+            return F.transform(
+                split["data_rows"],
+                lambda cells, i: F.struct(part.alias(name), (i + 1).alias("row_no"), cells.alias("cells")),
+            )
+        return with_file_part(split["header"]) if layout is None else _bind(layout(split["header"]), with_file_part)
 
     return decoded.select(*keep, F.inline(_bind(split_at_header(F.col("text"), dataset), rows_of)))
 
 
-def by_name(aliases: list[str]) -> Column:
-    """The cell under the first alias present in the header (and within the
-    row), else NULL."""
-    picks = [F.get(F.col("cells"), F.array_position(F.col("header"), a).cast("int") - 1) for a in aliases]
-    present = [F.array_contains(F.col("header"), a) for a in aliases]
-    expr = None
-    for p, ok in zip(picks, present):
-        expr = F.when(ok, p) if expr is None else expr.when(ok, p)
-    return expr
+def first_index(header: Column, aliases: list[str]) -> Column:
+    """0-based index of the first alias present in ``header``, else NULL."""
+    return F.coalesce(*[
+        F.when(F.array_contains(header, a), F.array_position(header, a).cast("int") - 1) for a in aliases
+    ])
+
+
+def named_fields(aliases_by_field: dict[str, list[str]]):
+    """A per-file layout: the cell index of each field, by its header aliases."""
+    def layout(header: Column) -> Column:
+        return F.struct(*[first_index(header, aliases).alias(f) for f, aliases in aliases_by_field.items()])
+    return layout
+
+
+# Datasets whose fields are found by header name; the others go by position.
+NAMED_FIELDS = {"price": PRICE_ALIASES, "legal_person": LEGAL_PERSON_ALIASES}
+
+
+def aligned_rows(decoded: DataFrame, dataset: str) -> DataFrame:
+    """Data rows of decoded payloads, with the field layout of their file
+    when the dataset reads fields by header name."""
+    aliases = NAMED_FIELDS.get(dataset)
+    return with_headers(decoded, dataset, None if aliases is None else named_fields(aliases))
+
+
+def by_name(field: str) -> Column:
+    """The cell of a named field, at the index its file's layout found (NULL
+    when the header has none of its aliases or the row is shorter)."""
+    return F.get(F.col("cells"), F.col("layout")[field])
 
 
 def by_position(market_positions: tuple[int, int]) -> Column:
@@ -264,12 +292,12 @@ def _symbol_name() -> list[Column]:
 
 
 def typed_rows(aligned: DataFrame, dataset: str) -> DataFrame:
-    """Aligned rows to the dataset's lake columns; rows without an ASCII
-    alphanumeric symbol are dropped."""
+    """Aligned rows (see ``aligned_rows``) to the dataset's lake columns;
+    rows without an ASCII alphanumeric symbol are dropped."""
     key = [F.col("date"), F.col("market")]
     if dataset == "price":
         fields = [
-            (parse_double(by_name(PRICE_ALIASES[f])) if f in PRICE_DOUBLES else parse_long(by_name(PRICE_ALIASES[f]))).alias(f)
+            (parse_double(by_name(f)) if f in PRICE_DOUBLES else parse_long(by_name(f))).alias(f)
             for f in ("open", "high", "low", "close", "volume", "amount", "transactions")
         ]
     elif dataset == "margin":
@@ -282,7 +310,7 @@ def typed_rows(aligned: DataFrame, dataset: str) -> DataFrame:
             for f in ("day_trade_volume", "day_trade_buy_amount", "day_trade_sell_amount")
         ]
     elif dataset == "legal_person":
-        fields = [parse_long(by_name(aliases)).alias(f) for f, aliases in LEGAL_PERSON_ALIASES.items()]
+        fields = [parse_long(by_name(f)).alias(f) for f in LEGAL_PERSON_ALIASES]
     else:
         raise ValueError(f"unknown dataset {dataset!r}")
     out = aligned.select(*key, *_symbol_name(), *fields, _source_file(dataset).alias("source_file"))
@@ -304,7 +332,7 @@ def convertible(files: DataFrame) -> DataFrame:
 def ingest_dataset(landed: DataFrame, dataset: str) -> DataFrame:
     """Typed lake rows of every current landing of ``dataset``."""
     files = convertible(staged_files(landed, dataset)).select("report_id", "market", "file_name", "date", "content")
-    return typed_rows(with_headers(decode_payloads(files), dataset), dataset)
+    return typed_rows(aligned_rows(decode_payloads(files), dataset), dataset)
 
 
 def ingest_price_reports(landed: DataFrame) -> DataFrame:
@@ -362,16 +390,20 @@ def normalize_price_reports(landed: DataFrame) -> DataFrame:
     its own output (rendered as a twse file) changes nothing.
     """
     files = convertible(staged_files(landed, "price")).select("report_id", "market", "file_name", "date", "content")
-    rows = with_headers(decode_payloads(files), "price")
-    rows = rows.filter(F.size("cells") >= F.size("header"))
-    twse = F.array(*[F.lit(h) for h in TWSE_PRICE_HEADER])
-    tpex = F.array(*[F.lit(h) for h in TPEX_PRICE_HEADER])
-    layout = F.when(F.array_contains(F.col("header"), "證券代號"), twse).otherwise(tpex)
-    rows = rows.withColumn("_layout", layout)
-    cols = [
-        unwrap(F.get(F.col("cells"), F.array_position(F.col("header"), F.get(F.col("_layout"), i)).cast("int") - 1)).alias(f)
-        for i, f in enumerate(CANONICAL_PRICE_FIELDS)
-    ]
+    rows = with_headers(decode_payloads(files), "price", _canonical_layout)
+    rows = rows.filter(F.size("cells") >= F.col("layout.width"))
+    cols = [unwrap(F.get(F.col("cells"), F.col("layout")[f])).alias(f) for f in CANONICAL_PRICE_FIELDS]
     out = rows.select("market", "file_name", *cols)
     is_header_row = F.col("symbol").isin(*CODE_LABELS) & F.col("name").isin(*NAME_LABELS)
     return out.filter(F.col("symbol").isNotNull() & (F.col("symbol") != "") & ~is_header_row)
+
+
+def _canonical_layout(header: Column) -> Column:
+    """Per price file: the header width and the index of each canonical
+    field under its market's header name (-1 when absent)."""
+    twse = F.array_contains(header, TWSE_PRICE_HEADER[0])
+    positions = [
+        (F.array_position(header, F.when(twse, F.lit(t)).otherwise(F.lit(p))).cast("int") - 1).alias(f)
+        for f, t, p in zip(CANONICAL_PRICE_FIELDS, TWSE_PRICE_HEADER, TPEX_PRICE_HEADER)
+    ]
+    return F.struct(F.size(header).alias("width"), *positions)
