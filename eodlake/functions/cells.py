@@ -34,33 +34,42 @@ def strip_text(c: Column) -> Column:
 
 def unwrap(c: Column) -> Column:
     """Trimmed text without a leading '=' and without wrapping quotes
-    (``="0050"`` becomes ``0050``)."""
-    t = strip_text(c)
-    t = F.regexp_replace(t, r"^=", "")
-    t = F.when(t.startswith('"') & t.endswith('"') & (F.length(t) >= 2), t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
+    (``="0050"`` becomes ``0050``).
+
+    A chain of single-use steps, so the cell is read once per step."""
+    t = F.regexp_replace(strip_text(c), r"\A=", "")
+    t = F.regexp_replace(t, r'(?s)\A"(.*)"\z', "$1")
     return strip_text(t)
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``: a lambda variable, so a
+    value used several times in ``body`` is computed once per row rather
+    than copied into every use."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def clean_cell(c: Column) -> Column:
     """Unwrapped text with commas removed; the no-value tokens become NULL."""
-    t = F.regexp_replace(unwrap(c), ",", "")
-    return F.when(t.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
+    return let(
+        F.regexp_replace(unwrap(c), ",", ""),
+        lambda t: F.when(t.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(t),
+    )
 
 
 def parse_double(c: Column) -> Column:
     """A decimal price, else NULL ('nan', 'inf', '5%' and '(5)' are NULL)."""
-    t = clean_cell(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return let(clean_cell(c), lambda t: F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")))
 
 
 def parse_long(c: Column) -> Column:
     """A count: '%' dropped, '(n)' negative, decimals truncated toward zero."""
-    t = F.regexp_replace(clean_cell(c), "%", "")
-    neg = t.rlike(r"\A\(.*\)\z")
-    body = F.when(neg, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
-    dec = F.when(body.rlike(DECIMAL_TEXT), body.try_cast("decimal(38,6)"))
-    value = F.when(neg, -dec).otherwise(dec)
-    return value.try_cast("bigint")
+    def parse(t: Column) -> Column:
+        neg = t.rlike(r"\A\(.*\)\z")
+        body = F.when(neg, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
+        dec = F.when(body.rlike(DECIMAL_TEXT), body.try_cast("decimal(38,6)"))
+        return F.when(neg, -dec).otherwise(dec).try_cast("bigint")
+    return let(F.regexp_replace(clean_cell(c), "%", ""), parse)
 
 
 def text_or_empty(c: Column) -> Column:
