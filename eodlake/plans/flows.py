@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.operators import flows as fl
 from eodlake.operators.bars import resolve_as_of
+from eodlake.session import ensure_checkpoint_dir
 from eodlake.sources.lake import Lake
 
 
@@ -71,6 +72,8 @@ def high_day_trading_ratio_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chip_report(spark: SparkSession, root: str) -> DataFrame:
+    """The nested daily flow document; its one-day base is checkpointed."""
+    ensure_checkpoint_dir(spark)
     lake = Lake(spark, root)
     target = resolve_as_of(lake.bars)
     return fl.chip_report(lake.bars, lake.listings, lake.margin_book, lake.day_trades, lake.inst_flows, target)

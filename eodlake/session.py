@@ -35,11 +35,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "eodla
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder must be set by the deployment (a shared file
-    system); it is only filled in here when unset, as in local runs.
+    On a cluster the deployment must name a shared file system folder there:
+    checkpoints and the daily run's appended days must outlive any executor,
+    so a missing setting is an error. Only a local session, as in tests,
+    gets a folder of its own when the setting is unset.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
         current = tempfile.mkdtemp(prefix="eodlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
