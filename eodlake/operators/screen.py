@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.numbers import round4
+from eodlake.session import ensure_checkpoint_dir
 
 # The screen presets; each is a signal tag except the two alignments.
 PRESETS = (
@@ -44,11 +45,28 @@ def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_col: str
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """A 1-based row number over a global order without pulling all rows into
-    one task: a range-partitioned sort, then per-partition offsets."""
-    ordered = df.orderBy(*order)
-    schema = ordered.schema.add(rank_col, "int", False)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return ordered.sparkSession.createDataFrame(indexed, schema)
+    one task: a range-partitioned sort, then each row's place in its sorted
+    partition plus the rows of all earlier partitions.
+
+    The sorted rows are checkpointed once, so the per-partition counts and
+    the numbering read the same partitions. The offsets table has one row
+    per partition, so its broadcast is bounded by the partition count.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_rows = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    ).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    )
+    # monotonically_increasing_id is the partition index shifted left by 33
+    # bits plus the row's place in its partition.
+    place = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1
+    return sorted_rows.join(F.broadcast(offsets), "_part").select(
+        *[F.col(c) for c in df.columns], (F.col("_before") + place).cast("int").alias(rank_col)
+    )
 
 
 def screen_ranked(
