@@ -28,6 +28,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with probability (1 - 0.8**6)**32, about 6e-5.
 BANDS, ROWS = 32, 6
+# Shingle hashes of the texts that one task compares with each other, and cells of its occurrence matrix.
+BLOCK_BYTES = 8_000_000
+CELLS_AT_ONCE = 8_000_000
 
 # Chance that a unit cell holds at most n darts (Poisson with mean 1), as 64-bit thresholds.
 _AT_MOST = np.array(
@@ -111,6 +114,67 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Compares all texts of one block of a bucket that lie in different components.
+
+    Overlaps are the products of an occurrence matrix over the shingles that
+    several texts hold. Of the links only those that join two components are returned.
+    """
+    table = table.sort_by("id")
+    ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), dtype=U64) for s in table["shingles"].combine_chunks()]
+    sizes = np.array([len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(sets)), sizes), held[column] > 1
+    row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shingles = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(shingles, CELLS_AT_ONCE // len(sets)))
+    for start in range(0, shingles, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((len(sets), width), dtype=np.float32)
+        holds[row[part], column[part] - start] = 1
+        both += holds @ holds.T
+    linked = both >= SIMILARITY * (sizes[:, None] + sizes[None, :] - both)
+    a, b = np.nonzero(np.triu(linked & (component[:, None] != component[None, :])))
+    root = {c: c for c in component.tolist()}
+
+    def top(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    kept = []
+    for i, j in zip(a.tolist(), b.tolist(), strict=True):
+        x, y = top(component[i].item()), top(component[j].item())
+        if x != y:
+            root[x] = y
+            kept.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([k[0] for k in kept], pa.int64()), "b": pa.array([k[1] for k in kept], pa.int64())})
+
+
+def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between texts of one bucket (band, key) but of different components.
+
+    Buckets with the same texts are looked at once. A bucket is cut into blocks of
+    about ``BLOCK_BYTES``, and every two blocks meet in a group of their own.
+    """
+    sized = placed.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
+    split = sized.groupBy("band", "key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.sum("bytes").alias("bytes"),
+        F.bit_xor(F.xxhash64("id")).alias("x1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("x2"),
+    ).filter("lo < hi").dropDuplicates(["x1", "x2"])
+    blocks = split.select("band", "key", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    met = placed.join(blocks, ["band", "key"]).withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    met = met.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component")
+    return met.join(sets, "id").groupBy("band", "key", "i", "j").applyInArrow(_joining_links, "a long, b long")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
@@ -125,9 +189,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     reachable by links; its id is its smallest doc_id, the one that is kept.
 
     Equal texts are one node, so copies never meet as pairs. Within a bucket every
-    text is first compared with the bucket's best-connected one. Only texts which that
-    leaves in different groups are then compared with each other, so large groups of
-    near copies need few comparisons and no candidate link is lost.
+    text is first compared with the bucket's best-connected one. Texts which that leaves
+    in different groups are then compared with each other in blocks that return only
+    links between groups, so no pairs of a large bucket are written and no candidate
+    link between groups is lost.
 
     A NULL text is a group of its own; empty texts are equal. Texts under five words
     are one shingle. Repeated rows are one document. Rows without a doc_id are left
@@ -153,11 +218,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     labels = connected_components(links).select(F.col("node").alias("id"), "component")
     placed = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    apart = placed.join(split, ["band", "key"], "left_semi").select("band", "key", "id", "component")
-    other = apart.select("band", "key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = apart.withColumnRenamed("id", "a").join(other, ["band", "key"]).filter("component < other").select("a", "b")
-    links = links.union(_links(rest.distinct(), sets))
+    links = links.union(_links_across(placed, sets))
 
     same = signed.join(nodes.select("same", "node"), "same").filter("id <> node").select("id", "node")
     groups = connected_components(same.union(links)).select(F.col("node").alias("id"), "component")
