@@ -11,7 +11,9 @@ from eodlake.llm.decontamination import benchmark_overlaps
 from eodlake.llm.line_dedup import remove_repeated_lines
 from eodlake.llm.near_dedup import near_duplicate_groups
 from eodlake.llm.piece_encoding import encode_documents
+from eodlake.llm.sharding import shard_documents
 from eodlake.llm.toxicity import ToxicityModel, train_toxicity
+from eodlake.llm.vector_dedup import similar_vectors
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -61,3 +63,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without passages that an earlier document holds."""
     return remove_repeated_lines(read(spark, root, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its near copies counted, its component, and whether it is the one kept."""
+    return similar_vectors(read(spark, root, "embeddings"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in eight even shards that keep linked documents together."""
+    placed = shard_documents(read(spark, root, "documents"), 8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
