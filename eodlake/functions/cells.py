@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Cell texts that mean "no value" in the exchange reports.
 NULL_TOKENS = ["", "--", "---", "N/A", "NA"]
 
-# One CSV field: a quoted field (with "" escapes) or a run of non-commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a code written as "="0050"", a quoted field (with "" escapes) or a run of
+# non-commas. The quantifiers give nothing back, so a line of any length is safe.
+CSV_FIELD = r'(?:^|,)("="[^"]*""|"[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 ASCII_ALNUM = r"\A[A-Za-z0-9]+\z"
@@ -67,8 +68,10 @@ def parse_long(c: Column) -> Column:
     def parse(t: Column) -> Column:
         neg = t.rlike(r"\A\(.*\)\z")
         body = F.when(neg, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
-        dec = F.when(body.rlike(DECIMAL_TEXT), body.try_cast("decimal(38,6)"))
-        return F.when(neg, -dec).otherwise(dec).try_cast("bigint")
+        # The zero stands for a whole part that is missing, as in '.5'.
+        whole = F.concat(F.regexp_extract(body, r"\A([+-]?)", 1), F.lit("0"), F.regexp_extract(body, r"\A[+-]?([0-9]*)", 1))
+        count = F.when(body.rlike(DECIMAL_TEXT), whole.try_cast("bigint"))
+        return F.when(neg, -count).otherwise(count)
     return let(F.regexp_replace(clean_cell(c), "%", ""), parse)
 
 

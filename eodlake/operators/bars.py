@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.joins import bounded_broadcast
 
 
 def series_window() -> Window:
@@ -42,10 +41,11 @@ def latest_trading_date(bars: DataFrame) -> DataFrame:
 
 def resolve_as_of(bars: DataFrame, as_of: dt.date | str | None = None) -> dt.date | None:
     """The as-of date as a Python value, so later filters are literals that
-    reach the Parquet scan as pushed predicates."""
+    reach the Parquet scan as pushed predicates. Without bars it is a day before all data,
+    on which every job finds nothing."""
     if as_of is not None:
         return dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    return latest_trading_date(bars).first()["as_of"]
+    return latest_trading_date(bars).first()["as_of"] or dt.date(1900, 1, 1)
 
 
 def _present(c: str) -> Column:
@@ -110,9 +110,8 @@ def clean_series(bars: DataFrame) -> DataFrame:
 
 
 def listed_only_bars(bars: DataFrame, listings: DataFrame) -> DataFrame:
-    """Bars whose symbol equals some listing symbol exactly. The distinct
-    listing symbols are a dimension, broadcast behind a size check."""
-    symbols = bounded_broadcast(listings.select("symbol").where(F.col("symbol").isNotNull()).distinct())
+    """Bars whose symbol equals some listing symbol exactly."""
+    symbols = listings.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     return bars.join(symbols, "symbol", "left_semi").select(*bars.columns)
 
 

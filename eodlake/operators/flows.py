@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.joins import bounded_broadcast
 from eodlake.functions.numbers import pct_change, ratio, round4
 from eodlake.operators.bars import FOUR_DIGITS, by_date, valid_bars
 from eodlake.operators.screen import ranked
@@ -91,16 +90,16 @@ def chip_base(
 ) -> DataFrame:
     """The target day's bars joined to listing metadata and the day's flows."""
     momentum = momentum_frame(bars, target)
-    meta = bounded_broadcast(stock_meta_dedup(listings).select(
-        "symbol", F.col("name").alias("list_name"), "industry"))
-    margin = bounded_broadcast(one_per_key_on_day(
+    meta = stock_meta_dedup(listings).select(
+        "symbol", F.col("name").alias("list_name"), "industry")
+    margin = one_per_key_on_day(
         margin_book, target, ["margin_balance", "margin_prev_balance", "margin_buy", "margin_sell", "source_file"]
-    ).drop("source_file"))
-    day = bounded_broadcast(one_per_key_on_day(
-        day_trades, target, ["day_trade_volume", "source_file"]).drop("source_file"))
-    flows = bounded_broadcast(one_per_key_on_day(
+    ).drop("source_file")
+    day = one_per_key_on_day(
+        day_trades, target, ["day_trade_volume", "source_file"]).drop("source_file")
+    flows = one_per_key_on_day(
         inst_flows, target, ["foreign_net", "investment_trust_net", "dealer_net", "total_net", "source_file"]
-    ).drop("source_file"))
+    ).drop("source_file")
     joined = (
         momentum.join(meta, "symbol", "left")
         .join(margin, ["market", "symbol"], "left")
@@ -163,28 +162,30 @@ def industry_flow(base: DataFrame, limit: int | None = CHIP_LIMIT) -> DataFrame:
 INVESTORS = (("foreign", "foreign_net"), ("investment_trust", "investment_trust_net"), ("dealer", "dealer_net"))
 
 
+def _both_ends(rows: DataFrame, lists: list[str], value: str, sides: tuple[str, str], limit: int | None) -> DataFrame:
+    """``rows`` ranked by ``value`` in each list from both ends: the first of ``sides`` has the
+    largest first, the second the smallest. The rows of one day are ranked in one
+    pass; they number at most the day's securities."""
+    doubled = rows.withColumn("side", F.explode(F.array(*[F.lit(s) for s in sides])))
+    key = F.when(F.col("side") == sides[0], F.col(value)).otherwise(-F.col(value))
+    order = Window.partitionBy(*lists, "side").orderBy(key.desc(), *_tie())
+    ranks = doubled.withColumn("rank", F.row_number().over(order))
+    return ranks if limit is None else ranks.filter(F.col("rank") <= limit)
+
+
 def institutional_rankings(base: DataFrame, limit: int | None = CHIP_LIMIT) -> DataFrame:
-    parts = []
-    for investor, column in INVESTORS:
-        rows = base.filter(F.col(column).isNotNull()).withColumn("net", F.col(column))
-        for side, key in (("buy", F.col("net").desc()), ("sell", F.col("net").asc())):
-            part = ranked(rows, [key, *_tie()], limit).select(
-                F.lit(investor).alias("investor"), F.lit(side).alias("side"), "rank", "market", "symbol", "name", "net"
-            )
-            parts.append(part)
-    return _union(parts)
+    nets = F.array(*[F.struct(F.lit(i).alias("investor"), F.col(c).alias("net")) for i, c in INVESTORS])
+    rows = base.select("market", "symbol", "name", F.inline(nets)).filter(F.col("net").isNotNull())
+    return _both_ends(rows, ["investor"], "net", ("buy", "sell"), limit).select(
+        "investor", "side", "rank", "market", "symbol", "name", "net"
+    )
 
 
 def margin_rankings(base: DataFrame, limit: int | None = CHIP_LIMIT) -> DataFrame:
     rows = base.filter(F.col("margin_balance_change").isNotNull())
-    parts = []
-    for side, key in (("increase", F.col("margin_balance_change").desc()), ("decrease", F.col("margin_balance_change").asc())):
-        parts.append(
-            ranked(rows, [key, *_tie()], limit).select(
-                F.lit(side).alias("side"), "rank", "market", "symbol", "margin_balance", "margin_balance_change"
-            )
-        )
-    return _union(parts)
+    return _both_ends(rows, [], "margin_balance_change", ("increase", "decrease"), limit).select(
+        "side", "rank", "market", "symbol", "margin_balance", "margin_balance_change"
+    )
 
 
 def day_trading_heat(base: DataFrame, limit: int | None = CHIP_LIMIT) -> DataFrame:

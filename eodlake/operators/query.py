@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.joins import bounded_broadcast
 from eodlake.operators.screen import ranked
 from eodlake.schemas import FACT_KEY
 
@@ -145,7 +144,7 @@ def duplicate_fact_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def drop_repeated_rows(df: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Removes identical copies of the quarantined keys only; rows of other
     keys pass through without a shuffle of their own."""
-    keys = bounded_broadcast(quarantine.select(*FACT_KEY).distinct())
+    keys = quarantine.select(*FACT_KEY).distinct()
     hit = df.join(keys, FACT_KEY, "left_semi").dropDuplicates()
     rest = df.join(keys, FACT_KEY, "left_anti")
     return rest.unionByName(hit)

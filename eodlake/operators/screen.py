@@ -116,23 +116,21 @@ def market_breadth(snapshot: DataFrame) -> DataFrame:
 
 
 def market_movers(snapshot: DataFrame, limit: int = 10) -> DataFrame:
-    """Gainers, losers, surges, breakouts and breakdowns, ``limit`` each."""
-    tie = [F.col("market").asc(), F.col("symbol").asc()]
-    lists = [
-        ("gainers", None, F.col("change_pct").desc_nulls_last()),
-        ("losers", None, F.col("change_pct").asc_nulls_first()),
-        ("surge", "volume_surge", F.col("volume_ratio_20").desc_nulls_last()),
-        ("breakout", "breakout_20d", F.col("volume_ratio_20").desc_nulls_last()),
-        ("breakdown", "breakdown_20d", F.col("volume_ratio_20").desc_nulls_last()),
-    ]
-    parts = []
-    for name, tag, key in lists:
-        src = snapshot if tag is None else snapshot.filter(F.array_contains("signals", tag))
-        part = ranked(src, [key, *tie], limit).select(
-            F.lit(name).alias("list"), "rank", "market", "symbol", "change_pct", "volume_ratio_20"
-        )
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Gainers, losers, surges, breakouts and breakdowns, ``limit`` each.
+
+    Each snapshot row names the lists it belongs to, so the market scan runs once."""
+    def tagged(tag: str, name: str) -> Column:
+        return F.when(F.array_contains("signals", tag), F.lit(name))
+
+    lists = F.array(
+        F.lit("gainers"), F.lit("losers"),
+        tagged("volume_surge", "surge"), tagged("breakout_20d", "breakout"), tagged("breakdown_20d", "breakdown"),
+    )
+    rows = snapshot.select("market", "symbol", "change_pct", "volume_ratio_20", F.explode(F.array_compact(lists)).alias("list"))
+    key = F.when(F.col("list") == "gainers", F.col("change_pct")).when(F.col("list") == "losers", -F.col("change_pct"))
+    key = key.when(~F.col("list").isin("gainers", "losers"), F.col("volume_ratio_20"))
+    # A missing value is the lowest: first among losers, last elsewhere.
+    missing = F.when(F.col("key").isNotNull(), 0).when(F.col("list") == "losers", -1).otherwise(1)
+    best = Window.partitionBy("list").orderBy(missing, F.col("key").desc(), "market", "symbol")
+    ranks = rows.withColumn("key", key).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= limit)
+    return ranks.select("list", "rank", "market", "symbol", "change_pct", "volume_ratio_20")

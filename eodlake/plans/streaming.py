@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.session import ensure_checkpoint_dir
+from eodlake.sources.lake import table_path
 from eodlake.streaming import report_stream as rs
 
 
@@ -15,7 +16,7 @@ def streaming_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     location until caught up, then returns the lake's price rows."""
     base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/report-stream-{uuid.uuid4().hex}"
     query = rs.start_report_stream(
-        spark, root, f"{base}/bars", f"{base}/state", f"{base}/checkpoint", file_glob="landed_reports.parquet"
+        spark, table_path(root, "landed_reports"), f"{base}/bars", f"{base}/state", f"{base}/checkpoint"
     )
     query.awaitTermination()
     return rs.read_lake(spark, f"{base}/bars")

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from eodlake.functions.cells import (
     csv_cells, file_date, is_symbol, parse_double, parse_long, strip_text, text_or_empty, unwrap,
 )
-from eodlake.functions.joins import bounded_broadcast
 
 # Python tasks run this module's functions; pickling them by value lets
 # executors run them without the package installed on their side.
@@ -114,7 +113,7 @@ def latest_landings(landed: DataFrame, dataset: str | None = None) -> DataFrame:
     """
     src = landed if dataset is None else landed.filter(F.col("dataset") == dataset)
     chosen = src.groupBy(*FILE_KEY).agg(F.max(F.struct("landed_at", "report_id")).alias("_m"))
-    ids = bounded_broadcast(chosen.select(F.col("_m.report_id").alias("report_id")))
+    ids = chosen.select(F.col("_m.report_id").alias("report_id"))
     return src.join(ids, "report_id", "left_semi")
 
 

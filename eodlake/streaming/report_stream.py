@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eodlake.functions.cells import file_date
 from eodlake.schemas import LANDED_REPORTS_DDL
 from eodlake.sources import reports as rp
 
@@ -50,9 +51,12 @@ def apply_batch(batch: DataFrame, batch_id: int, lake_path: str, state_path: str
         newer = newest
     chosen = landings.join(newer.select("report_id"), "report_id", "left_semi")
     rows = rp.ingest_dataset(chosen, dataset).select(*LAKE_COLUMNS)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Every applied day also gets a row without a symbol, which readers leave out. A landing
+    # that yields nothing thus still replaces the day's earlier rows.
+    applied = newer.select(F.lit(None).cast("string").alias("symbol"), "market", file_date(F.col("file_name")).alias("date"))
+    rows = rows.unionByName(applied.filter("date IS NOT NULL").distinct(), allowMissingColumns=True)
     (rows.repartition("market", "date").write.mode("overwrite").partitionBy("market", "date")
-     .option("compression", "zstd").parquet(lake_path))
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").parquet(lake_path))
     merged = newer.select(*FILE_KEY, "landed_at", "report_id")
     if state is not None:
         merged = state.select(*FILE_KEY, "landed_at", "report_id").unionByName(merged)
@@ -64,16 +68,17 @@ def apply_batch(batch: DataFrame, batch_id: int, lake_path: str, state_path: str
 
 def start_report_stream(
     spark: SparkSession, source_dir: str, lake_path: str, state_path: str, checkpoint_path: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
     dataset: str = "price",
 ):
-    """Starts the stream; returns the StreamingQuery."""
+    """Starts the stream over a landing table, a single file or a folder of part files;
+    returns the StreamingQuery."""
     reader = spark.readStream.schema(LANDED_REPORTS_DDL)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # Spark streams a single file only when a pattern names it; braces make the name one.
+    parent, _, name = source_dir.rstrip("/").rpartition("/")
+    stream = reader.parquet(f"{parent}/{{{name}}}")
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
         lambda df, bid: apply_batch(df, bid, lake_path, state_path, dataset)
     )
@@ -82,4 +87,4 @@ def start_report_stream(
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    return spark.read.parquet(lake_path).select(*LAKE_COLUMNS)
+    return spark.read.parquet(lake_path).filter("symbol IS NOT NULL").select(*LAKE_COLUMNS)
