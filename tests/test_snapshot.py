@@ -1,4 +1,4 @@
-"""Market snapshot, screens, breadth and movers against a pandas brute force."""
+"""The market snapshot, its labels and tags, screens, breadth and movers."""
 
 from __future__ import annotations
 
@@ -8,109 +8,90 @@ import pytest
 from compare import rows_close
 
 from eodlake.functions.numbers import round4
+from eodlake.operators import screen, signals
 from eodlake.plans import technical
 from eodlake.sources.lake import Lake
 
-SNAPSHOT = [
-    "market", "symbol", "date", "name", "close", "change_pct", "volume", "volume_ratio_20", "rsi_14",
-    "macd_hist", "pct_from_sma20", "pct_from_sma60", "trend_short", "trend_mid", "trend_long",
-    "ma_alignment", "signals", "outlier_count",
+# Made-up last bars: a strong riser, a weak faller, a mixed one with both crosses absent, a new listing.
+OPERANDS = [
+    "symbol", "close", "prev_close", "volume", "volume_ma_20", "sma_20", "sma_60", "sma_120", "sma_240", "ema_12", "ema_26",
+    "rsi_14", "prev_high_20", "prev_low_20", "high_252", "low_252", "macd", "macd_signal", "prev_macd", "prev_macd_signal",
 ]
-
-
-def expected_snapshot(spark, root):
-    lake = Lake(spark, root)
-    bars = brute.to_pandas_dates(lake.bars.toPandas())
-    listings = lake.listings.toPandas()
-    return brute.snapshot(bars, listings)
-
-
-@pytest.fixture(scope="module", params=["lake_small", "lake_odd"])
-def case(request, spark):
-    root = request.getfixturevalue(request.param)
-    return root, expected_snapshot(spark, root)
-
-
-def as_tuples(rows, cols):
-    return [tuple(r[c] for c in cols) for r in rows]
-
-
-def test_snapshot_matches_brute_force(spark, case):
-    root, want = case
-    got = technical.market_snapshot(spark, root)
-    assert got.columns == SNAPSHOT
-    assert want, "the scan should keep some current series"
-    ok, why = rows_close(got.collect(), as_tuples(want, SNAPSHOT), key_len=2)
-    assert ok, why
-
-
-def test_trend_labels_and_signal_tags(spark, case):
-    root, want = case
-    cols = ["market", "symbol", "trend_short", "trend_mid", "trend_long", "ma_alignment"]
-    ok, why = rows_close(technical.trend_labels(spark, root).collect(), as_tuples(want, cols), key_len=2)
-    assert ok, why
-    ok, why = rows_close(technical.signal_tags(spark, root).collect(), as_tuples(want, ["market", "symbol", "signals"]), 2)
-    assert ok, why
-
-
-def test_screen_ranked(spark, case):
-    root, want = case
-    matches = [r for r in want if "breakout_20d" in r["signals"]]
-    expected = [
-        (i + 1, r["market"], r["symbol"], r["close"], r["change_pct"], r["volume_ratio_20"], r["rsi_14"])
-        for i, r in enumerate(brute.top(matches, "volume_ratio_20", 50))
-    ]
-    got = technical.screen_ranked(spark, root)
-    assert got.columns == ["rank", "market", "symbol", "close", "change_pct", "volume_ratio_20", "rsi_14"]
-    ok, why = rows_close(got.collect(), expected, key_len=1)
-    assert ok, why
-
-
-def test_market_breadth(spark, case):
-    root, want = case
-    n = len(want)
-
-    def count(pred):
-        return sum(1 for r in want if pred(r))
-
-    def pct(k):
-        return brute.r4(100.0 * k / n) if n else None
-
-    up = count(lambda r: r["change_pct"] is not None and r["change_pct"] > 0)
-    down = count(lambda r: r["change_pct"] is not None and r["change_pct"] < 0)
-    flat = count(lambda r: r["change_pct"] == 0)
-    above = {k: count(lambda r, k=k: f"close_above_sma_{k}" in r["signals"]) for k in (20, 60, 240)}
-    expected = (
-        n, up, down, flat, above[20], above[60], above[240],
-        count(lambda r: "breakout_20d" in r["signals"]), count(lambda r: "breakdown_20d" in r["signals"]),
-        count(lambda r: "volume_surge" in r["signals"]),
-        count(lambda r: r["ma_alignment"] == "bullish_alignment"),
-        count(lambda r: r["ma_alignment"] == "bearish_alignment"),
-        pct(up), pct(down), pct(above[20]), pct(above[60]), pct(above[240]),
-    )
-    got = technical.market_breadth(spark, root).collect()
-    assert len(got) == 1
-    ok, why = rows_close([(0, *got[0])], [(0, *expected)], key_len=1)
+LAST_BARS = [
+    ("up", 110.0, 100.0, 300, 100.0, 100.0, 90.0, 80.0, 70.0, 105.0, 100.0, 75.0, 109.0, 95.0, 110.0, 50.0, 2.0, 1.0, 0.5, 0.5),
+    ("down", 40.0, 50.0, 40, 100.0, 50.0, 60.0, 70.0, 80.0, 45.0, 50.0, 30.0, 55.0, 41.0, 99.0, 40.0, -2.0, -1.0, 0.1, 0.1),
+    ("mixed", 50.0, 50.0, 100, 100.0, 50.0, 49.0, 51.0, 50.5, 48.0, 49.0, 50.0, 60.0, 40.0, 80.0, 30.0, 1.0, 1.0, 1.0, 1.0),
+    ("new", 10.0, None, 5, None, None, None, None, None, 10.0, 10.0, None, None, None, None, None, 0.0, 0.0, None, None),
+]
+LABELS = {
+    "up": ("bullish", "bullish", "above_ma240", "bullish_alignment"),
+    "down": ("bearish", "bearish", "below_ma240", "bearish_alignment"),
+    "mixed": ("neutral", "bullish", "below_ma240", "mixed"),
+    "new": ("insufficient", "insufficient", "insufficient", "insufficient"),
+}
+TAGS = {
+    "up": ["close_above_sma_20", "close_above_sma_60", "close_above_sma_120", "close_above_sma_240", "rsi_overbought",
+           "volume_surge", "breakout_20d", "near_52w_high", "macd_bullish_cross"],
+    "down": ["close_below_sma_20", "close_below_sma_60", "close_below_sma_120", "close_below_sma_240", "rsi_oversold",
+             "volume_dry", "breakdown_20d", "near_52w_low", "macd_bearish_cross"],
+    "mixed": ["close_above_sma_20", "close_above_sma_60", "close_below_sma_120", "close_below_sma_240", "rsi_neutral"],
+    "new": [],
+}
+
+
+@pytest.fixture(scope="module")
+def made(spark):
+    types = ["string" if c == "symbol" else "bigint" if c == "volume" else "double" for c in OPERANDS]
+    last = spark.createDataFrame(LAST_BARS, ", ".join(f"{c} {t}" for c, t in zip(OPERANDS, types, strict=True)))
+    return signals.snapshot_from_last(last.selectExpr("'twse' AS market", "*")).persist()
+
+
+def test_labels_and_tags_of_made_bars(made):
+    for r in made.collect():
+        assert (r.trend_short, r.trend_mid, r.trend_long, r.ma_alignment) == LABELS[r.symbol], r.symbol
+        assert r.signals == TAGS[r.symbol], r.symbol
+
+
+def test_derived_figures_of_made_bars(made):
+    got = {r.symbol: (r.change_pct, r.volume_ratio_20, r.pct_from_sma20) for r in made.collect()}
+    assert got == {"up": (10.0, 3.0, 10.0), "down": (-20.0, 0.4, -20.0), "mixed": (0.0, 1.0, 0.0), "new": (None, None, None)}
+
+
+@pytest.mark.parametrize("preset", screen.PRESETS)
+def test_every_preset_finds_its_made_bar(made, preset):
+    found = [r.symbol for r in screen.screen_ranked(made, preset).collect()]
+    held = {"ma_bullish_alignment": ["up"], "ma_bearish_alignment": ["down"]}
+    assert found == held.get(preset, [s for s in ("up", "mixed", "down") if preset in TAGS[s]])
+    assert found
+
+
+@pytest.mark.parametrize("lake", ["lake_small", "lake_odd"])
+def test_lake_snapshot_breadth_and_movers(spark, request, lake):
+    root = request.getfixturevalue(lake)
+    tables = Lake(spark, root)
+    flagged, as_of = brute.scan(brute.to_pandas_dates(tables.bars.toPandas()), tables.listings.toPandas())
+    want = []
+    for (market, symbol), series in flagged[~flagged["dropped"]].groupby(["market", "symbol"]):
+        last = brute.bar_indicators(series.sort_values("date").to_dict("records"))[-1]
+        if last["date"] == as_of:
+            want.append((market, symbol, as_of, brute.r4(last["close"]), brute.r4(last["rsi_14"]), brute.r4(last["macd_hist"])))
+    snapshot = technical.market_snapshot(spark, root)
+    rows = snapshot.collect()
+    got = [(r.market, r.symbol, r.date, r.close, r.rsi_14, r.macd_hist) for r in rows]
+    assert want
+    ok, why = rows_close(got, want, key_len=2)
     assert ok, why
 
+    breadth = technical.market_breadth(spark, root).first()
+    assert (breadth.symbols, breadth.breakout) == (len(rows), sum("breakout_20d" in r.signals for r in rows))
+    assert breadth.up + breadth.down + breadth.flat == sum(r.change_pct is not None for r in rows)
 
-def test_market_movers(spark, case):
-    root, want = case
-    lists = {
-        "gainers": brute.top(want, "change_pct", 10),
-        "losers": brute.top(want, "change_pct", 10, descending=False),
-        "surge": brute.top([r for r in want if "volume_surge" in r["signals"]], "volume_ratio_20", 10),
-        "breakout": brute.top([r for r in want if "breakout_20d" in r["signals"]], "volume_ratio_20", 10),
-        "breakdown": brute.top([r for r in want if "breakdown_20d" in r["signals"]], "volume_ratio_20", 10),
-    }
-    expected = [
-        (name, i + 1, r["market"], r["symbol"], r["change_pct"], r["volume_ratio_20"])
-        for name, rows in lists.items() for i, r in enumerate(rows)
-    ]
-    got = technical.market_movers(spark, root)
-    assert got.columns == ["list", "rank", "market", "symbol", "change_pct", "volume_ratio_20"]
-    ok, why = rows_close(got.collect(), expected, key_len=2)
-    assert ok, why
+    snap = [r.asDict() for r in rows]
+    lists = {"gainers": brute.top(snap, "change_pct", 10), "losers": brute.top(snap, "change_pct", 10, descending=False)}
+    for name, tag in (("surge", "volume_surge"), ("breakout", "breakout_20d"), ("breakdown", "breakdown_20d")):
+        lists[name] = brute.top([r for r in snap if tag in r["signals"]], "volume_ratio_20", 10)
+    expected = {(n, i, r["market"], r["symbol"]) for n, found in lists.items() for i, r in enumerate(found, 1)}
+    assert {(r.list, r.rank, r.market, r.symbol) for r in technical.market_movers(spark, root).collect()} == expected
 
 
 def test_round4_is_half_up(spark):

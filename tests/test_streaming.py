@@ -3,10 +3,12 @@ the arrival order, batch sizes and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from compare import rows_equal
 
+from eodlake.schemas import LANDED_REPORTS_DDL
 from eodlake.sources import reports as rp
 from eodlake.sources.lake import Lake
 from eodlake.streaming import report_stream as rs
@@ -37,3 +39,14 @@ def test_stream_with_restart_equals_batch(spark, lake_tiny, scratch):
     rs.start_report_stream(spark, src, lake, state, ckpt).awaitTermination()
     ok, why = rows_equal(rs.read_lake(spark, lake).collect(), want)
     assert ok, why
+
+
+def test_later_landing_without_rows_clears_the_day(spark, scratch):
+    # Made-up report, then a web page landed under the same name.
+    report = '"證券代號","證券名稱","成交股數","成交筆數","成交金額","開盤價","最高價","最低價","收盤價"\n"1101","x","1","1","1","1","1","1","1"\n'
+    src, lake, state, ckpt = (f"{scratch}/{n}" for n in ("landed", "lake", "state", "ckpt"))
+    for i, content in enumerate([report, "<html></html>"]):
+        row = (i, "price", "twse", "20260604.csv", dt.datetime(2026, 6, 4, 8 + i), content.encode())
+        spark.createDataFrame([row], LANDED_REPORTS_DDL).write.mode("append").parquet(src)
+        rs.start_report_stream(spark, src, lake, state, ckpt).awaitTermination()
+        assert rs.read_lake(spark, lake).count() == 1 - i
