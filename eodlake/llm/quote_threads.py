@@ -71,22 +71,23 @@ def quote_conversations(messages: DataFrame) -> DataFrame:
     quotes = quotes.withColumn("parent", F.coalesce(F.when(F.col("named") < own, F.col("named")), F.when(F.col("earliest") < own, F.col("earliest"))))
     parents = quotes.filter("parent IS NOT NULL").groupBy("message_id").agg(F.min_by("parent.message_id", "level").alias("parent_id"))
 
-    # Every message follows its ancestors in steps that double each round.
+    # Every message follows its ancestors in steps that double each round; those that have
+    # reached the first message are set aside.
     linked = parsed.select("message_id").join(parents, "message_id", "left")
     steps = linked.select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("long").alias("depth")
     ).checkpoint()
-    moving = True
-    while moving:
-        above = steps.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more")).filter("more > 0")
-        steps = steps.join(above, "top", "left").select(
+    done, moving = steps.filter("depth = 0"), steps.filter("depth > 0")
+    while not moving.isEmpty():
+        replies = done.union(moving).filter("depth > 0")
+        above = replies.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        steps = moving.join(above, "top", "left").select(
             "message_id", "parent_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("moved"),
         ).checkpoint()
-        moving = steps.agg(F.bool_or("moved")).first()[0]
-        steps = steps.drop("moved")
+        done, moving = done.union(steps.filter("NOT moved").drop("moved")), steps.filter("moved").drop("moved")
 
-    placed = numbered(parsed.select("message_id", "sent_at", "text").join(steps, "message_id"), [F.col("top"), F.col("sent_at"), F.col("message_id")], "n")
+    placed = numbered(parsed.select("message_id", "sent_at", "text").join(done, "message_id"), [F.col("top"), F.col("sent_at"), F.col("message_id")], "n")
     first = placed.groupBy("top").agg(F.min("n").alias("first"))
     return placed.join(first, "top").select(
         F.col("top").alias("conversation_id"), (F.col("n") - F.col("first")).alias("position"), "message_id", "parent_id", "depth", "text"
