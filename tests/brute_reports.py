@@ -51,6 +51,7 @@ def latest(landed: list[dict]) -> list[dict]:
 def rows_of(text: str) -> list[list[str]]:
     out = []
     for line in re.split(r"\r?\n", text):
+        line = re.sub(r'"="([^"]*)""', r'"\1"', line)  # a code wrapped twice
         cells = [c.strip(WS) for c in next(csv.reader([line]), [])] if line else []
         if any(c != "" for c in cells):
             out.append(cells)
