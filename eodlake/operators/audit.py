@@ -108,6 +108,26 @@ def tail_gaps(inventory: DataFrame, no_data: DataFrame) -> DataFrame:
     return gaps.join(known, ["market", "date"], "left_anti").select("market", "date")
 
 
+def calendar_mode_gaps(inventory: DataFrame, no_data: DataFrame, start: dt.date) -> DataFrame:
+    """Missing days of every feed under two calendars that do not lean on prices.
+
+    ``strict`` expects every weekday from ``start`` to the latest file day of all feeds;
+    ``inferred`` only those on which either market has a file, or a known no-data day, of the
+    same dataset. A day the feed itself has, or is known to lack data for, is no gap."""
+    files = file_days(inventory)
+    known = files.unionByName(no_data.select(*DAY_KEY)).distinct()
+    end = files.agg(F.max("date").alias("end")).filter(F.col("end") >= F.lit(start))
+    days = end.select(F.explode(F.sequence(F.lit(start), F.col("end"))).alias("date")).filter(_weekday(F.col("date")))
+    per_day = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dataset"), F.lit(m).alias("market")) for d in DATASETS for m in MARKETS
+    ]))
+    strict = days.select("date", per_day.alias("feed")).select("feed.*", "date").join(known, DAY_KEY, "left_anti")
+    inferred = strict.join(known.select("dataset", "date").distinct(), ["dataset", "date"], "left_semi")
+    return strict.select(F.lit("strict").alias("mode"), *DAY_KEY).unionByName(
+        inferred.select(F.lit("inferred").alias("mode"), *DAY_KEY)
+    )
+
+
 def audit_coverage(spark: SparkSession, inventory: DataFrame, no_data: DataFrame) -> DataFrame:
     """Per feed completeness summary with samples and a status."""
     days = file_days(inventory)

@@ -18,6 +18,14 @@ JOINED_COLUMNS = {
 }
 BAR_COLUMNS = ["date", "market", "symbol", "name", "open", "high", "low", "close", "volume", "amount", "transactions"]
 
+# Columns a search over the joined tables returns, per table alias.
+SEARCH_COLUMNS = {
+    "p": BAR_COLUMNS,
+    "m": ["margin_buy", "margin_sell", "margin_balance", "short_sell", "short_balance", "offset"],
+    "d": JOINED_COLUMNS["day_trades"],
+    "l": JOINED_COLUMNS["inst_flows"],
+}
+
 
 def dataset_schema(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """One row per stored column of each table (view name -> Parquet path),
@@ -97,6 +105,44 @@ def joined_daily(bars: DataFrame, margin_book: DataFrame, day_trades: DataFrame,
     return out.select(*BAR_COLUMNS, *[c for cols in JOINED_COLUMNS.values() for c in cols])
 
 
+def joined_query(
+    bars: DataFrame,
+    margin_book: DataFrame,
+    day_trades: DataFrame,
+    inst_flows: DataFrame,
+    symbol: str | None = None,
+    market: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    where: str | None = None,
+    ascending: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    """A search over the four daily tables, newest day first, then by symbol.
+
+    ``where`` is a free SQL predicate naming the tables p (bars), m (margin), d (day trades) and
+    l (institutional flows), over all their columns. Every filter left out keeps all rows. The
+    symbol, market and date filters are on join keys, so they reach the scans of all four tables.
+    """
+    p = bars.alias("p")
+    for column, value in (("symbol", symbol), ("market", market)):
+        if value is not None:
+            p = p.filter(F.col(f"p.{column}") == value)
+    if start is not None:
+        p = p.filter(F.col("p.date") >= F.lit(start))
+    if end is not None:
+        p = p.filter(F.col("p.date") <= F.lit(end))
+    joined = p
+    for alias, side in (("m", margin_book), ("d", day_trades), ("l", inst_flows)):
+        same = [F.col(f"p.{k}") == F.col(f"{alias}.{k}") for k in FACT_KEY]
+        joined = joined.join(side.alias(alias), same, "left")
+    if where:
+        joined = joined.filter(F.expr(where))
+    found = joined.select(*[f"{alias}.{c}" for alias, cols in SEARCH_COLUMNS.items() for c in cols])
+    found = found.orderBy(F.col("date").asc() if ascending else F.col("date").desc(), F.col("symbol").asc())
+    return found if limit is None else found.limit(limit)
+
+
 def stock_meta_lookup(listings: DataFrame, symbols: list[str] | None = None) -> DataFrame:
     """All listing rows of each symbol numbered by listing date (NULLs last),
     then market, name, industry and source file."""

@@ -118,8 +118,12 @@ def last_bars(indicators: DataFrame, partition=("market", "symbol")) -> DataFram
                 "is_last_bar": F.lead("date").over(w).isNull(),
             }
         )
-    last = indicators.filter("is_last_bar").drop("is_last_bar")
-    return last.withColumns({c: round4(F.col(c)) for c in ROUNDED_OPERANDS if c in last.columns})
+    return round_operands(indicators.filter("is_last_bar").drop("is_last_bar"))
+
+
+def round_operands(df: DataFrame) -> DataFrame:
+    """The operands of labels and tags at the 4 decimals they are judged by."""
+    return df.withColumns({c: round4(F.col(c)) for c in ROUNDED_OPERANDS if c in df.columns})
 
 
 def snapshot_from_last(last: DataFrame) -> DataFrame:
@@ -145,9 +149,14 @@ def snapshot_frame(
     symbol_regex: str | None = FOUR_DIGITS,
     market: str | None = None,
     include_stale: bool = False,
+    spike_filter: bool = True,
 ) -> DataFrame:
-    """Every snapshot column plus the rounded indicator operands of the last bar."""
+    """Every snapshot column plus the rounded indicator operands of the last bar.
+
+    Without ``spike_filter`` suspected bad prints stay in the series."""
     flagged = scan_universe_with_flags(bars, listings, as_of, lookback, symbol_regex, market)
+    if not spike_filter:
+        flagged = flagged.withColumn("dropped", F.lit(False))
     flagged = flagged.withColumn("outlier_count", F.max(F.col("dropped").cast("int")).over(series_window()))
     kept = flagged.filter(~F.col("dropped")).select(
         "date", "market", "symbol", "name", "open", "high", "low", "close", "volume", "outlier_count"
@@ -166,11 +175,44 @@ def market_snapshot(
     symbol_regex: str | None = FOUR_DIGITS,
     market: str | None = None,
     include_stale: bool = False,
+    spike_filter: bool = True,
 ) -> DataFrame:
     """One row per current series of the market scan."""
-    return snapshot_frame(bars, listings, as_of, lookback, symbol_regex, market, include_stale).select(
-        *SNAPSHOT_COLUMNS
+    return snapshot_frame(
+        bars, listings, as_of, lookback, symbol_regex, market, include_stale, spike_filter
+    ).select(*SNAPSHOT_COLUMNS)
+
+
+def spike_filter_impact(
+    bars: DataFrame, listings: DataFrame, as_of: dt.date, lookback: int = 300, symbol_regex: str | None = FOUR_DIGITS
+) -> DataFrame:
+    """Alignment and tags of each current series with and without its suspected bad prints.
+
+    Only series that lost a bar are computed. Each of their bars is labelled with the versions
+    of the series that hold it, so both versions come from one pass over the scan's partitions."""
+    flagged = scan_universe_with_flags(bars, listings, as_of, lookback, symbol_regex)
+    dropped = F.array_sort(F.collect_list(F.when(F.col("dropped"), F.col("date"))).over(series_window()))
+    hit = flagged.withColumn("dropped_dates", dropped).filter(F.size("dropped_dates") > 0)
+    held_by = F.when(F.col("dropped"), F.array(F.lit("raw"))).otherwise(F.array(F.lit("raw"), F.lit("filtered")))
+    versions = hit.select(
+        "date", "market", "symbol", "open", "high", "low", "close", "volume", "dropped_dates",
+        F.explode(held_by).alias("version"),
+    )
+    key = ("market", "symbol", "version")
+    last = last_bars(with_indicators(versions, key), key).filter(F.col("date") == F.lit(as_of))
+    judged = last.withColumns({"ma_alignment": trend_columns()["ma_alignment"], "signals": signals_column()})
+
+    def of(version: str, column: str) -> Column:
+        return F.max(F.when(F.col("version") == version, F.col(column)))
+
+    both = judged.groupBy("market", "symbol").agg(
+        F.max("dropped_dates").alias("dropped"),
+        of("filtered", "ma_alignment").alias("ma_alignment"), of("raw", "ma_alignment").alias("ma_alignment_raw"),
+        of("filtered", "signals").alias("signals"), of("raw", "signals").alias("signals_raw"),
     )
+    return both.withColumns({
+        "gained": F.array_except("signals", "signals_raw"), "lost": F.array_except("signals_raw", "signals"),
+    })
 
 
 def trend_labels(snapshot: DataFrame) -> DataFrame:
@@ -182,6 +224,6 @@ def signal_tags(snapshot: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "market_snapshot", "snapshot_frame", "trend_labels", "signal_tags", "last_bars",
+    "market_snapshot", "snapshot_frame", "spike_filter_impact", "round_operands", "trend_labels", "signal_tags", "last_bars",
     "snapshot_from_last", "trend_columns", "signals_column",
 ]

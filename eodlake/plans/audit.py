@@ -54,3 +54,8 @@ def backfill_worklist(spark: SparkSession, root: str) -> DataFrame:
     return au.backfill_worklist(
         spark, _inventory(lake), lake.no_data_days, dt.date(2026, 6, 1), dt.date(2026, 7, 3), 5
     )
+
+
+def calendar_mode_gaps(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return au.calendar_mode_gaps(_inventory(lake), lake.no_data_days, dt.date(2026, 6, 1))

@@ -96,3 +96,19 @@ WITH cal AS (
 SELECT dataset, market, CAST(row_number() OVER (PARTITION BY dataset, market ORDER BY date DESC) AS INTEGER) AS seq, date
 FROM open QUALIFY seq <= 5
 """
+
+CALENDAR_MODE_GAPS_SQL = """
+WITH files AS (
+  SELECT DISTINCT dataset, market, CAST(try_strptime(left(file_name, 8), '%Y%m%d') AS DATE) AS date
+  FROM landed_reports WHERE regexp_full_match(file_name, '[0-9]{8}\\.csv')
+    AND try_strptime(left(file_name, 8), '%Y%m%d') IS NOT NULL
+), known AS (SELECT * FROM files UNION SELECT dataset, market, date FROM no_data_days),
+feeds AS (SELECT * FROM (VALUES ('price'), ('margin'), ('day_trading'), ('legal_person')) d(dataset),
+                        (VALUES ('twse'), ('tpex')) m(market)),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-06-01', (SELECT max(date) FROM files), INTERVAL 1 DAY)) AS DATE) AS date),
+gaps AS (SELECT dataset, market, date FROM feeds, days WHERE isodow(date) < 6
+         EXCEPT SELECT dataset, market, date FROM known)
+SELECT 'strict' AS mode, * FROM gaps
+UNION ALL
+SELECT 'inferred', * FROM gaps WHERE (dataset, date) IN (SELECT (dataset, date) FROM known)
+"""

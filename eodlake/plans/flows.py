@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.operators import flows as fl
+from eodlake.operators import streaks
 from eodlake.operators.bars import resolve_as_of
 from eodlake.session import ensure_checkpoint_dir
 from eodlake.sources.lake import Lake
@@ -77,3 +78,7 @@ def chip_report(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     target = resolve_as_of(lake.bars)
     return fl.chip_report(lake.bars, lake.listings, lake.margin_book, lake.day_trades, lake.inst_flows, target)
+
+
+def institutional_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return streaks.institutional_streaks(Lake(spark, root).inst_flows)

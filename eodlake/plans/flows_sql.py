@@ -115,3 +115,26 @@ SELECT CAST(row_number() OVER (ORDER BY day_trade_ratio DESC, day_trade_volume D
   market, symbol, day_trade_ratio, day_trade_volume
 FROM ({CHIP_BASE_SQL}) WHERE day_trade_ratio >= 30 QUALIFY rank <= 20
 """
+
+# Streaks as gaps and islands: a day's number among all days of the series less its number
+# among the days of the same direction is constant within an unbroken run.
+INSTITUTIONAL_STREAKS_SQL = """
+WITH daily AS (
+  SELECT * FROM inst_flows
+  QUALIFY row_number() OVER (PARTITION BY date, market, symbol ORDER BY source_file DESC, total_net DESC NULLS LAST,
+    foreign_net DESC NULLS LAST, investment_trust_net DESC NULLS LAST, dealer_net DESC NULLS LAST) = 1
+), nets AS (
+  SELECT date, market, symbol, 'foreign' AS investor, foreign_net AS net FROM daily
+  UNION ALL SELECT date, market, symbol, 'investment_trust', investment_trust_net FROM daily
+  UNION ALL SELECT date, market, symbol, 'dealer', dealer_net FROM daily
+), runs AS (
+  SELECT *, coalesce(sign(net), 0) AS direction,
+    row_number() OVER (PARTITION BY market, symbol, investor ORDER BY date)
+    - row_number() OVER (PARTITION BY market, symbol, investor, coalesce(sign(net), 0) ORDER BY date) AS island
+  FROM nets
+)
+SELECT market, symbol, investor, CASE WHEN direction > 0 THEN 'buy' ELSE 'sell' END AS side,
+  min(date) AS start_date, max(date) AS end_date, count(*) AS days, CAST(sum(net) AS BIGINT) AS net,
+  max(date) = (SELECT max(date) FROM inst_flows i WHERE i.market = runs.market) AS current
+FROM runs WHERE direction <> 0 GROUP BY market, symbol, investor, direction, island
+"""

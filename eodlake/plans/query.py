@@ -44,6 +44,16 @@ def joined_daily(spark: SparkSession, root: str) -> DataFrame:
     return q.joined_daily(lake.bars, lake.margin_book, lake.day_trades, lake.inst_flows)
 
 
+def joined_query(spark: SparkSession, root: str) -> DataFrame:
+    """Days of heavy day trading in which foreign investors sold or the short balance grew."""
+    lake = Lake(spark, root)
+    return q.joined_query(
+        lake.bars, lake.margin_book, lake.day_trades, lake.inst_flows,
+        market="twse", start=dt.date(2026, 1, 1), end=dt.date(2026, 6, 5),
+        where="d.day_trade_volume >= 0.3 * p.volume AND (l.foreign_net < 0 OR m.short_balance > m.short_prev_balance)",
+    )
+
+
 def stock_meta_lookup(spark: SparkSession, root: str) -> DataFrame:
     return q.stock_meta_lookup(Lake(spark, root).listings)
 

@@ -45,3 +45,16 @@ SELECT b.market, year(b.date) AS year, count(*) AS bars, count(DISTINCT b.symbol
 FROM bars b LEFT JOIN (SELECT DISTINCT symbol FROM listings) l ON b.symbol = l.symbol
 GROUP BY b.market, year(b.date)
 """
+
+JOINED_QUERY_SQL = """
+SELECT p.date, p.market, p.symbol, p.name, p.open, p.high, p.low, p.close, p.volume, p.amount, p.transactions,
+  m.margin_buy, m.margin_sell, m.margin_balance, m.short_sell, m.short_balance, m."offset",
+  d.day_trade_volume, d.day_trade_buy_amount, d.day_trade_sell_amount,
+  l.foreign_net, l.investment_trust_net, l.dealer_net, l.total_net
+FROM bars p
+LEFT JOIN margin_book m USING (date, market, symbol)
+LEFT JOIN day_trades d USING (date, market, symbol)
+LEFT JOIN inst_flows l USING (date, market, symbol)
+WHERE p.market = 'twse' AND p.date BETWEEN DATE '2026-01-01' AND DATE '2026-06-05'
+  AND d.day_trade_volume >= 0.3 * p.volume AND (l.foreign_net < 0 OR m.short_balance > m.short_prev_balance)
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eodlake.operators import adjustment
 from eodlake.operators import bars as bar_ops
 from eodlake.operators import indicators as ind
+from eodlake.operators import outcomes
 from eodlake.operators import screen as scr
 from eodlake.operators import signals as sig
 from eodlake.sources.lake import Lake
@@ -100,3 +102,17 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
 
 def market_movers(spark: SparkSession, root: str) -> DataFrame:
     return scr.market_movers(market_snapshot(spark, root), 10)
+
+
+def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
+    return adjustment.adjusted_bars(_clean(spark, root), Lake(spark, root).corporate_actions)
+
+
+def spike_filter_impact(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return sig.spike_filter_impact(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.bars))
+
+
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return outcomes.signal_outcomes(lake.bars, lake.listings)

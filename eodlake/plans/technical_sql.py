@@ -70,3 +70,23 @@ SELECT date, market, symbol,
   CASE WHEN count(low) OVER p = 20 THEN min(low) OVER p END AS prev_low_20
 FROM ({CLEAN}) WINDOW p AS (PARTITION BY market, symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 """
+
+ADJUSTED_BARS_SQL = f"""
+WITH clean AS ({CLEAN}), parts AS (
+  SELECT market, symbol, ex_date, coalesce(sum(cash_dividend), 0) AS cash, coalesce(sum(stock_ratio), 0) AS ratio
+  FROM (SELECT DISTINCT * FROM corporate_actions) GROUP BY ALL
+), actions AS (
+  SELECT p.market, p.symbol, p.ex_date,
+    (1 - p.cash / arg_max(c.close, c.date) FILTER (WHERE c.date < p.ex_date)) / (1 + p.ratio) AS factor
+  FROM parts p JOIN clean c USING (market, symbol) GROUP BY p.market, p.symbol, p.ex_date, p.cash, p.ratio
+  HAVING max(c.date) >= p.ex_date
+), factors AS (
+  SELECT c.date, c.market, c.symbol, coalesce(product(a.factor), 1) AS factor
+  FROM clean c LEFT JOIN actions a
+    ON a.market = c.market AND a.symbol = c.symbol AND a.ex_date > c.date AND a.factor > 0
+  GROUP BY c.date, c.market, c.symbol
+)
+SELECT date, market, symbol, open * factor AS open, high * factor AS high, low * factor AS low,
+  close * factor AS close, factor
+FROM clean JOIN factors USING (date, market, symbol)
+"""

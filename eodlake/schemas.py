@@ -47,6 +47,9 @@ MONTH_DOCS_DDL = (
     "close: DOUBLE, lots: BIGINT, turnover: DOUBLE, transactions: BIGINT>>"
 )
 
+LISTING_LOADS_DDL = "load_id BIGINT, market STRING, file_name STRING, loaded_at TIMESTAMP, content BINARY"
+CORPORATE_ACTIONS_DDL = "market STRING, symbol STRING, ex_date DATE, cash_dividend DOUBLE, stock_ratio DOUBLE"
+
 # Table name -> stored DDL.
 TABLE_DDL = {
     "bars": BARS_DDL,
@@ -60,6 +63,8 @@ TABLE_DDL = {
     "industry_ids": INDUSTRY_IDS_DDL,
     "security_master": SECURITY_MASTER_DDL,
     "month_docs": MONTH_DOCS_DDL,
+    "listing_loads": LISTING_LOADS_DDL,
+    "corporate_actions": CORPORATE_ACTIONS_DDL,
 }
 
 # The five tables a user queries, in their usual order.

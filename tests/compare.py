@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "bars", "margin_book", "day_trades", "inst_flows", "listings", "landed_reports", "no_data_days",
-    "listing_pages", "industry_ids", "security_master", "month_docs",
+    "listing_pages", "industry_ids", "security_master", "month_docs", "listing_loads", "corporate_actions",
 )
 
 
