@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.schemas import FACT_TABLES
+from eodlake.session import ensure_checkpoint_dir
 from eodlake.sources import build as bd
+from eodlake.sources import rebuild
 from eodlake.sources import reports as rp
 from eodlake.sources.lake import Lake
 
@@ -55,3 +59,12 @@ def build_manifest(spark: SparkSession, root: str) -> DataFrame:
 def incremental_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return bd.incremental_report_ingest(lake.landed_reports, _facts(lake))
+
+
+def lake_range_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds June's later days of the main market into a new folder under the checkpoint location."""
+    lake = Lake(spark, root)
+    report = rebuild.rebuild_range(
+        lake.landed_reports, _facts(lake), ensure_checkpoint_dir(spark), dt.date(2026, 6, 5), dt.date(2026, 6, 30), "twse"
+    )
+    return report.drop("market")
