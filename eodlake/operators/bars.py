@@ -90,8 +90,8 @@ def spike_flags(bars: DataFrame) -> DataFrame:
 
 
 def spike_flags_by(bars: DataFrame, series_key: list[str]) -> DataFrame:
-    """``spike_flags`` over series defined by ``series_key``."""
-    w = Window.partitionBy(*series_key).orderBy("date")
+    """``spike_flags`` over series defined by ``series_key``; bars of one day go by market."""
+    w = Window.partitionBy(*series_key).orderBy("date", *([] if "market" in series_key else ["market"]))
     prev_close = F.lag("close").over(w)
     next_close = F.lead("close").over(w)
     low = (F.col("close") < 0.3 * prev_close) & (F.col("close") < 0.3 * next_close)

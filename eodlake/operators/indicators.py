@@ -45,7 +45,8 @@ INDICATOR_COLUMNS = (
 
 
 def _by_date(partition=("market", "symbol")) -> Window:
-    return Window.partitionBy(*partition).orderBy("date")
+    """A series by date; one that spans markets has their bars of a day in market order."""
+    return Window.partitionBy(*partition).orderBy("date", *([] if "market" in partition else ["market"]))
 
 
 def full(agg, col: str | Column, n: int, partition=("market", "symbol")) -> Column:
@@ -105,7 +106,9 @@ def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFra
 
     def per_series(table: pa.Table) -> pa.Table:
         days = table.column("date").cast(pa.int32()).to_numpy()
-        if len(days) > 1 and np.any(days[1:] < days[:-1]):
+        if "market" not in partition:
+            table = table.sort_by([("date", "ascending"), ("market", "ascending")])
+        elif len(days) > 1 and np.any(days[1:] < days[:-1]):
             table = table.sort_by("date")
         close = table.column("close").to_numpy()
         for name, values in recurrence_arrays(close).items():
