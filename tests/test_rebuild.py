@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from eodlake.schemas import DATASET_TABLE, FACT_TABLES
+from eodlake.sources.build import write_partitioned
 from eodlake.sources.lake import Lake
 from eodlake.sources.rebuild import rebuild_range
 from eodlake.sources.reports import build_errors, ingest_dataset
@@ -49,3 +50,12 @@ def test_rebuild_replaces_only_converted_days(spark, lake_small, scratch):
     assert all(r.built_at for r in manifest)
     again = run(rebuilt)
     assert all(r.old_rows == r.new_rows for r in again.values()) and again.keys() == first.keys()
+
+
+def test_appending_keeps_stored_days(spark, scratch):
+    path = os.path.join(scratch, "bars")
+    first = spark.createDataFrame([("twse", START, "1101"), ("tpex", START, "6101")], "market string, date date, symbol string")
+    more = first.unionByName(spark.createDataFrame([("twse", END, "1102")], first.schema))
+    assert write_partitioned(first, path, dry_run=True) == 2 and not os.path.exists(path)
+    assert [write_partitioned(rows, path) for rows in (first, more, more)] == [2, 1, 0]
+    assert spark.read.parquet(path).count() == 3
