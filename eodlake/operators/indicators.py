@@ -2,7 +2,8 @@
 
 Frames count bars, not calendar days. Sliding aggregates (moving averages,
 channels, bands, true-range means) are Spark window frames over the series
-key. The exponential recurrences (EMA, MACD signal, RSI smoothing) are not
+key; where all indicators are wanted, those over 60 bars and more join the
+per-series pass described next. The exponential recurrences (EMA, MACD signal, RSI smoothing) are not
 window aggregates: each output depends on the previous output, so they run
 once per series in an Arrow-batched ``applyInPandas``. The window frames run
 first and the pandas step groups on the same key, so it reuses their
@@ -30,6 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMA_PERIODS = (5, 10, 20, 60, 120, 240)
 CHANNEL_PERIODS = (20, 60, 252)
+# Frames long enough to be computed in the per-series pass when all indicators are wanted.
+LONG_SMA_PERIODS = (60, 120, 240)
+LONG_CHANNEL_PERIODS = (60, 252)
+LONG_FRAME_COLUMNS = [f"sma_{n}" for n in LONG_SMA_PERIODS] + [
+    f"{side}_{n}" for n in LONG_CHANNEL_PERIODS for side in ("high", "low")
+]
 
 RECURRENCE_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal", "macd_hist", "rsi_14"]
 # The previous bar's MACD pair, for the crosses; filled in the same pass.
@@ -93,15 +100,28 @@ def recurrences(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.assign(**recurrence_arrays(frame["close"].to_numpy(dtype="float64")))
 
 
-def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
+def long_frame_arrays(close: np.ndarray, high: np.ndarray, low: np.ndarray) -> dict[str, np.ndarray]:
+    """Averages and channels over long frames of one date-sorted series, NaN until a frame is
+    full. Rolling sums and extremes cost the same per bar whatever the frame's length; a Spark
+    window frame would aggregate up to 252 bars anew for each bar."""
+    close, high, low = (pd.Series(values, dtype="float64") for values in (close, high, low))
+    out = {f"sma_{n}": close.rolling(n).mean().to_numpy() for n in LONG_SMA_PERIODS}
+    for n in LONG_CHANNEL_PERIODS:
+        out[f"high_{n}"] = high.rolling(n).max().to_numpy()
+        out[f"low_{n}"] = low.rolling(n).min().to_numpy()
+    return out
+
+
+def with_recurrences(bars: DataFrame, partition=("market", "symbol"), long_frames: bool = False) -> DataFrame:
     """Adds the recurrence columns and the previous bar's MACD pair to every
-    bar; all other columns pass through.
+    bar, with ``long_frames`` also the long averages and channels; all other
+    columns pass through.
 
     The per-series step works on Arrow tables: the input columns pass through
     as they are and only the new columns are built, so the width of the
     bars does not add Python conversion work.
     """
-    added = RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS
+    added = RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS + (LONG_FRAME_COLUMNS if long_frames else [])
     schema = StructType(list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
 
     def per_series(table: pa.Table) -> pa.Table:
@@ -111,7 +131,10 @@ def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFra
         elif len(days) > 1 and np.any(days[1:] < days[:-1]):
             table = table.sort_by("date")
         close = table.column("close").to_numpy()
-        for name, values in recurrence_arrays(close).items():
+        arrays = recurrence_arrays(close)
+        if long_frames:
+            arrays |= long_frame_arrays(close, table.column("high").to_numpy(), table.column("low").to_numpy())
+        for name, values in arrays.items():
             table = table.append_column(name, pa.array(values, type=pa.float64(), from_pandas=True))
         return table
 
@@ -119,11 +142,9 @@ def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFra
 
 
 def with_window_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
-    """Adds every frame-based indicator column."""
+    """Adds the indicator columns over short frames."""
     w = _by_date(partition)
-    cols: dict[str, Column] = {}
-    for n in SMA_PERIODS:
-        cols[f"sma_{n}"] = full(F.avg, "close", n, partition)
+    cols = {f"sma_{n}": full(F.avg, "close", n, partition) for n in SMA_PERIODS if n not in LONG_SMA_PERIODS}
     low9 = full(F.min, "low", 9, partition)
     high9 = full(F.max, "high", 9, partition)
     kd_k = F.try_divide(F.col("close") - low9, F.when(high9 != low9, high9 - low9)) * 100.0
@@ -147,8 +168,8 @@ def with_window_indicators(bars: DataFrame, partition=("market", "symbol")) -> D
             "atr_14": full(F.avg, "true_range", 14, partition),
             "volume_ma_5": full(F.avg, "volume", 5, partition),
             "volume_ma_20": full(F.avg, "volume", 20, partition),
-            **{f"high_{n}": full(F.max, "high", n, partition) for n in CHANNEL_PERIODS},
-            **{f"low_{n}": full(F.min, "low", n, partition) for n in CHANNEL_PERIODS},
+            "high_20": full(F.max, "high", 20, partition),
+            "low_20": full(F.min, "low", 20, partition),
             "prev_high_20": F.when(enough_prior, F.max("high").over(prior)),
             "prev_low_20": F.when(F.count("low").over(prior) == 20, F.min("low").over(prior)),
         }
@@ -160,7 +181,7 @@ def with_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFram
     """All indicator columns on every bar of a clean series, plus
     ``true_range``, ``prev_close``, ``prev_macd``, ``prev_macd_signal`` and
     ``is_last_bar``."""
-    return with_recurrences(with_window_indicators(bars, partition), partition)
+    return with_recurrences(with_window_indicators(bars, partition), partition, long_frames=True)
 
 
 SERIES_KEY_COLUMNS = ["date", "market", "symbol"]
