@@ -5,55 +5,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.session import ensure_checkpoint_dir
-
 WINDOW_LINES = 3
+# A line ends before a line break and after a sentence, so passages inside long paragraphs have lines too.
+LINE_END = r"(?=\n)|(?<=[.!?])(?=\s)|(?<=[。！？])"
+BLANKS = " \t\r\n"
 # Names for the operator's own columns, so that a table's other columns never clash.
-ID, TEXT, GONE = "__line_dedup_id", "__line_dedup_text", "__line_dedup_gone"
+ID, GONE = "__line_dedup_id", "__line_dedup_gone"
 
 
 def _windows(text: Column) -> Column:
-    """Every run of three non-blank lines: a 128-bit hash and the lines' places."""
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
-    full = F.filter(lines, lambda x: x["line"] != "")
-    return F.get(F.transform(F.array(full), lambda x: F.when(
+    """Every run of three non-blank lines: a 128-bit hash and the number of its first line."""
+    lines = F.transform(F.split(text, LINE_END), lambda line: F.trim(line, F.lit(BLANKS)))
+    return F.get(F.transform(F.array(F.filter(lines, lambda x: x != "")), lambda x: F.when(
         F.size(x) >= WINDOW_LINES,
         F.transform(F.sequence(F.lit(0), F.size(x) - WINDOW_LINES), lambda i: F.struct(
-            F.xxhash64(*[F.get(x, i + k)["line"] for k in range(WINDOW_LINES)]).alias("h1"),
-            F.xxhash64(F.lit(WINDOW_LINES), *[F.get(x, i + k)["line"] for k in reversed(range(WINDOW_LINES))]).alias("h2"),
-            F.array(*[F.get(x, i + k)["at"] for k in range(WINDOW_LINES)]).alias("lines"),
+            F.xxhash64(*[F.get(x, i + k) for k in range(WINDOW_LINES)]).alias("h1"),
+            F.xxhash64(F.lit(WINDOW_LINES), *[F.get(x, i + k) for k in reversed(range(WINDOW_LINES))]).alias("h2"),
+            i.alias("at"),
         )),
     )), 0)
 
 
+def _without(lines: Column, starts: Column) -> Column:
+    """The text of ``lines`` without the windows that begin at the non-blank lines ``starts``."""
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    full = F.filter(every, lambda i: F.trim(F.get(lines, i), F.lit(BLANKS)) != "")
+    covered = F.flatten(F.transform(starts, lambda i: F.sequence(i, i + WINDOW_LINES - 1)))
+    gone = F.transform(F.array(full), lambda x: F.transform(F.array_distinct(covered), lambda i: F.get(x, i)))
+    left = F.array_join(F.transform(F.array_except(every, F.get(gone, 0)), lambda i: F.get(lines, i)), "")
+    # The break or space before a line belongs to it, so a text that loses its first line starts with one.
+    return F.when(F.array_contains(starts, 0), F.regexp_replace(left, r"^\s", "")).otherwise(left)
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the passages that an earlier document, or an earlier place in the
     same one, already holds cut out of ``text``; all other columns as they were,
     and ``lines_removed`` (a column of that name is replaced).
 
-    Three consecutive non-blank lines make a window; white space at a line's ends does
-    not count. Of equal windows the one with the smallest doc_id, then the first
-    in its text, stays. Every line covered by another one goes, so overlapping windows
-    cut out a passage as a whole. A line that repeats alone stays.
+    A line ends at a line break or at the end of a sentence. Three consecutive non-blank
+    lines make a window; white space at a line's ends does not count. Of equal windows
+    the one with the smallest doc_id, then the first in its text, stays. Every line
+    covered by another one goes, so overlapping windows cut out a passage as a whole,
+    wherever in a paragraph it stands. A line that repeats alone stays.
 
     Texts under three non-blank lines, NULL texts and rows without a doc_id stay
     as they are; a text that repeats in full becomes empty. Rows that share a doc_id
     must be copies: they are one document and are cut alike. Empty input gives
     an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     told = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).filter("id IS NOT NULL")
-    windows = told.select("id", F.explode(_windows(F.col("text"))).alias("w")).select("id", "w.*").checkpoint()
-    place = F.struct("id", F.get("lines", 0).alias("at"))
-    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
-    later = windows.join(first.drop("last"), ["h1", "h2"]).filter(place != F.col("first"))
-    gone = later.groupBy(F.col("id").alias(ID)).agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias(GONE))
-
-    lines = F.split(F.col("text"), "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(GONE))
-    cut = F.get(F.transform(F.array(lines), lambda x: F.array_join(F.transform(left, lambda i: F.get(x, i)), "\n")), 0)
+    windows = told.select("id", F.explode(_windows(F.col("text"))).alias("w")).select("id", "w.*")
+    place = F.struct("id", "at")
+    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    later = windows.join(first.drop("n"), ["h1", "h2"]).filter(place != F.col("first"))
+    gone = later.groupBy(F.col("id").alias(ID)).agg(F.collect_set("at").alias(GONE))
+
+    lines = F.split(F.col("text"), LINE_END)
+    cut = F.get(F.transform(F.array(lines), lambda x: _without(x, F.col(GONE))), 0)
     joined = docs.drop("lines_removed").join(gone, docs["doc_id"] == gone[ID], "left")
+    covered = F.array_distinct(F.flatten(F.transform(GONE, lambda i: F.sequence(i, i + WINDOW_LINES - 1))))
     return joined.withColumns({
         "text": F.when(F.col(GONE).isNull(), F.col("text")).otherwise(cut),
-        "lines_removed": F.coalesce(F.size(GONE), F.lit(0)),
+        "lines_removed": F.coalesce(F.size(covered), F.lit(0)),
     }).drop(ID, GONE)
