@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
 # A line ends before a line break and after a sentence, so passages inside long paragraphs have lines too.
-LINE_END = r"(?=\n)|(?<=[.!?])(?=\s)|(?<=[。！？])"
+# The next character is looked at first, as most places in a text then need no further test.
+LINE_END = r"(?=[\s\u3000-\uffff])(?:(?=\n)|(?<=[.!?。！？]))"
 BLANKS = " \t\r\n"
 # Names for the operator's own columns, so that a table's other columns never clash.
 ID, GONE = "__line_dedup_id", "__line_dedup_gone"
@@ -15,8 +16,8 @@ ID, GONE = "__line_dedup_id", "__line_dedup_gone"
 
 def _windows(text: Column) -> Column:
     """Every run of three non-blank lines: a 128-bit hash and the number of its first line."""
-    lines = F.transform(F.split(text, LINE_END), lambda line: F.trim(line, F.lit(BLANKS)))
-    return F.get(F.transform(F.array(F.filter(lines, lambda x: x != "")), lambda x: F.when(
+    lines = F.transform(F.split(text, LINE_END), lambda line: F.xxhash64(F.trim(line, F.lit(BLANKS))))
+    return F.get(F.transform(F.array(F.filter(lines, lambda x: x != F.xxhash64(F.lit("")))), lambda x: F.when(
         F.size(x) >= WINDOW_LINES,
         F.transform(F.sequence(F.lit(0), F.size(x) - WINDOW_LINES), lambda i: F.struct(
             F.xxhash64(*[F.get(x, i + k) for k in range(WINDOW_LINES)]).alias("h1"),

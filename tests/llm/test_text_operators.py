@@ -69,10 +69,10 @@ def test_repeated_lines(spark):
 
 def test_passages_inside_paragraphs(spark):
     passage = "It was late. Nobody came! Why not? The door stood open. Rain fell on the step."
-    texts = [(1, f"First of all, {passage} So it ended."), (2, f"Other words here. {passage} Another end."), (3, f"{passage}\nNew."), (4, "Why not? The door stood open.")]
+    texts = [(1, f"First of all, {passage} So it ended."), (2, f"Other words here. {passage} Another end."), (3, f"{passage}\nNew."), (4, "Why not? The door stood open."), (5, "下雨了。没有人。门开着。"), (6, "夜。下雨了。没有人。门开着。")]
     got = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(table(spark, texts)).collect()}
     assert got == {
-        1: (texts[0][1], 0), 2: ("Other words here. It was late. Another end.", 4), 3: ("New.", 5), 4: (texts[3][1], 0),
+        1: (texts[0][1], 0), 2: ("Other words here. It was late. Another end.", 4), 3: ("New.", 5), 4: (texts[3][1], 0), 5: (texts[4][1], 0), 6: ("夜。", 3),
     }
 
 
