@@ -76,6 +76,19 @@ def test_passages_inside_paragraphs(spark):
     }
 
 
+def test_passages_of_two_long_sentences(spark):
+    texts = []
+    for i in range(40):  # each passage stands in the middle of other sentences
+        words = prose(1000 + i, 53)
+        held = " ".join([*words[:26], f"{words[26]}.", *words[27:]])
+        texts += [(2 * i, " ".join([*prose(100 + i, 9), held, *prose(200 + i, 12)])), (2 * i + 1, " ".join([*prose(300 + i, 30), held, *prose(400 + i, 5)]))]
+    rows = {r.doc_id: r for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert all(rows[2 * i].text == texts[2 * i][1] for i in range(40))
+    assert sum(rows[2 * i + 1].lines_removed >= 3 for i in range(40)) >= 38
+    for i in range(40):  # only words of the passage go
+        assert rows[2 * i + 1].text.startswith(" ".join(prose(300 + i, 30))) and rows[2 * i + 1].text.endswith(" ".join(prose(400 + i, 5)))
+
+
 def test_benchmark_overlaps_tolerate_any_two_changed_words(spark):
     item, rng = prose(3, 13), random.Random(4)
     texts, want = [], set()
