@@ -9,6 +9,8 @@ from eodlake.llm.numbering import numbered
 from eodlake.session import ensure_checkpoint_dir
 
 QUOTE = r"^((?:\s?>)+)"
+# A shorter line or paragraph, such as a greeting, stands in too many messages to tell where it comes from.
+TELLING_LENGTH = 20
 ATTRIBUTION = r"^On (\d{4}-\d\d-\d\d \d\d:\d\d:\d\d), .* wrote:$"
 
 
@@ -21,27 +23,34 @@ def _lines(body: Column) -> Column:
     ))
 
 
-def _passage(lines: Column, level: Column, separator: str) -> Column:
-    kept = F.filter(lines, lambda x: (x["level"] == level) & (x["said_at"] == ""))
-    return F.trim(F.array_join(F.transform(kept, lambda x: x["text"]), separator), F.lit("\n "))
+def _own_text(lines: Column) -> Column:
+    kept = F.filter(lines, lambda x: (x["level"] == 0) & (x["said_at"] == ""))
+    return F.trim(F.array_join(F.transform(kept, lambda x: x["text"]), "\n"), F.lit("\n "))
 
 
-def _passage_hash(passage: Column) -> Column:
-    """Equal for texts that differ only in case and white space; NULL for blank ones."""
-    plain = F.trim(F.regexp_replace(F.lower(passage), r"\s+", " "))
-    return F.when(plain != "", F.md5(plain))
+def _passages(lines: Column, level: Column) -> Column:
+    """The whole text of one quote level, its paragraphs and its lines, each once: a hash, equal for texts
+    that differ only in case and white space, the length, and whether it is the whole text."""
+    # Lines of other levels and attribution lines end a paragraph.
+    text = F.array_join(F.transform(lines, lambda x: F.when((x["level"] == level) & (x["said_at"] == ""), x["text"]).otherwise("")), "\n")
+    parts = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n"))
+    plain = F.filter(F.array_distinct(F.transform(parts, lambda x: F.trim(F.regexp_replace(F.lower(x), r"\s+", " ")))), lambda x: x != "")
+    return F.transform(plain, lambda x, i: F.struct(F.md5(x).alias("hash"), F.length(x).alias("size"), (i == 0).alias("whole")))
 
 
 def quote_conversations(messages: DataFrame) -> DataFrame:
     """(conversation_id, position, message_id, parent_id, depth, text) for every message of
     ``messages`` (message_id, sent_at timestamp, body).
 
-    A line's quote level is the number of ``>`` marks before it. The text of each level
-    is one passage, compared without regard to case and white space. A message replies
-    to the earlier one whose own text it quotes at the lowest level that is found, so a
-    lost message is bridged by the one before it. Of several originals with that text the
-    one sent at the time named by the quote's attribution line counts, else the
-    earliest. A conversation is named after its first message; positions follow the
+    A line's quote level is the number of ``>`` marks before it. The text of each level is
+    compared as a whole, by paragraphs and by lines, without regard to case and white space, so
+    quotes may be trimmed, wrapped anew or taken from several messages. Each of these
+    passages points to an earlier message that holds it as its own text: the one sent at the
+    time named by the quote's attribution line, else the earliest with just that text, else,
+    for passages of 20 or more characters, the earliest that holds it among others. A message
+    replies to the one that its longest passage points to, then the one with most text, then the
+    latest, at the lowest level where any is found, so a lost message is bridged by the one before it.
+    A conversation is named after its first message; positions follow the
     time, so a reply stands after what it answers. ``text`` has neither quotes nor
     attribution lines.
 
@@ -55,21 +64,25 @@ def quote_conversations(messages: DataFrame) -> DataFrame:
     read = given.select("message_id", F.coalesce("m.sent_at", F.timestamp_seconds(F.lit(0))).alias("sent_at"), _lines(F.col("m.body")).alias("lines"))
     levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
     parsed = read.select(
-        "message_id", "sent_at", _passage(F.col("lines"), F.lit(0), "\n").alias("text"),
+        "message_id", "sent_at", _own_text(F.col("lines")).alias("text"), _passages(F.col("lines"), F.lit(0)).alias("own"),
         F.transform(F.filter(levels, lambda n: n > 0), lambda n: F.struct(
-            n.alias("level"), _passage_hash(_passage(F.col("lines"), n, " ")).alias("hash"),
+            n.alias("level"), _passages(F.col("lines"), n).alias("passages"),
             F.get(F.filter("lines", lambda x: (x["level"] == n - 1) & (x["said_at"] != "")), 0)["said_at"].alias("said_at"),
         )).alias("quotes"),
     ).checkpoint()
 
-    originals = parsed.select(_passage_hash(F.col("text")).alias("hash"), F.struct("sent_at", "message_id").alias("found")).filter("hash IS NOT NULL")
+    sent = F.struct("sent_at", "message_id")
+    originals = parsed.select(sent.alias("found"), F.explode("own").alias("p")).select("found", "p.*")
     named = originals.groupBy("hash", F.date_format("found.sent_at", "yyyy-MM-dd HH:mm:ss").alias("said_at")).agg(F.min("found").alias("named"))
-    earliest = originals.groupBy("hash").agg(F.min("found").alias("earliest"))
-    quotes = parsed.select("message_id", "sent_at", F.explode("quotes").alias("q")).select("message_id", "sent_at", "q.*")
-    quotes = quotes.join(named, ["hash", "said_at"], "left").join(earliest, "hash", "left")
-    own = F.struct("sent_at", "message_id")
-    quotes = quotes.withColumn("parent", F.coalesce(F.when(F.col("named") < own, F.col("named")), F.when(F.col("earliest") < own, F.col("earliest"))))
-    parents = quotes.filter("parent IS NOT NULL").groupBy("message_id").agg(F.min_by("parent.message_id", "level").alias("parent_id"))
+    earliest = originals.groupBy("hash").agg(F.min(F.when(F.col("whole"), F.col("found"))).alias("same"), F.min("found").alias("holds"))
+    quotes = parsed.select("message_id", "sent_at", F.explode("quotes").alias("q")).select("message_id", "sent_at", "q.level", "q.said_at", F.explode("q.passages").alias("p"))
+    quotes = quotes.select("message_id", "sent_at", "level", "said_at", "p.hash", "p.size").join(named, ["hash", "said_at"], "left").join(earliest, "hash", "left")
+    quotes = quotes.withColumn("parent", F.coalesce(
+        F.when(F.col("named") < sent, F.col("named")), F.when(F.col("same") < sent, F.col("same")),
+        F.when((F.col("holds") < sent) & (F.col("size") >= TELLING_LENGTH), F.col("holds")),
+    ))
+    matches = quotes.filter("parent IS NOT NULL").groupBy("message_id", "level", "parent").agg(F.max("size").alias("longest"), F.sum("size").alias("total"))
+    parents = matches.groupBy("message_id").agg(F.max_by("parent.message_id", F.struct(-F.col("level"), "longest", "total", "parent")).alias("parent_id"))
 
     # Every message follows its ancestors in steps that double each round; those that have
     # reached the first message are set aside.

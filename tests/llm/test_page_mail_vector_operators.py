@@ -61,6 +61,20 @@ def test_conversations_from_quotes(spark):
     }
 
 
+def test_conversations_from_trimmed_quotes(spark):
+    # Made-up mail. Messages 3 to 6 quote one paragraph, all but the signature, two messages at one level, and single lines.
+    at = dt.datetime(2024, 1, 1)
+    bodies = [
+        (1, "Shall we meet on Monday morning?\n\nThe report is nearly\nfinished as well.\n\nThanks\nA"), (2, "The train was late again this morning.\n\nThanks\nB"),
+        (3, "Good\n> The report is nearly finished\n> as well."), (4, "Yes\n> The train was late again this morning."),
+        (5, "Both\n> Shall we meet on Monday morning?\n>\n> The train was late again this morning."), (6, "No\n> Shall we meet on Monday morning?\nFine\n> finished as well."),
+        (7, "Lost\n> a text that nobody sent\n>\n> Thanks"),
+    ]
+    rows = [(i, at + dt.timedelta(minutes=i), b) for i, b in bodies]
+    got = quote_conversations(spark.createDataFrame(rows, "message_id bigint, sent_at timestamp, body string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 1, 7: None}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(700, 16))
