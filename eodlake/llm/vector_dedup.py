@@ -2,7 +2,7 @@
 
 Vectors are cut into halves, and each half has its own codebook. The pairs of nearest
 centroids form a grid of cells that the vectors are filed in. Every vector visits the
-cells in the order of how far it would have to move to fall into them, until a
+cells that it would fall into after a move of limited length, chosen so that a
 near copy is in one of the visited cells with the wanted probability. It is then
 compared with the vectors filed there.
 """
