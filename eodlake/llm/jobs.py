@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from eodlake.llm.decontamination import benchmark_overlaps
 from eodlake.llm.line_dedup import remove_repeated_lines
 from eodlake.llm.near_dedup import near_duplicate_groups
+from eodlake.llm.packing import pack_documents
 from eodlake.llm.piece_encoding import encode_documents
+from eodlake.llm.resampling import resample_documents
 from eodlake.llm.sharding import shard_documents
 from eodlake.llm.toxicity import ToxicityModel, train_toxicity
 from eodlake.llm.vector_dedup import similar_vectors
@@ -28,6 +30,12 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def word_model(path: str | None = None) -> str:
+    """As ``piece_model``, for the packing's tokenizer, ``word_bpe_49k.json``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, chosen by id, that no classifier learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
@@ -76,3 +84,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its likeness to the benchmark's words, and its rank if it is among the tenth that is drawn."""
+    return resample_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens, with a digest of its ids."""
+    pieces = pack_documents(read(spark, root, "documents"), word_model())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
