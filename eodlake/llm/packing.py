@@ -8,7 +8,9 @@ tokens could need padding, and those are cut into powers of two.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import uuid
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from eodlake.session import ensure_checkpoint_dir
 
 OPEN_WINDOWS = 16
-# Distinct words whose ids a task remembers; the memory is emptied when it is full.
-WORDS_HELD = 400_000
+# Distinct words whose ids a worker process remembers, about 200 bytes each; the memory is emptied when it is full.
+WORDS_HELD = 1_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, part int, at long"
 
 Piece = tuple[int | None, int, int, bytes, int]  # doc_id, start, length, ids, doc_tokens
@@ -32,33 +34,53 @@ Piece = tuple[int | None, int, int, bytes, int]  # doc_id, start, length, ids, d
 class WordEncoder:
     """A tokenizer that drops white space, so that each word can be encoded alone and remembered.
 
-    ``model`` is the content of a ``tokenizers`` file that lowers letters and never cuts a run
-    of ASCII letters before its merges; such words go straight to the merges.
+    ``model`` is the content of a ``tokenizers`` file that lowers letters and parts letters, single digits and
+    other characters before it merges. ASCII words are parted here and go straight to the merges; those
+    with an apostrophe, where English endings are cut off, and all others take the tokenizer's own way.
     """
 
+    ASCII_PARTS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.merges = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def _is_plain(self, word: str) -> bool:
+        return word.isascii() and (word.isalpha() or word.isprintable() and "'" not in word and not any(s in word for s in self.special))
+
+    def _part(self, part: str) -> bytes:
+        found = self.known.get(part)
+        if found is None:
+            found = self.known[part] = np.array([t.id for t in self.merges.tokenize(part)], dtype="<u4").tobytes()
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.known) > WORDS_HELD:
             self.known.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
-        plain = [w for w in new if w.isascii() and w.isalpha()]
-        for word in plain:
-            self.known[word] = np.array([t.id for t in self.merges.tokenize(word.lower())], dtype="<u4").tobytes()
-        rest = list(new.difference(plain))
+        rest = []
+        for word in set().union(*split).difference(self.known):
+            if self._is_plain(word):
+                self.known[word] = b"".join(map(self._part, self.ASCII_PARTS.findall(word.lower())))
+            else:
+                rest.append(word)
         for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The worker process's own encoder, so that its tasks share what it remembers."""
+    return WordEncoder(model)
+
+
 class OpenWindows:
     """A fixed number of partly filled sequences of ``size`` tokens."""
 
@@ -100,7 +122,7 @@ def _fill(docs: DataFrame, model: str, end_id: int, size: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows, part = WordEncoder(model), OpenWindows(size, OPEN_WINDOWS), TaskContext.get().partitionId()
+        encoder, windows, part = word_encoder(model), OpenWindows(size, OPEN_WINDOWS), TaskContext.get().partitionId()
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch, full = whole.slice(first, 256), []

@@ -127,6 +127,7 @@ def test_remembered_words_give_the_tokenizers_ids(word_model):
         "Hello  World\n\nit's DON'T we'll x's 'quoted' 123 4a5b", "Ärger, ÉTÉ été ́ alone ΣΑΣ İstanbul ß ﬁ", "下雨了。没有人。 a\tb\r\nc\x0bd\x1ce\x85f\xa0g　h i",
         "<|endoftext|> a<|startoftext|>b", "", " ", "😀👍🏽 ok... (\"yes\")!?", "x" * 3000, "\x00null",
     ]
+    texts += [f"a{chr(i)}{chr(j)}b{chr(i)}" for i in range(128) for j in range(128)]
     want = [e.ids for e in Tokenizer.from_str(word_model).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(c, dtype="<u4").tolist() for c in WordEncoder(word_model).encode(texts)] == want
 
