@@ -22,6 +22,11 @@ def round4(x: Column) -> Column:
     return (F.floor(v * 1e4 + 0.5 + 1e-6) / 1e4).cast("double")
 
 
+def round4_sql(x: str) -> str:
+    """``round4`` as SQL text, which Spark parses in one step where a wide table needs many of them."""
+    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) <> double('Infinity') THEN CAST(floor({x} * 1e4D + 0.5D + 1e-6D) / 1e4D AS double) END)"
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL on a zero or NULL divisor."""
     return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))

@@ -57,28 +57,31 @@ def is_valid_bar() -> Column:
     return _present("open") & _present("high") & _present("low") & _present("close") & (F.col("close") > 0)
 
 
-def one_row_per_key(df: DataFrame, tie_columns: list[str], partition: list[str] | None = None) -> DataFrame:
+def one_row_per_key(
+    df: DataFrame, tie_columns: list[str], partition: list[str] | None = None, newest_first: bool = False
+) -> DataFrame:
     """Keep one row per (date, market, symbol): the greatest by ``tie_columns``.
 
     Identical copies collapse to one. The window is partitioned by the series
     key and ordered by date, so it shares its exchange with the series
-    windows that follow instead of adding one on the full key.
+    windows that follow instead of adding one on the full key. ``newest_first``
+    sorts the series the other way, for windows after it that do so too.
     """
     partition = partition or ["market", "symbol"]
-    order = [F.col("date")] + [F.col(c).desc_nulls_last() for c in tie_columns]
+    order = [F.desc("date") if newest_first else F.col("date")] + [F.col(c).desc_nulls_last() for c in tie_columns]
     w = Window.partitionBy(*partition).orderBy(*order)
     first_of_day = F.lag("date").over(w).isNull() | (F.lag("date").over(w) != F.col("date"))
     return df.withColumn("_first", first_of_day).filter("_first").drop("_first")
 
 
-def valid_bars(bars: DataFrame) -> DataFrame:
+def valid_bars(bars: DataFrame, newest_first: bool = False) -> DataFrame:
     """Bars usable for analysis, one row per day and security.
 
     Among differing rows of a key the one with the greatest
     (source_file, close, volume, name) is kept.
     """
     valid = bars.filter(is_valid_bar()).filter(F.col("date").isNotNull())
-    deduped = one_row_per_key(valid, VALID_TIE_COLUMNS)
+    deduped = one_row_per_key(valid, VALID_TIE_COLUMNS, newest_first=newest_first)
     return deduped.select(*VALID_COLUMNS)
 
 
@@ -89,9 +92,12 @@ def spike_flags(bars: DataFrame) -> DataFrame:
     return spike_flags_by(bars, ["market", "symbol"])
 
 
-def spike_flags_by(bars: DataFrame, series_key: list[str]) -> DataFrame:
-    """``spike_flags`` over series defined by ``series_key``; bars of one day go by market."""
-    w = Window.partitionBy(*series_key).orderBy("date", *([] if "market" in series_key else ["market"]))
+def spike_flags_by(bars: DataFrame, series_key: list[str], newest_first: bool = False) -> DataFrame:
+    """``spike_flags`` over series defined by ``series_key``; bars of one day go by market.
+
+    Both neighbours count alike, so the direction of the sort changes no flag."""
+    order = ["date", *([] if "market" in series_key else ["market"])]
+    w = Window.partitionBy(*series_key).orderBy(*[F.desc(c) if newest_first else F.col(c) for c in order])
     prev_close = F.lag("close").over(w)
     next_close = F.lead("close").over(w)
     low = (F.col("close") < 0.3 * prev_close) & (F.col("close") < 0.3 * next_close)
@@ -128,6 +134,7 @@ def scan_universe_with_flags(
     Order matters and follows the scan: date floor, symbol pattern and listing
     check first, then the latest ``lookback`` valid bars per series, then the
     spike flags within that cut (so EMA seeds fall on the cut's first bar).
+    All three sort a series from its newest bar, so it is sorted once.
     """
     floor = as_of - dt.timedelta(days=max(3 * lookback, 420))
     cut = bars.filter((F.col("date") >= F.lit(floor)) & (F.col("date") <= F.lit(as_of)))
@@ -136,10 +143,10 @@ def scan_universe_with_flags(
     if symbol_regex is not None:
         cut = cut.filter(F.col("symbol").rlike(symbol_regex))
     cut = listed_only_bars(cut, listings)
-    cut = valid_bars(cut)
+    cut = valid_bars(cut, newest_first=True)
     newest_first = series_window().orderBy(F.col("date").desc())
     cut = cut.withColumn("_rn", F.row_number().over(newest_first)).filter(F.col("_rn") <= lookback).drop("_rn")
-    return spike_flags(cut)
+    return spike_flags_by(cut, ["market", "symbol"], newest_first=True)
 
 
 def scan_universe(

@@ -195,9 +195,31 @@ def indicator_series(clean: DataFrame) -> DataFrame:
     )
 
 
+def with_frames(bars: DataFrame, frames: dict[str, str], periods: tuple[int, ...]) -> DataFrame:
+    """Adds ``<name>_<n>`` for each n of ``periods``: the sum, greatest or least value of a column over
+    this bar and the n-1 before, NULL until n bars exist.
+
+    ``frames`` maps a name to ``sum``, ``greatest`` or ``least`` and its column, as in ``greatest high``. A frame
+    is put together from the next shorter one at a few earlier bars, so each bar costs a handful of
+    lookups whatever the frame's length. For sums each period must divide the next one."""
+    step = {name: frame.split()[1] for name, frame in frames.items()}
+    size = 1
+    for n in sorted(periods):
+        # Starts of the shorter frames, counted back from this bar; the last two may overlap.
+        places = sorted({*range(0, n - size, size), n - size})
+        columns = {}
+        for name, frame in frames.items():
+            parts = [f"lag({step[name]}, {i}) OVER (PARTITION BY market, symbol ORDER BY date)" if i else step[name] for i in places]
+            joined = " + ".join(parts) if frame.startswith("sum") else f"{frame.split()[0]}({', '.join(parts)})"
+            columns[f"{name}_{n}"] = F.expr(f"CASE WHEN {parts[-1]} IS NOT NULL THEN {joined} END")
+            step[name] = f"{name}_{n}"
+        bars, size = bars.withColumns(columns), n
+    return bars
+
+
 def sma_series(clean: DataFrame) -> DataFrame:
-    base = clean.select(*SERIES_KEY_COLUMNS, "close")
-    return base.withColumns({f"sma_{n}": full(F.avg, "close", n) for n in SMA_PERIODS}).drop("close")
+    sums = with_frames(clean.select(*SERIES_KEY_COLUMNS, "close"), {"sma": "sum close"}, SMA_PERIODS)
+    return sums.select(*SERIES_KEY_COLUMNS, *[(F.col(f"sma_{n}") / n).alias(f"sma_{n}") for n in SMA_PERIODS])
 
 
 def ema_macd_series(clean: DataFrame) -> DataFrame:
@@ -249,11 +271,7 @@ def volume_ma_series(clean: DataFrame) -> DataFrame:
 
 def support_resistance_series(clean: DataFrame) -> DataFrame:
     base = clean.select(*SERIES_KEY_COLUMNS, "high", "low")
-    cols = {}
-    for n in CHANNEL_PERIODS:
-        cols[f"high_{n}"] = full(F.max, "high", n)
-        cols[f"low_{n}"] = full(F.min, "low", n)
-    return base.withColumns(cols).drop("high", "low")
+    return with_frames(base, {"high": "greatest high", "low": "least low"}, CHANNEL_PERIODS).drop("high", "low")
 
 
 def prior_channel_series(clean: DataFrame) -> DataFrame:

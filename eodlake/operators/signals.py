@@ -1,20 +1,19 @@
 """Trend labels, signal tags and the per-series market snapshot.
 
-All of it reads the last bar of each series (and, for the MACD crosses and
-the change, the bar before it), taken with window functions on the series
-partitioning the indicators already produced: no further exchange.
+All of it reads the last bar of each series and, for the MACD crosses and
+the change, the bar before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.functions.numbers import pct_change, ratio, round4
+from eodlake.functions.numbers import round4_sql
 from eodlake.operators.bars import FOUR_DIGITS, scan_universe_with_flags, series_window
-from eodlake.operators.indicators import with_indicators
+from eodlake.operators.last_bar import last_bar_indicators
 
 # Operands of the labels and tags, rounded to 4 decimals before any comparison.
 ROUNDED_OPERANDS = [
@@ -30,115 +29,55 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def _any_null(*cols: str) -> Column:
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
 def trend_columns() -> dict[str, Column]:
     """Short, mid and long labels and the moving-average alignment; first
     match wins and any NULL operand gives ``insufficient``."""
-    c = F.col
-    short = (
-        F.when(_any_null("close", "sma_20", "ema_12", "ema_26"), "insufficient")
-        .when((c("close") >= c("sma_20")) & (c("ema_12") >= c("ema_26")), "bullish")
-        .when(c("close") < c("sma_20"), "bearish")
-        .otherwise("neutral")
-    )
-    mid = (
-        F.when(_any_null("close", "sma_60", "sma_20"), "insufficient")
-        .when((c("close") >= c("sma_60")) & (c("sma_20") >= c("sma_60")), "bullish")
-        .when(c("close") < c("sma_60"), "bearish")
-        .otherwise("neutral")
-    )
-    long_ = (
-        F.when(_any_null("close", "sma_240"), "insufficient")
-        .when(c("close") >= c("sma_240"), "above_ma240")
-        .otherwise("below_ma240")
-    )
-    align = (
-        F.when(_any_null("sma_20", "sma_60", "sma_120", "sma_240"), "insufficient")
-        .when((c("sma_20") > c("sma_60")) & (c("sma_60") > c("sma_120")) & (c("sma_120") > c("sma_240")), "bullish_alignment")
-        .when((c("sma_20") < c("sma_60")) & (c("sma_60") < c("sma_120")) & (c("sma_120") < c("sma_240")), "bearish_alignment")
-        .otherwise("mixed")
-    )
-    return {"trend_short": short, "trend_mid": mid, "trend_long": long_, "ma_alignment": align}
+    return {
+        "trend_short": F.expr("""CASE WHEN close + sma_20 + ema_12 + ema_26 IS NULL THEN 'insufficient'
+            WHEN close >= sma_20 AND ema_12 >= ema_26 THEN 'bullish' WHEN close < sma_20 THEN 'bearish' ELSE 'neutral' END"""),
+        "trend_mid": F.expr("""CASE WHEN close + sma_60 + sma_20 IS NULL THEN 'insufficient'
+            WHEN close >= sma_60 AND sma_20 >= sma_60 THEN 'bullish' WHEN close < sma_60 THEN 'bearish' ELSE 'neutral' END"""),
+        "trend_long": F.expr("""CASE WHEN close + sma_240 IS NULL THEN 'insufficient'
+            WHEN close >= sma_240 THEN 'above_ma240' ELSE 'below_ma240' END"""),
+        "ma_alignment": F.expr("""CASE WHEN sma_20 + sma_60 + sma_120 + sma_240 IS NULL THEN 'insufficient'
+            WHEN sma_20 > sma_60 AND sma_60 > sma_120 AND sma_120 > sma_240 THEN 'bullish_alignment'
+            WHEN sma_20 < sma_60 AND sma_60 < sma_120 AND sma_120 < sma_240 THEN 'bearish_alignment' ELSE 'mixed' END"""),
+    }
+
+
+# In the order in which a series lists its tags; a NULL operand gives no tag.
+TAG_RULES = [
+    *[f"WHEN close >= sma_{n} THEN 'close_above_sma_{n}' WHEN close < sma_{n} THEN 'close_below_sma_{n}'" for n in (20, 60, 120, 240)],
+    "WHEN rsi_14 >= 70 THEN 'rsi_overbought' WHEN rsi_14 <= 30 THEN 'rsi_oversold' WHEN rsi_14 IS NOT NULL THEN 'rsi_neutral'",
+    """WHEN volume_ma_20 <> 0 AND volume >= 1.5D * volume_ma_20 THEN 'volume_surge'
+       WHEN volume_ma_20 <> 0 AND volume <= 0.5D * volume_ma_20 THEN 'volume_dry'""",
+    "WHEN close > prev_high_20 THEN 'breakout_20d'",
+    "WHEN close < prev_low_20 THEN 'breakdown_20d'",
+    "WHEN close >= 0.95D * high_252 THEN 'near_52w_high'",
+    "WHEN close <= 1.05D * low_252 THEN 'near_52w_low'",
+    "WHEN prev_macd <= prev_macd_signal AND macd > macd_signal THEN 'macd_bullish_cross'",
+    "WHEN prev_macd >= prev_macd_signal AND macd < macd_signal THEN 'macd_bearish_cross'",
+]
 
 
 def signals_column() -> Column:
-    """The ordered tag list; a NULL operand gives no tag."""
-    c = F.col
-    tags: list[Column] = []
-    for n in (20, 60, 120, 240):
-        sma = c(f"sma_{n}")
-        tags.append(
-            F.when(c("close").isNull() | sma.isNull(), None)
-            .when(c("close") >= sma, f"close_above_sma_{n}")
-            .otherwise(f"close_below_sma_{n}")
-        )
-    tags.append(
-        F.when(c("rsi_14").isNull(), None)
-        .when(c("rsi_14") >= 70, "rsi_overbought")
-        .when(c("rsi_14") <= 30, "rsi_oversold")
-        .otherwise("rsi_neutral")
-    )
-    vma = c("volume_ma_20")
-    usable = c("volume").isNotNull() & vma.isNotNull() & (vma != 0)
-    tags.append(
-        F.when(usable & (c("volume") >= 1.5 * vma), "volume_surge").when(usable & (c("volume") <= 0.5 * vma), "volume_dry")
-    )
-    tags.append(F.when(c("close") > c("prev_high_20"), "breakout_20d"))
-    tags.append(F.when(c("close") < c("prev_low_20"), "breakdown_20d"))
-    tags.append(F.when(c("close") >= 0.95 * c("high_252"), "near_52w_high"))
-    tags.append(F.when(c("close") <= 1.05 * c("low_252"), "near_52w_low"))
-    tags.append(
-        F.when((c("prev_macd") <= c("prev_macd_signal")) & (c("macd") > c("macd_signal")), "macd_bullish_cross")
-    )
-    tags.append(
-        F.when((c("prev_macd") >= c("prev_macd_signal")) & (c("macd") < c("macd_signal")), "macd_bearish_cross")
-    )
-    return F.array_compact(F.array(*tags))
-
-
-def last_bars(indicators: DataFrame, partition=("market", "symbol")) -> DataFrame:
-    """The last bar of each series with its predecessor's close and MACD pair,
-    all operands rounded to 4 decimals. ``with_indicators`` output already
-    carries the predecessor columns and the last-bar flag; other inputs get
-    them from a window on the series."""
-    needed = {"prev_close", "prev_macd", "prev_macd_signal", "is_last_bar"}
-    if not needed <= set(indicators.columns):
-        w = Window.partitionBy(*partition).orderBy("date")
-        indicators = indicators.withColumns(
-            {
-                "prev_close": F.lag("close").over(w),
-                "prev_macd": F.lag("macd").over(w),
-                "prev_macd_signal": F.lag("macd_signal").over(w),
-                "is_last_bar": F.lead("date").over(w).isNull(),
-            }
-        )
-    return round_operands(indicators.filter("is_last_bar").drop("is_last_bar"))
+    """The ordered tag list."""
+    return F.expr(f"array_compact(array({', '.join(f'CASE {rule} END' for rule in TAG_RULES)}))")
 
 
 def round_operands(df: DataFrame) -> DataFrame:
     """The operands of labels and tags at the 4 decimals they are judged by."""
-    return df.withColumns({c: round4(F.col(c)) for c in ROUNDED_OPERANDS if c in df.columns})
+    return df.withColumns({c: F.expr(round4_sql(c)) for c in ROUNDED_OPERANDS if c in df.columns})
 
 
 def snapshot_from_last(last: DataFrame) -> DataFrame:
     """The 15 scalar fields plus labels and tags of each last bar."""
-    derived = last.withColumns(
-        {
-            "change_pct": round4(pct_change(F.col("close"), F.col("prev_close"))),
-            "volume_ratio_20": round4(ratio(F.col("volume"), F.col("volume_ma_20"))),
-            "pct_from_sma20": round4(pct_change(F.col("close"), F.col("sma_20"))),
-            "pct_from_sma60": round4(pct_change(F.col("close"), F.col("sma_60"))),
-            **trend_columns(),
-            "signals": signals_column(),
-        }
-    )
-    return derived
+    figures = last.withColumns({c: F.expr(text) for c, text in {
+        "change_pct": "(close / nullif(prev_close, 0D) - 1) * 100", "volume_ratio_20": "volume / nullif(volume_ma_20, 0D)",
+        "pct_from_sma20": "(close / nullif(sma_20, 0D) - 1) * 100", "pct_from_sma60": "(close / nullif(sma_60, 0D) - 1) * 100",
+    }.items()})
+    rounded = {c: F.expr(round4_sql(c)) for c in ("change_pct", "volume_ratio_20", "pct_from_sma20", "pct_from_sma60")}
+    return figures.withColumns({**rounded, **trend_columns(), "signals": signals_column()})
 
 
 def snapshot_frame(
@@ -158,10 +97,8 @@ def snapshot_frame(
     if not spike_filter:
         flagged = flagged.withColumn("dropped", F.lit(False))
     flagged = flagged.withColumn("outlier_count", F.max(F.col("dropped").cast("int")).over(series_window()))
-    kept = flagged.filter(~F.col("dropped")).select(
-        "date", "market", "symbol", "name", "open", "high", "low", "close", "volume", "outlier_count"
-    )
-    last = last_bars(with_indicators(kept))
+    kept = flagged.filter(~F.col("dropped"))
+    last = round_operands(last_bar_indicators(kept, carried=("name", "outlier_count")))
     if not include_stale:
         last = last.filter(F.col("date") == F.lit(as_of))
     return snapshot_from_last(last)
@@ -199,7 +136,7 @@ def spike_filter_impact(
         F.explode(held_by).alias("version"),
     )
     key = ("market", "symbol", "version")
-    last = last_bars(with_indicators(versions, key), key).filter(F.col("date") == F.lit(as_of))
+    last = round_operands(last_bar_indicators(versions, key, ("dropped_dates",))).filter(F.col("date") == F.lit(as_of))
     judged = last.withColumns({"ma_alignment": trend_columns()["ma_alignment"], "signals": signals_column()})
 
     def of(version: str, column: str) -> Column:
@@ -224,6 +161,6 @@ def signal_tags(snapshot: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "market_snapshot", "snapshot_frame", "spike_filter_impact", "round_operands", "trend_labels", "signal_tags", "last_bars",
+    "market_snapshot", "snapshot_frame", "spike_filter_impact", "round_operands", "trend_labels", "signal_tags",
     "snapshot_from_last", "trend_columns", "signals_column",
 ]
