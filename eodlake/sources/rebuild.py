@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from eodlake.schemas import DATASET_TABLE
 from eodlake.sources import reports as rp
+from eodlake.sources.build import union_all, stored_manifest
 
 DAY = ["market", "date"]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def files_in_range(landed: DataFrame, market: str | None, start: dt.date, end: dt.date) -> DataFrame:
     """Landings of report files whose name is a real date within the range."""
     day = rp.file_date(F.col("file_name"))
@@ -59,13 +53,13 @@ def rebuild_range(
     """
     spark = landed.sparkSession
     chosen = files_in_range(landed, market, start, end)
-    files = _union([rp.file_outcomes(chosen, d) for d in datasets]).select(
+    files = union_all([rp.file_outcomes(chosen, d) for d in datasets]).select(
         "dataset", "market", "date", "file_name", "reason", "rows"
     )
 
     def day_counts(tables: dict[str, DataFrame]) -> DataFrame:
         in_range = (F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))
-        return _union([
+        return union_all([
             tables[DATASET_TABLE[d]].filter(in_range).groupBy(*DAY).agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(d).alias("dataset"), *DAY, "n")
             for d in datasets
@@ -86,14 +80,5 @@ def rebuild_range(
         path = f"{folder}/{table}.parquet"
         rows.write.option("compression", "zstd").parquet(path)
         rebuilt[table] = spark.read.schema(facts[table].schema).parquet(path)
-    _manifest(files).write.parquet(f"{folder}/manifest")
+    stored_manifest(files).write.parquet(f"{folder}/manifest")
     return _report(files, day_counts(facts), day_counts(rebuilt))
-
-
-def _manifest(files: DataFrame) -> DataFrame:
-    """Per dataset and market: build time, converted files, their rows, and each failed file."""
-    ok = F.col("reason").isNull()
-    return files.groupBy("dataset", "market").agg(
-        F.current_timestamp().alias("built_at"), F.count_if(ok).alias("ok"), F.sum("rows").alias("rows"),
-        F.array_sort(F.collect_list(F.when(~ok, F.struct("file_name", "reason")))).alias("errors"),
-    )

@@ -1,90 +1,107 @@
 """Landed reports ingested as a stream.
 
-``readStream`` watches the landing table's folder; each micro-batch keeps
-the newest landing per file, compares it with the landings already applied
-(a small state table, rewritten per batch to a new version folder), converts
-only newer ones and replaces their day partitions in the lake by dynamic
-partition overwrite. A later landing of a day therefore replaces its rows,
-an older landing arriving late changes nothing, and replaying a batch after a
-restart rewrites the same partitions and the same state version.
+``readStream`` watches the landing table's folder. Spark's streaming state holds, for each report file,
+when its current landing arrived, and lets only newer landings through. Each micro-batch converts these and
+replaces their days in the lake by dynamic partition overwrite. A later landing of a file thus replaces all its
+rows, an older one that arrives late changes nothing, and a batch that is run
+again after a failure writes the same partitions.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eodlake.functions.cells import file_date
-from eodlake.schemas import LANDED_REPORTS_DDL
+from eodlake.schemas import DATASET_TABLE, DATASETS, LANDED_REPORTS_DDL, TABLE_DDL, struct_type
 from eodlake.sources import reports as rp
+from eodlake.sources.build import union_all
 
-FILE_KEY = ["dataset", "market", "file_name"]
-LAKE_COLUMNS = [
-    "date", "market", "symbol", "name", "open", "high", "low", "close", "volume", "amount", "transactions", "source_file",
-]
+# Python tasks run this module's functions; pickling them by value lets
+# executors run them without the package installed on their side.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(state_path)
-    except Exception as err:  # no batch applied yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    top = versions.agg(F.max("v").alias("v")).first()["v"]
-    return versions.filter(F.col("v") == top).drop("v")
-
-
-def apply_batch(batch: DataFrame, batch_id: int, lake_path: str, state_path: str, dataset: str = "price") -> None:
-    """Applies one micro-batch of landings to the lake and the state."""
-    spark = batch.sparkSession
-    landings = batch.filter(F.col("dataset") == dataset)
-    newest = landings.groupBy(*FILE_KEY).agg(F.max(F.struct("landed_at", "report_id")).alias("m"))
-    newest = newest.select(*FILE_KEY, F.col("m.landed_at").alias("landed_at"), F.col("m.report_id").alias("report_id"))
-    state = _read_state(spark, state_path)
-    if state is not None:
-        prior = state.select(*FILE_KEY, F.struct("landed_at", "report_id").alias("_old"))
-        newer = newest.join(prior, FILE_KEY, "left").filter(
-            F.col("_old").isNull() | (F.struct("landed_at", "report_id") > F.col("_old"))
-        ).drop("_old")
-    else:
-        newer = newest
-    chosen = landings.join(newer.select("report_id"), "report_id", "left_semi")
-    rows = rp.ingest_dataset(chosen, dataset).select(*LAKE_COLUMNS)
-    # Every applied day also gets a row without a symbol, which readers leave out. A landing
-    # that yields nothing thus still replaces the day's earlier rows.
-    applied = newer.select(F.lit(None).cast("string").alias("symbol"), "market", file_date(F.col("file_name")).alias("date"))
-    rows = rows.unionByName(applied.filter("date IS NOT NULL").distinct(), allowMissingColumns=True)
-    (rows.repartition("market", "date").write.mode("overwrite").partitionBy("market", "date")
-     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").parquet(lake_path))
-    merged = newer.select(*FILE_KEY, "landed_at", "report_id")
-    if state is not None:
-        merged = state.select(*FILE_KEY, "landed_at", "report_id").unionByName(merged)
-    merged = merged.groupBy(*FILE_KEY).agg(F.max(F.struct("landed_at", "report_id")).alias("m")).select(
-        *FILE_KEY, F.col("m.landed_at").alias("landed_at"), F.col("m.report_id").alias("report_id")
+def newer_landing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A file's newest landing of this batch, if it is newer than all before it."""
+    newest = None
+    for batch in batches:
+        best = batch.sort_values(["landed_micros", "report_id"]).iloc[-1:]
+        order = (int(best["landed_micros"].iloc[0]), int(best["report_id"].iloc[0]))
+        if newest is None or order > newest[0]:
+            newest = (order, best)
+    if newest and (not state.exists or newest[0] > tuple(state.get)):
+        state.update(newest[0])
+        yield newest[1]
+
+
+def current_landings(landed: DataFrame) -> DataFrame:
+    """Of a stream of landings those that are the newest of their file so far."""
+    timed = landed.select("report_id", *rp.FILE_KEY, F.unix_micros("landed_at").alias("landed_micros"), "content")
+    schema = "report_id long, dataset string, market string, file_name string, landed_micros long, content binary"
+    newer = timed.groupBy(*rp.FILE_KEY).applyInPandasWithState(
+        newer_landing, schema, "landed_micros long, report_id long", "update", GroupStateTimeout.NoTimeout
     )
-    merged.withColumn("v", F.lit(batch_id)).write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
+    return newer.withColumn("landed_at", F.timestamp_micros("landed_micros")).drop("landed_micros")
+
+
+def _table_path(lake: str, dataset: str) -> str:
+    return f"{lake.rstrip('/')}/{DATASET_TABLE[dataset]}.parquet"
+
+
+def apply_batch(batch: DataFrame, batch_id: int, lake: str, datasets: tuple[str, ...]) -> None:
+    """Replaces the days of the batch's files in the lake and notes each file's outcome."""
+    batch = batch.persist()
+    try:
+        for dataset in datasets:
+            rows = rp.ingest_dataset(batch, dataset).select(*struct_type(DATASET_TABLE[dataset]).names)
+            # Every applied day also gets a row without a symbol, which readers leave out. A landing
+            # that yields nothing thus still replaces the day's earlier rows.
+            days = batch.filter(F.col("dataset") == dataset).select("market", rp.file_date(F.col("file_name")).alias("date"))
+            rows = rows.unionByName(days.filter("date IS NOT NULL"), allowMissingColumns=True)
+            (rows.repartition("market", "date").write.mode("overwrite").partitionBy("market", "date")
+             .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").parquet(_table_path(lake, dataset)))
+        outcomes = union_all([rp.file_outcomes(batch, dataset) for dataset in datasets]).drop("report_id", "date")
+        outcomes.coalesce(1).write.mode("overwrite").parquet(f"{lake.rstrip('/')}/files/batch={batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def start_report_stream(
-    spark: SparkSession, source_dir: str, lake_path: str, state_path: str, checkpoint_path: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
-    dataset: str = "price",
+    spark: SparkSession, source: str, lake: str, checkpoint_path: str, max_files_per_trigger: int | None = None,
+    available_now: bool = True, datasets: tuple[str, ...] = DATASETS,
 ):
-    """Starts the stream over a landing table, a single file or a folder of part files;
-    returns the StreamingQuery."""
+    """Starts the stream from a landing table, a single file or a folder of part files, to the
+    daily tables in the folder ``lake``; returns the StreamingQuery.
+
+    Started again with the same ``checkpoint_path`` it goes on where it stopped."""
     reader = spark.readStream.schema(LANDED_REPORTS_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # Spark streams a single file only when a pattern names it; braces make the name one.
-    parent, _, name = source_dir.rstrip("/").rpartition("/")
-    stream = reader.parquet(f"{parent}/{{{name}}}")
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda df, bid: apply_batch(df, bid, lake_path, state_path, dataset)
+    parent, _, name = source.rstrip("/").rpartition("/")
+    landed = reader.parquet(f"{parent}/{{{name}}}").filter(F.col("dataset").isin(*datasets))
+    writer = current_landings(landed).writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda df, batch_id: apply_batch(df, batch_id, lake, datasets)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    return spark.read.parquet(lake_path).filter("symbol IS NOT NULL").select(*LAKE_COLUMNS)
+def read_lake(spark: SparkSession, lake: str, dataset: str = "price") -> DataFrame:
+    """The rows of one daily table that the stream has written."""
+    table = DATASET_TABLE[dataset]
+    stored = spark.read.schema(TABLE_DDL[table]).parquet(_table_path(lake, dataset))
+    return stored.filter("symbol IS NOT NULL").select(*struct_type(table).names)
+
+
+def failed_files(spark: SparkSession, lake: str) -> DataFrame:
+    """(dataset, market, file_name, reason) of the files whose current landing could not be converted."""
+    noted = spark.read.parquet(f"{lake.rstrip('/')}/files")
+    last = noted.groupBy(*rp.FILE_KEY).agg(F.max_by("reason", "batch").alias("reason"))
+    return last.filter("reason IS NOT NULL")
