@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.operators.bars import series_window
+from eodlake.operators.bars import clean_series, series_window
+from eodlake.schemas import SERIES_KEY
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -56,6 +57,25 @@ def adjusted_bars(clean: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def with_factors(cut: DataFrame, bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """``cut``, some of the rows of ``bars``, with the ``factor`` that adjusts their prices.
+
+    The factor is the one that ``adjusted_bars`` gives to the row's series and day, also where
+    the row is not among the clean bars over all history."""
+    acted = clean_series(bars.join(actions.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi"))
+    steps = _with_actions(acted, actions).filter(F.col("in_range") & _usable("factor")).select(
+        "date", *SERIES_KEY, F.col("factor").alias("step"), F.lit(0).alias("is_bar")
+    )
+    later = series_window().orderBy(F.desc("date"), F.desc("is_bar")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = cut.withColumns({"step": F.lit(1.0), "is_bar": F.lit(1)}).unionByName(steps, allowMissingColumns=True)
+    return rows.withColumn("factor", F.product("step").over(later)).filter("is_bar = 1").drop("step", "is_bar")
+
+
+def adjust_prices(cut: DataFrame, bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """``cut`` with its prices times their factors."""
+    return with_factors(cut, bars, actions).withColumns({c: F.col(c) * F.col("factor") for c in PRICES}).drop("factor")
+
+
 def rejected_actions(clean: DataFrame, actions: DataFrame) -> DataFrame:
     """Actions within a series' range that are ignored because their factor is not a positive
     number, such as a dividend above the price: to be reviewed."""

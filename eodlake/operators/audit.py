@@ -178,9 +178,11 @@ def audit_coverage(spark: SparkSession, inventory: DataFrame, no_data: DataFrame
     return out.withColumn("status", status)
 
 
-def audit_has_missing(coverage: DataFrame) -> bool:
-    """True when any feed misses days; an audit run fails on it."""
-    return coverage.filter((F.col("missing") + F.col("tail_missing")) > 0).limit(1).count() > 0
+def require_complete(coverage: DataFrame) -> DataFrame:
+    """``coverage`` as it is, if every feed has files and misses no day. Otherwise reading its status
+    fails, with an error that names the feed, which stops an audit run."""
+    problem = F.concat_ws(" ", F.lit("audit failed:"), "dataset", "market", "status")
+    return coverage.withColumn("status", F.when(F.col("status") == "OK", F.col("status")).otherwise(F.raise_error(problem)))
 
 
 def audit_freshness(spark: SparkSession, inventory: DataFrame) -> DataFrame:

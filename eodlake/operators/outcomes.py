@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eodlake.functions.numbers import round4_sql
 from eodlake.operators.bars import FOUR_DIGITS, by_date, clean_series, listed_only_bars
+from eodlake.operators.flows import DAY_TRADE_RISK_RATIO
 from eodlake.operators.indicators import with_indicators
 from eodlake.operators.screen import PRESETS, preset_matches
 from eodlake.operators.signals import round_operands, signals_column, trend_columns
@@ -27,16 +29,23 @@ def signal_outcomes(bars: DataFrame, listings: DataFrame, horizons: tuple[int, .
     }
     judged = round_operands(with_indicators(series.withColumns(ahead)))
     judged = judged.select(*ahead, trend_columns()["ma_alignment"].alias("ma_alignment"), signals_column().alias("signals"))
-    matched = F.array_compact(F.array(F.lit(EVERY_BAR), *[F.when(preset_matches(p), F.lit(p)) for p in PRESETS]))
-    hits = judged.select(*ahead, F.explode(matched).alias("preset"))
+    rules = {EVERY_BAR: F.lit(True)} | {p: preset_matches(p) for p in PRESETS}
+    return _tally(judged, rules, horizons, "preset")
+
+
+def _tally(judged: DataFrame, rules: dict[str, Column], horizons: tuple[int, ...], name: str) -> DataFrame:
+    """Hits of each rule and, per horizon, the ``change_<horizon>`` that followed them."""
+    changes = [f"change_{h}" for h in horizons]
+    matched = F.array_compact(F.array(*[F.when(rule, F.lit(r)) for r, rule in rules.items()]))
+    hits = judged.select(*changes, F.explode(matched).alias(name))
     sums = [F.count(F.lit(1)).alias("hits")]
-    for change in ahead:
+    for change in changes:
         sums += [
             F.count(change).alias(f"{change}_n"), F.avg(change).alias(f"{change}_mean"),
             F.count_if(F.col(change) > 0).alias(f"{change}_up"),
         ]
-    per_preset = hits.groupBy("preset").agg(*sums)
-    presets = bars.sparkSession.createDataFrame([(p,) for p in (*PRESETS, EVERY_BAR)], "preset string")
+    per_rule = hits.groupBy(name).agg(*sums)
+    names = judged.sparkSession.createDataFrame([(r,) for r in rules], f"{name} string")
     none = F.lit(0).cast("bigint")
     rows = F.inline(F.array(*[
         F.struct(
@@ -46,4 +55,34 @@ def signal_outcomes(bars: DataFrame, listings: DataFrame, horizons: tuple[int, .
         )
         for h in horizons
     ]))
-    return presets.join(per_preset, "preset", "left").select("preset", rows)
+    return names.join(per_rule, name, "left").select(name, rows)
+
+
+def divergence_outcomes(
+    bars: DataFrame, margin_book: DataFrame, day_trades: DataFrame, inst_flows: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)
+) -> DataFrame:
+    """As ``signal_outcomes``, for the flow report's four divergence signals on every day of history.
+
+    A day is judged as the report would have judged it then: its change counts from the previous bar within
+    90 days, and each fact table gives one row per day and security."""
+    series = "OVER (PARTITION BY market, symbol ORDER BY date)"
+    judged = clean_series(bars.filter(F.col("symbol").rlike(FOUR_DIGITS))).selectExpr(
+        "date", "market", "symbol", "volume",
+        f"if(lag(date) {series} >= date - INTERVAL 90 DAYS, (close / lag(close) {series} - 1) * 100, NULL) AS price_change",
+        *[f"(lead(close, {h}) {series} / close - 1) * 100 AS change_{h}" for h in horizons],
+    )
+    for facts, columns in (
+        (margin_book, ["margin_balance", "margin_prev_balance", "margin_buy", "margin_sell"]), (day_trades, ["day_trade_volume"]),
+        (inst_flows, ["foreign_net", "investment_trust_net", "dealer_net", "total_net"]),
+    ):
+        best = facts.groupBy("date", "market", "symbol").agg(F.max(F.struct("source_file", *columns)).alias("best"))
+        judged = judged.join(best.select("date", "market", "symbol", *[f"best.{c}" for c in columns]), ["date", "market", "symbol"], "left")
+    judged = judged.withColumn("day_trade_ratio", F.expr("day_trade_volume * 100D / nullif(volume, 0)"))
+    judged = judged.withColumns({c: F.expr(round4_sql(c)) for c in ("price_change", "day_trade_ratio")})
+    return _tally(judged, {
+        EVERY_BAR: F.lit(True),
+        "price_up_foreign_sell": F.expr("price_change > 0 AND foreign_net < 0"),
+        "price_down_investment_trust_buy": F.expr("price_change < 0 AND investment_trust_net > 0"),
+        "margin_increase_price_weak": F.expr("price_change < 0 AND margin_balance > margin_prev_balance"),
+        "high_day_trading_ratio_risk": F.col("day_trade_ratio") >= DAY_TRADE_RISK_RATIO,
+    }, horizons, "signal")

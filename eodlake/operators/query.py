@@ -4,7 +4,9 @@ daily view, listing lookups, row counts, repeated keys and result export."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -206,16 +208,15 @@ def export_results(df: DataFrame, path: str, fmt: str = "jsonl") -> str:
     elif fmt == "json":
         lines = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}).alias("j"))
 
-        def as_array(rows):
-            first = True
-            yield "["
-            for r in rows:
-                yield ("" if first else ",") + r[0]
-                first = False
-            yield "]"
+        def as_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            before = "["
+            for batch in batches:
+                if batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([pa.array([before + ",\n".join(batch.column(0).to_pylist())])], ["value"])
+                    before = ","
+            yield pa.RecordBatch.from_arrays([pa.array(["[]" if before == "[" else "]"])], ["value"])
 
-        texts = lines.rdd.mapPartitions(as_array).map(lambda t: (t,))
-        df.sparkSession.createDataFrame(texts, "value string").write.mode("overwrite").text(path)
+        lines.mapInArrow(as_array, "value string").write.mode("overwrite").text(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return path

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.functions.numbers import round4_sql
+from eodlake.operators.adjustment import adjust_prices, with_factors
 from eodlake.operators.bars import FOUR_DIGITS, scan_universe_with_flags, series_window
 from eodlake.operators.last_bar import last_bar_indicators
 
@@ -89,15 +90,19 @@ def snapshot_frame(
     market: str | None = None,
     include_stale: bool = False,
     spike_filter: bool = True,
+    actions: DataFrame | None = None,
 ) -> DataFrame:
     """Every snapshot column plus the rounded indicator operands of the last bar.
 
-    Without ``spike_filter`` suspected bad prints stay in the series."""
+    Without ``spike_filter`` suspected bad prints stay in the series. With corporate ``actions``
+    prices are adjusted for them."""
     flagged = scan_universe_with_flags(bars, listings, as_of, lookback, symbol_regex, market)
     if not spike_filter:
         flagged = flagged.withColumn("dropped", F.lit(False))
     flagged = flagged.withColumn("outlier_count", F.max(F.col("dropped").cast("int")).over(series_window()))
     kept = flagged.filter(~F.col("dropped"))
+    if actions is not None:
+        kept = adjust_prices(kept, bars, actions)
     last = round_operands(last_bar_indicators(kept, carried=("name", "outlier_count")))
     if not include_stale:
         last = last.filter(F.col("date") == F.lit(as_of))
@@ -113,10 +118,11 @@ def market_snapshot(
     market: str | None = None,
     include_stale: bool = False,
     spike_filter: bool = True,
+    actions: DataFrame | None = None,
 ) -> DataFrame:
     """One row per current series of the market scan."""
     return snapshot_frame(
-        bars, listings, as_of, lookback, symbol_regex, market, include_stale, spike_filter
+        bars, listings, as_of, lookback, symbol_regex, market, include_stale, spike_filter, actions
     ).select(*SNAPSHOT_COLUMNS)
 
 
@@ -152,6 +158,37 @@ def spike_filter_impact(
     })
 
 
+def adjusted_scan_impact(
+    bars: DataFrame, listings: DataFrame, actions: DataFrame, as_of: dt.date, lookback: int = 300, symbol_regex: str | None = FOUR_DIGITS
+) -> DataFrame:
+    """Change, alignment and tags of each current series with and without prices adjusted for corporate actions.
+
+    Only series with an adjusted bar are computed. ``factor`` is that of the series' first bar."""
+    scanned = scan_universe_with_flags(bars, listings, as_of, lookback, symbol_regex).filter(~F.col("dropped"))
+    acted = scanned.join(actions.select("market", "symbol").distinct(), ["market", "symbol"], "left_semi")
+    prices = with_factors(acted, bars, actions).withColumns({
+        "first_factor": F.min_by("factor", "date").over(series_window()), "touched": F.max((F.col("factor") != 1).cast("int")).over(series_window()),
+    }).filter("touched = 1")
+    versions = prices.select(
+        "date", "market", "symbol", "volume", "first_factor", F.inline(F.array(
+            F.struct(F.lit("plain").alias("version"), "high", "low", "close"),
+            F.struct(F.lit("adjusted").alias("version"), *[(F.col(c) * F.col("factor")).alias(c) for c in ("high", "low", "close")]),
+        )),
+    )
+    key = ("market", "symbol", "version")
+    last = round_operands(last_bar_indicators(versions, key, ("first_factor",))).filter(F.col("date") == F.lit(as_of))
+    shown = ("change_pct", "ma_alignment", "signals")
+
+    def of(version: str, suffix: str) -> list[Column]:
+        return [F.max(F.when(F.col("version") == version, F.col(c))).alias(c + suffix) for c in shown]
+
+    both = snapshot_from_last(last).groupBy("market", "symbol").agg(F.max("first_factor").alias("factor"), *of("plain", ""), *of("adjusted", "_adjusted"))
+    return both.select(
+        "market", "symbol", "factor", *[c + suffix for c in shown for suffix in ("", "_adjusted")],
+        F.array_except("signals_adjusted", "signals").alias("gained"), F.array_except("signals", "signals_adjusted").alias("lost"),
+    )
+
+
 def trend_labels(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("market", "symbol", "trend_short", "trend_mid", "trend_long", "ma_alignment")
 
@@ -161,6 +198,6 @@ def signal_tags(snapshot: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "market_snapshot", "snapshot_frame", "spike_filter_impact", "round_operands", "trend_labels", "signal_tags",
+    "market_snapshot", "snapshot_frame", "spike_filter_impact", "adjusted_scan_impact", "round_operands", "trend_labels", "signal_tags",
     "snapshot_from_last", "trend_columns", "signals_column",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.numbers import round4
+from eodlake.operators.adjustment import adjust_prices
 from eodlake.operators.bars import spike_flags_by, valid_bars
 from eodlake.operators.indicators import INDICATOR_COLUMNS, with_indicators
 from eodlake.operators.signals import round_operands, snapshot_from_last
@@ -39,12 +40,14 @@ def symbol_report(
     bars: DataFrame, listings: DataFrame, symbols: list[str] | None = None, start: dt.date | None = None,
     end: dt.date | None = None, lookback: int = 300, series_limit: int | None = None,
     series_key: tuple[str, ...] = ("symbol",), spike_filter: bool = True,
+    actions: DataFrame | None = None,
 ) -> DataFrame:
     """One nested row per series: listing rows, bar span, latest values with every indicator,
     trend, signals, levels, warning codes and optionally the last ``series_limit`` bars.
 
     The latest values and the recent bars come from one grouping of each series' last bars.
-    Without ``spike_filter`` suspected bad prints stay in the series."""
+    Without ``spike_filter`` suspected bad prints stay in the series. With corporate ``actions``
+    prices are adjusted for them."""
     src = bars
     if symbols is not None:
         src = src.filter(F.col("symbol").isin(*symbols))
@@ -62,6 +65,8 @@ def symbol_report(
         "place": F.row_number().over(newest), "bars": F.count(F.lit(1)).over(whole),
         "first_date": F.min("date").over(whole),
     })
+    if actions is not None:
+        kept = adjust_prices(kept, bars, actions)
     recent = with_indicators(kept, key).filter(F.col("place") <= max(series_limit or 1, 1))
     last_row = F.min_by(F.struct(*[c for c in recent.columns if c not in key]), "place")
     bar = F.struct(*BAR_FIELDS, *INDICATOR_COLUMNS)
@@ -69,7 +74,7 @@ def symbol_report(
     last = snapshot_from_last(round_operands(grouped.select(*key, "series", "last.*")))
     doc = last.join(_listing_rows(listings), "symbol", "left")
     warnings = F.array_compact(F.array(
-        F.lit("unadjusted_prices"),
+        F.lit("unadjusted_prices" if actions is None else None),
         F.when(F.col("listing").isNull(), F.lit("unlisted_symbol")),
         F.when(F.size("dropped_dates") > 0, F.concat(F.lit("dropped_spikes:"), F.array_join(
             F.transform("dropped_dates", lambda d: F.date_format(d, "yyyy-MM-dd")), ","))),

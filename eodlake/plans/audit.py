@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.operators import audit as au
+from eodlake.operators import value_audit as values
 from eodlake.schemas import DATASET_TABLE
 from eodlake.sources.lake import Lake
 
@@ -39,6 +40,11 @@ def audit_coverage(spark: SparkSession, root: str) -> DataFrame:
     return au.audit_coverage(spark, _inventory(lake), lake.no_data_days)
 
 
+def audit_run(spark: SparkSession, root: str) -> DataFrame:
+    """The coverage summary, for runs that must stop on missing days or a feed without files."""
+    return au.require_complete(audit_coverage(spark, root))
+
+
 def audit_freshness(spark: SparkSession, root: str) -> DataFrame:
     return au.audit_freshness(spark, _inventory(Lake(spark, root)))
 
@@ -59,3 +65,8 @@ def backfill_worklist(spark: SparkSession, root: str) -> DataFrame:
 def calendar_mode_gaps(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return au.calendar_mode_gaps(_inventory(lake), lake.no_data_days, dt.date(2026, 6, 1))
+
+
+def lake_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return values.lake_value_audit(lake.bars, lake.margin_book, lake.day_trades, lake.inst_flows)

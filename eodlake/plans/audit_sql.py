@@ -112,3 +112,26 @@ SELECT 'strict' AS mode, * FROM gaps
 UNION ALL
 SELECT 'inferred', * FROM gaps WHERE (dataset, date) IN (SELECT (dataset, date) FROM known)
 """
+
+
+def _broken(table: str, rule: str, value: str, test: str, bound: str, source: str | None = None) -> str:
+    return f"""SELECT '{table}' AS dataset, '{rule}' AS rule, date, market, symbol, CAST({value} AS DOUBLE) AS value, CAST({bound} AS DOUBLE) AS bound
+    FROM ({source or f'SELECT DISTINCT * FROM {table}'}) WHERE {value} {test} {bound}"""
+
+
+_PRICES = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ("open", "high", "low", "close"))
+_BARS = f"SELECT date, market, symbol, {_PRICES}, volume, amount FROM (SELECT DISTINCT * FROM bars)"
+_TRADED = """SELECT d.*, b.most FROM (SELECT DISTINCT * FROM day_trades) d
+  JOIN (SELECT date, market, symbol, max(volume) AS most FROM bars GROUP BY ALL) b USING (date, market, symbol)"""
+
+LAKE_VALUE_AUDIT_SQL = " UNION ALL ".join([
+    _broken("bars", "high", "high", "<", "(CASE WHEN open >= close THEN open WHEN close > open THEN close END)", _BARS),
+    _broken("bars", "low", "low", ">", "(CASE WHEN open <= close THEN open WHEN close < open THEN close END)", _BARS),
+    _broken("bars", "amount_low", "amount", "<", "(low * volume - 1)", _BARS),
+    _broken("bars", "amount_high", "amount", ">", "(high * volume + 1)", _BARS),
+    _broken("margin_book", "margin_balance", "margin_balance", "<>", "(margin_prev_balance + margin_buy - margin_sell - margin_cash_repay)"),
+    _broken("margin_book", "short_balance", "short_balance", "<>", "(short_prev_balance + short_sell - short_buy - short_stock_repay)"),
+    *[_broken("inst_flows", f"{x}_net", f"{x}_net", "<>", f"({x}_buy - {x}_sell)")
+      for x in ("foreign", "foreign_dealer", "investment_trust", "dealer_self", "dealer_hedge")],
+    _broken("day_trades", "day_trade_volume", "day_trade_volume", ">", "most", _TRADED),
+])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eodlake.operators import flows as fl
+from eodlake.operators import outcomes
 from eodlake.operators import streaks
 from eodlake.operators.bars import resolve_as_of
 from eodlake.session import ensure_checkpoint_dir
@@ -13,7 +14,7 @@ from eodlake.sources.lake import Lake
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    target = resolve_as_of(lake.bars)
+    target = resolve_as_of(lake.footers("bars"))
     return fl.chip_base(lake.bars, lake.listings, lake.margin_book, lake.day_trades, lake.inst_flows, target)
 
 
@@ -23,7 +24,7 @@ def stock_meta_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def chip_price_momentum(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return fl.chip_price_momentum(lake.bars, resolve_as_of(lake.bars))
+    return fl.chip_price_momentum(lake.bars, resolve_as_of(lake.footers("bars")))
 
 
 def chip_base(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +34,7 @@ def chip_base(spark: SparkSession, root: str) -> DataFrame:
 def source_status(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     tables = {name: lake.table(name) for name in ("bars", "margin_book", "day_trades", "inst_flows")}
-    return fl.source_status(tables, resolve_as_of(lake.bars))
+    return fl.source_status(tables, resolve_as_of(lake.footers("bars")))
 
 
 def institutional_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +77,14 @@ def chip_report(spark: SparkSession, root: str) -> DataFrame:
     """The nested daily flow document; its one-day base is checkpointed."""
     ensure_checkpoint_dir(spark)
     lake = Lake(spark, root)
-    target = resolve_as_of(lake.bars)
+    target = resolve_as_of(lake.footers("bars"))
     return fl.chip_report(lake.bars, lake.listings, lake.margin_book, lake.day_trades, lake.inst_flows, target)
 
 
 def institutional_streaks(spark: SparkSession, root: str) -> DataFrame:
     return streaks.institutional_streaks(Lake(spark, root).inst_flows)
+
+
+def divergence_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return outcomes.divergence_outcomes(lake.bars, lake.margin_book, lake.day_trades, lake.inst_flows)

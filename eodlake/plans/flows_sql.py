@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eodlake.plans.sql_fragments import AS_OF, r4, target_day_rows, valid
+from eodlake.plans.sql_fragments import AS_OF, CLEAN, r4, target_day_rows, valid
 
 STOCK_META_DEDUP_SQL = """
 SELECT symbol, name, coalesce(industry, '') AS industry, market FROM (
@@ -138,3 +138,37 @@ SELECT market, symbol, investor, CASE WHEN direction > 0 THEN 'buy' ELSE 'sell'
   max(date) = (SELECT max(date) FROM inst_flows i WHERE i.market = runs.market) AS current
 FROM runs WHERE direction <> 0 GROUP BY market, symbol, investor, direction, island
 """
+
+
+def _every_day(table: str, cols: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["source_file"] + cols)
+    return f"""(SELECT date, market, symbol, {', '.join(cols)} FROM {table}
+      QUALIFY row_number() OVER (PARTITION BY date, market, symbol ORDER BY {order}) = 1)"""
+
+
+_DIVERGENCES = {
+    "any": "TRUE", "price_up_foreign_sell": "pct > 0 AND foreign_net < 0",
+    "price_down_investment_trust_buy": "pct < 0 AND investment_trust_net > 0",
+    "margin_increase_price_weak": "pct < 0 AND margin_balance - margin_prev_balance > 0",
+    "high_day_trading_ratio_risk": "ratio >= 30",
+}
+
+DIVERGENCE_OUTCOMES_SQL = f"""
+WITH clean AS (
+  SELECT *, lag(close) OVER w AS before, lag(date) OVER w AS day_before, {", ".join(f"lead(close, {h}) OVER w AS next_{h}" for h in (1, 5, 20))}
+  FROM ({CLEAN}) WHERE regexp_full_match(symbol, '[0-9]{{4}}') WINDOW w AS (PARTITION BY market, symbol ORDER BY date)
+), base AS (
+  SELECT clean.*, foreign_net, investment_trust_net, margin_balance, margin_prev_balance,
+    CASE WHEN day_before >= date - 90 THEN {r4("(close / before - 1) * 100")} END AS pct,
+    {r4("day_trade_volume * 100.0 / nullif(volume, 0)")} AS ratio
+  FROM clean LEFT JOIN {_every_day('margin_book', ['margin_balance', 'margin_prev_balance', 'margin_buy', 'margin_sell'])} USING (date, market, symbol)
+  LEFT JOIN {_every_day('day_trades', ['day_trade_volume'])} USING (date, market, symbol)
+  LEFT JOIN {_every_day('inst_flows', ['foreign_net', 'investment_trust_net', 'dealer_net', 'total_net'])} USING (date, market, symbol)
+)
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS signal, {h} AS horizon, count(*) AS hits, count(next_{h}) AS outcomes,
+      avg((next_{h} / close - 1) * 100) AS mean_change_pct,
+      100.0 * count(*) FILTER (WHERE next_{h} / close - 1 > 0) / nullif(count(next_{h}), 0) AS rise_pct
+    FROM base WHERE {rule}"""
+    for name, rule in _DIVERGENCES.items() for h in (1, 5, 20)
+)

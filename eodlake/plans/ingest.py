@@ -11,7 +11,7 @@ from eodlake.session import ensure_checkpoint_dir
 from eodlake.sources import build as bd
 from eodlake.sources import rebuild
 from eodlake.sources import reports as rp
-from eodlake.sources.lake import Lake
+from eodlake.sources.lake import Lake, stored
 
 
 def _facts(lake: Lake) -> dict[str, DataFrame]:
@@ -48,7 +48,7 @@ def classify_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def no_data_registry(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return bd.no_data_registry(lake.no_data_days, lake.landed_reports)
+    return stored(bd.no_data_registry(lake.no_data_days, lake.landed_reports), "no_data_days")
 
 
 def build_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,7 @@ def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return q.dataset_row_counts({name: lake.table(name) for name in LAKE_VIEWS})
+    return q.dataset_row_counts({name: lake.footers(name) for name in LAKE_VIEWS})
 
 
 def duplicate_fact_keys(spark: SparkSession, root: str) -> DataFrame:

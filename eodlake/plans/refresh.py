@@ -51,7 +51,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("dataset", "rows"))).alias("appended"))
     coverage_doc = coverage.agg(
         F.array_sort(F.collect_list(F.struct("dataset", "market", "files", "missing", "tail_missing", "status"))).alias("coverage"),
-        F.bool_and(F.col("status") != "MISSING").alias("audit_ok"),
+        F.bool_and(F.col("status") == "OK").alias("audit_ok"),
     )
     out = (
         _one_row(appended_df)

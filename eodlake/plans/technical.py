@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.operators import adjustment
+from eodlake.operators import adjustment, correlation
 from eodlake.operators import bars as bar_ops
 from eodlake.operators import indicators as ind
+from eodlake.operators import industry_index as index_ops
 from eodlake.operators import outcomes
 from eodlake.operators import screen as scr
 from eodlake.operators import signals as sig
+from eodlake.session import ensure_checkpoint_dir
 from eodlake.sources.lake import Lake
 
 
 def latest_trading_date(spark: SparkSession, root: str) -> DataFrame:
-    return bar_ops.latest_trading_date(Lake(spark, root).bars)
+    return bar_ops.latest_trading_date(Lake(spark, root).footers("bars"))
 
 
 def valid_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +34,7 @@ def listed_only_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_universe(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return bar_ops.scan_universe(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.bars))
+    return bar_ops.scan_universe(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.footers("bars")))
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +83,7 @@ def prior_channel_series(spark: SparkSession, root: str) -> DataFrame:
 
 def market_snapshot(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return sig.market_snapshot(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.bars))
+    return sig.market_snapshot(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.footers("bars")))
 
 
 def trend_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +112,22 @@ def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def spike_filter_impact(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return sig.spike_filter_impact(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.bars))
+    return sig.spike_filter_impact(lake.bars, lake.listings, bar_ops.resolve_as_of(lake.footers("bars")))
+
+
+def adjusted_scan_impact(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return sig.adjusted_scan_impact(lake.bars, lake.listings, lake.corporate_actions, bar_ops.resolve_as_of(lake.footers("bars")))
+
+
+def industry_indexes(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return index_ops.industry_indexes(lake.bars, lake.listings, lake.corporate_actions)
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return correlation.return_correlations(scan_universe(spark, root))
 
 
 def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:

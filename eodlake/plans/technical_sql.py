@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eodlake.plans.sql_fragments import AS_OF, CLEAN, full, spikes, valid
+from eodlake.plans.sql_fragments import AS_OF, CLEAN, full, r4, spikes, valid
 
 LATEST_TRADING_DATE_SQL = "SELECT max(date) AS as_of FROM bars"
 
@@ -90,3 +90,32 @@ SELECT date, market, symbol, open * factor AS open, high * factor AS high, low *
   close * factor AS close, factor
 FROM clean JOIN factors USING (date, market, symbol)
 """
+
+INDUSTRY_INDEXES_SQL = f"""
+WITH labels AS (
+  SELECT symbol, coalesce(industry, '') AS industry FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY listing_date NULLS LAST, market, name, industry NULLS FIRST, source_file) AS n
+    FROM listings) WHERE n = 1
+), returns AS (
+  SELECT date, symbol, close / lag(close) OVER (PARTITION BY market, symbol ORDER BY date) - 1 AS change FROM ({ADJUSTED_BARS_SQL})
+), days AS (
+  SELECT industry, date, count(*) AS members, count(*) FILTER (WHERE change > 0) AS rising, avg(change) AS mean
+  FROM returns JOIN labels USING (symbol)
+  WHERE change IS NOT NULL AND regexp_full_match(symbol, '[0-9]{{4}}') GROUP BY industry, date
+)
+SELECT industry, date, members, rising, {r4("mean * 100")} AS return_pct,
+  100 * product(1 + mean) OVER (PARTITION BY industry ORDER BY date) AS index_level
+FROM days
+"""
+
+RETURN_CORRELATIONS_SQL = f"""
+WITH returns AS (
+  SELECT market, symbol, date, change FROM (
+    SELECT *, close / lag(close) OVER (PARTITION BY market, symbol ORDER BY date) - 1 AS change FROM ({SCAN_UNIVERSE_SQL})
+  ) WHERE change IS NOT NULL
+)
+SELECT a.market AS market_a, a.symbol AS symbol_a, b.market AS market_b, b.symbol AS symbol_b, count(*) AS days,
+  CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.date = b.date AND (a.market, a.symbol) < (b.market, b.symbol)
+GROUP BY ALL HAVING count(*) >= 60
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from compare import rows_equal
 
 from eodlake.operators import audit as au
@@ -37,8 +38,14 @@ def test_coverage_agrees_with_its_parts(spark, lake_small):
         assert row.status == want
         if files:
             assert (row.first_date, row.last_date) == (min(i.date for i in files), max(i.date for i in files))
-    has_missing = any(r.missing + r.tail_missing > 0 for r in cov.values())
-    assert au.audit_has_missing(audit.audit_coverage(spark, lake_small)) == has_missing
+    assert {r.status for r in audit.audit_run(spark, lake_small).collect()} == {"OK"}
+
+
+@pytest.mark.parametrize("status", ["MISSING", "NO_LOCAL_FILES"])
+def test_incomplete_feeds_stop_an_audit_run(spark, status):
+    coverage = spark.createDataFrame([("price", "twse", "OK"), ("margin", "tpex", status)], "dataset string, market string, status string")
+    with pytest.raises(Exception, match=f"audit failed: margin tpex {status}"):
+        au.require_complete(coverage).collect()
 
 
 def landed(spark, rows):
