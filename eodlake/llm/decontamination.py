@@ -2,8 +2,8 @@
 
 A seed hashes the words under a fixed mask and ignores those between them, so it
 still matches when an ignored word was changed. The two masks are chosen so that any
-13 words with at most two changed ones keep at least one whole seed. Seeds common
-to both sides are joined, and the words around each hit are compared.
+13 words with at most two changed ones keep at least one whole seed. Shorter items have a
+mask of their own. Seeds common to both sides are joined, and the words around each hit are compared.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from eodlake.llm.hashing import U64, combine, mix, word_hashes
 from eodlake.session import ensure_checkpoint_dir
 
 MASKS = ((0, 1, 4, 6, 7, 8), (0, 1, 2, 3, 6, 7))
+# Whole in any nine words of which one was changed.
+SHORT_MASK = (0, 1, 2, 3)
+# Items from here on may have changed words; shorter ones are looked for as they are.
+LEAST_CHANGEABLE, LEAST_WORDS = 9, 5
 WINDOW_WORDS = 13
 CHANGED_WORDS = 2
 # Bits of the filter that documents' seeds pass before the join; 8 MB, whatever the benchmark's size.
@@ -32,10 +36,20 @@ def _words(text: str) -> np.ndarray:
     return word_hashes(re.findall(r"\w+", text.lower()))
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _masks(size: int) -> list[tuple[int, ...]]:
+    """The masks that find an item of ``size`` words."""
+    if size >= WINDOW_WORDS:
+        return list(MASKS)
+    if size >= LEAST_CHANGEABLE:
+        return [SHORT_MASK]
+    return [tuple(range(size))] if size >= LEAST_WORDS else []
+
+
+def _seeds(words: np.ndarray, masks: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
     """The places and hashes of all seeds."""
-    at, seeds = [], []
-    for number, mask in enumerate(MASKS):
+    at, seeds = [np.empty(0, dtype=np.int32)], [np.empty(0, dtype=U64)]
+    for mask in masks:
+        number = sum(1 << i for i in mask)
         count = max(0, len(words) - mask[-1])
         at.append(np.arange(count, dtype=np.int32))
         seeds.append(mix(combine(words, list(mask), count) + U64(number)))
@@ -45,7 +59,7 @@ def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _benchmark_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [_words(t.as_py()) for t in batch.column(1)]
-        found = [_seeds(w) for w in words]
+        found = [_seeds(w, _masks(len(w))) for w in words]
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([w.tobytes() for w in words], pa.binary()),
             pa.array([at for at, _ in found], pa.list_(pa.int32())),
@@ -94,10 +108,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is held if 13 consecutive words of the item stand in the document with at
     most two of them changed; an item of 9 to 12 words must be held whole, with at
-    most one changed. Words are compared in lower case without punctuation. The first
+    most one changed, and one of 5 to 8 words as it is. Words are compared in lower case without punctuation. The first
     and end word bound the held passage in the document.
 
-    Items under nine words are ignored. Items with equal texts are one, under their
+    Items under five words are ignored, as they stand in many texts by chance. Items with equal texts are one, under their
     smallest item_id. NULL and empty texts, and documents without a doc_id, hold
     nothing. Repeated rows count once, other columns are not read, and an empty
     table on either side gives an empty result.
@@ -111,6 +125,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).checkpoint()
     known = items.select("item", F.explode(F.arrays_zip("at", "seed")).alias("s")).select("item", F.col("s.at").alias("item_at"), "s.seed")
     seen = spark.sparkContext.broadcast(_seed_filter(known))
+    sizes = items.select(F.least(F.length("item_words") / 8, F.lit(WINDOW_WORDS)).cast("int").alias("size")).distinct()
+    masks = sorted({mask for row in sizes.collect() for mask in _masks(row["size"])})  # at most 13 sizes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = seen.value
@@ -118,7 +134,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 words = _words(text.as_py())
-                at, seeds = _seeds(words)
+                at, seeds = _seeds(words, masks)
                 for shift in PROBES:
                     p = (seeds >> U64(shift)) & U64((1 << FILTER_BITS) - 1)
                     hit = (bits[(p >> U64(6)).astype(np.int64)] >> (p & U64(63))) & U64(1) == 1

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 WINDOW_LINES = 3
+# Fewer words than this are not cut out of the middle of a paragraph: common short phrases are no passages.
+LEAST_CUT = 15
 # Inside a sentence a line ends after the word whose hash is the smallest among this many on either side.
 # Lines there have seven words on average, so 50 words nearly always hold three whole ones.
 NEAR_WORDS = 3
@@ -94,16 +96,25 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["h1", "h2", "id", "at"])
 
 
+def _count_words(data: bytes) -> int:
+    """Words parted by white space, and one for every two characters of scripts without any."""
+    return len(data.split()) + int(WIDE[np.frombuffer(data, dtype=np.uint8)].sum()) // 2
+
+
 def _without(text: str, windows: np.ndarray) -> tuple[str, int]:
     """``text`` without the windows that begin at the non-blank lines ``windows``, and how many lines went."""
     data = text.encode()
     starts, begin, close = _lines(np.frombuffer(data, dtype=np.uint8), np.zeros(1, dtype=np.int64))
-    gone = np.unique(np.add.outer(windows, np.arange(WINDOW_LINES)))
-    lines = set(np.flatnonzero(close > begin)[gone].tolist())
-    ends = [*starts.tolist()[1:], len(data)]
+    gone = np.flatnonzero(close > begin)[np.unique(np.add.outer(windows, np.arange(WINDOW_LINES)))]
+    ends, lines = [*starts.tolist()[1:], len(data)], set()
+    for run in np.split(gone, np.flatnonzero(np.diff(gone) > 1) + 1):
+        a, b = int(starts[run[0]]), ends[run[-1]]
+        whole = (a == 0 or data[a] == ord("\n")) and (b == len(data) or data[b] == ord("\n"))
+        if whole or _count_words(data[a:b]) >= LEAST_CUT:
+            lines.update(run.tolist())
     left = b"".join(data[a:b] for i, (a, b) in enumerate(zip(starts.tolist(), ends)) if i not in lines).decode()
     # The break or space before a line belongs to it, so a text that loses its first line starts with one.
-    return left[1:] if 0 in windows and left[:1].isspace() else left, len(lines)
+    return left[1:] if 0 in lines and left[:1].isspace() else left, len(lines)
 
 
 @F.pandas_udf(CUT)
@@ -123,7 +134,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     does not count. Of equal windows the one with the smallest doc_id, then the first in its
     text, stays. Every line covered by another one goes, so overlapping windows cut out a
     passage but for the words before its first and after its last whole line. A line that
-    repeats alone stays.
+    repeats alone stays, and so do fewer than 15 words in a row inside a paragraph.
 
     Texts under three non-blank lines, NULL texts and rows without a doc_id stay
     as they are; a text that repeats in full becomes empty. Rows that share a doc_id

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.llm.numbering import numbered
@@ -47,8 +47,8 @@ def quote_conversations(messages: DataFrame) -> DataFrame:
     quotes may be trimmed, wrapped anew or taken from several messages. Each of these
     passages points to an earlier message that holds it as its own text: the one sent at the
     time named by the quote's attribution line, else the earliest with just that text, else,
-    for passages of 20 or more characters, the earliest that holds it among others. A message
-    replies to the one that its longest passage points to, then the one with most text, then the
+    for passages of 20 or more characters, the only message that holds it among others. A message
+    whose quote was found by half at least, or whose attribution names one, replies to the one that its longest passage points to, then the one with most text, then the
     latest, at the lowest level where any is found, so a lost message is bridged by the one before it.
     A conversation is named after its first message; positions follow the
     time, so a reply stands after what it answers. ``text`` has neither quotes nor
@@ -74,14 +74,24 @@ def quote_conversations(messages: DataFrame) -> DataFrame:
     sent = F.struct("sent_at", "message_id")
     originals = parsed.select(sent.alias("found"), F.explode("own").alias("p")).select("found", "p.*")
     named = originals.groupBy("hash", F.date_format("found.sent_at", "yyyy-MM-dd HH:mm:ss").alias("said_at")).agg(F.min("found").alias("named"))
-    earliest = originals.groupBy("hash").agg(F.min(F.when(F.col("whole"), F.col("found"))).alias("same"), F.min("found").alias("holds"))
-    quotes = parsed.select("message_id", "sent_at", F.explode("quotes").alias("q")).select("message_id", "sent_at", "q.level", "q.said_at", F.explode("q.passages").alias("p"))
-    quotes = quotes.select("message_id", "sent_at", "level", "said_at", "p.hash", "p.size").join(named, ["hash", "said_at"], "left").join(earliest, "hash", "left")
+    earliest = originals.groupBy("hash").agg(
+        F.min(F.when(F.col("whole"), F.col("found"))).alias("same"),
+        # A passage that several messages hold, such as a notice under every mail, tells nothing.
+        F.when(F.count(F.lit(1)) == 1, F.min("found")).alias("holds"),
+    )
+    quotes = parsed.select("message_id", "sent_at", F.explode("quotes").alias("q")).select("message_id", "sent_at", "q.level", "q.said_at", F.get("q.passages", F.lit(0))["size"].alias("quoted"), F.explode("q.passages").alias("p"))
+    quotes = quotes.select("message_id", "sent_at", "level", "said_at", "quoted", "p.hash", "p.size").join(named, ["hash", "said_at"], "left").join(earliest, "hash", "left")
     quotes = quotes.withColumn("parent", F.coalesce(
         F.when(F.col("named") < sent, F.col("named")), F.when(F.col("same") < sent, F.col("same")),
         F.when((F.col("holds") < sent) & (F.col("size") >= TELLING_LENGTH), F.col("holds")),
     ))
-    matches = quotes.filter("parent IS NOT NULL").groupBy("message_id", "level", "parent").agg(F.max("size").alias("longest"), F.sum("size").alias("total"))
+    matches = quotes.filter("parent IS NOT NULL").groupBy("message_id", "level", "parent").agg(
+        F.max("size").alias("longest"), F.sum("size").alias("total"), F.max("quoted").alias("quoted"),
+        F.max((F.col("parent") == F.col("named")).cast("int")).alias("is_named"),
+    )
+    # If most of a quote was sent by nobody, the rest may stand in another mail by chance.
+    found = F.sum("total").over(Window.partitionBy("message_id", "level"))
+    matches = matches.withColumn("found", found).filter("is_named = 1 OR 2 * found >= quoted")
     parents = matches.groupBy("message_id").agg(F.max_by("parent.message_id", F.struct(-F.col("level"), "longest", "total", "parent")).alias("parent_id"))
 
     # Every message follows its ancestors in steps that double each round; those that have

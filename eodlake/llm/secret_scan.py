@@ -1,4 +1,4 @@
-"""Secrets in texts: a wide search for long tokens, and a random forest that drops false findings.
+"""Secrets in texts: a wide search for long tokens and assigned values, and a random forest that drops false findings.
 
 The forest looks at a finding's length, how its characters follow each other, how much of it
 is dictionary words, the file's path and the words beside it.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -24,6 +25,11 @@ HARMLESS_WORDS = frozenset("build checksum commit digest example hash id md5 rev
 # Parts of a path where keys are used, and where they are mostly invented.
 LIVE_PATHS, MOCK_PATHS = re.compile(r"env|config|deploy|settings|prod"), re.compile(r"test|example|fixture|mock|docs")
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/-]{16,}")
+# Whatever is assigned to a name with a credential word in it, or stands in quotes beside one.
+ASSIGNED = re.compile(
+    r"(?i)(?:auth|bearer|credential|key|passphrase|password|passwd|private|pwd|secret|token)[A-Za-z0-9_-]{0,20}"
+    r"""["']?(?:\s{0,3}(?:[:=]|=>|is)\s{0,3}(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'|([^\s"']{4,200}))|\s{1,3}(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'))"""
+)
 CONTEXT = 48
 # The forest learns from at most this many labelled findings, chosen by a hash of their place.
 TRAINING_ROWS = 20_000
@@ -70,9 +76,22 @@ class FindingFeatures:
         ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where ``text`` may hold a secret: values beside a credential word, and all other runs of 16 or more key characters with a digit."""
+    assigned = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    ends = dict(assigned)
+    runs = [m.span() for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
+    starts = sorted(ends)
+    for a, b in runs:
+        at = bisect_right(starts, a) - 1
+        if at < 0 or ends[starts[at]] < b:
+            ends[a] = b
+    return sorted(ends.items())
+
+
 def secret_candidates(docs: DataFrame, dictionary: Iterable[str]) -> DataFrame:
-    """(doc_id, start, length, sha256, features): every run of 16 or more key characters with a
-    digit in the texts of ``docs`` (doc_id, path, text). The finding itself is only
+    """(doc_id, start, length, sha256, features): every value beside a credential word, and every run of 16
+    or more key characters with a digit, in the texts of ``docs`` (doc_id, path, text). The finding itself is only
     returned as a digest. NULL texts hold none, and a NULL path counts as empty."""
     features = FindingFeatures(dictionary)
 
@@ -80,11 +99,9 @@ def secret_candidates(docs: DataFrame, dictionary: Iterable[str]) -> DataFrame:
         for frame in frames:
             rows = []
             for doc, path, text in zip(frame["doc_id"], frame["path"], frame["text"]):
-                for match in CANDIDATE.finditer(text):
-                    found, (a, b) = match[0], match.span()
-                    if any(map(str.isdigit, found)):
-                        numbers = features(found, text[max(0, a - CONTEXT):a], text[b:b + CONTEXT], path)
-                        rows.append((doc, a, b - a, hashlib.sha256(found.encode()).hexdigest(), numbers))
+                for a, b in candidate_spans(text):
+                    numbers = features(text[a:b], text[max(0, a - CONTEXT):a], text[b:b + CONTEXT], path)
+                    rows.append((doc, a, b - a, hashlib.sha256(text[a:b].encode()).hexdigest(), numbers))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "sha256", "features"])
 
     told = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path"), F.col("text").cast("string").alias("text"))

@@ -46,6 +46,32 @@ def test_secrets_are_told_from_identifiers(spark):
     assert train_secret_filter(found, labels.limit(0)) is None
 
 
+def test_short_passwords_are_judged(spark):
+    # Made-up credentials beside a credential word, and harmless values beside one.
+    rng = np.random.default_rng(3)
+    secrets = ["".join(rng.choice(list("abcdEFGH2345"), 9)) + "!" for _ in range(150)]
+    texts = [f'db_password = "{s}"' for s in secrets] + [f"password: {w}" for w in ["required", "unchanged", "optional"] * 50]
+    found = secret_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").selectExpr("*", "'' AS path"), ["required", "unchanged", "optional"])
+    spans = {r.doc_id: texts[r.doc_id][r.start:r.start + r.length] for r in found.collect()}
+    assert [spans[i] for i in range(150)] == secrets
+    labels = found.selectExpr("doc_id", "start", "CAST(doc_id < 150 AS int) AS is_secret").filter("doc_id % 2 = 0")
+    judged = judge_candidates(found, train_secret_filter(found, labels)).filter("doc_id % 2 = 1").collect()
+    assert {r.doc_id for r in judged if r.is_secret} == {i for i in range(150) if i % 2}
+
+
+def test_common_notices_link_nothing(spark):
+    # Made-up mail: two replies quote lost messages that end with the same notice as an invitation.
+    at, notice = dt.datetime(2024, 1, 1), "This message is confidential."
+    bodies = [
+        (1, f"Lunch on Friday?\n\n{notice}"), (2, f"Fine\n> The contract needs another signature before it goes out.\n>\n> {notice}"),
+        (3, f"Thanks\n> Your parcel has been held at the border since Monday.\n>\n> {notice}"), (4, f"Who has the keys to the cellar?\n\n{notice}"), (5, "Me\n> Who has the keys to the cellar?"),
+    ]
+    rows = [(i, at + dt.timedelta(minutes=i), b) for i, b in bodies]
+    for count in (3, 5):
+        got = quote_conversations(spark.createDataFrame(rows[:count], "message_id bigint, sent_at timestamp, body string")).collect()
+        assert {r.message_id: r.conversation_id for r in got} == {i: min(i, 4) for i in range(1, count + 1)}
+
+
 def test_conversations_from_quotes(spark):
     # Made-up mail. Message 3 answers 2; 4 quotes a lost message and below it 1.
     at = dt.datetime(2024, 1, 1)

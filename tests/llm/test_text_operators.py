@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from eodlake.llm.decontamination import benchmark_overlaps
 from eodlake.llm.line_dedup import remove_repeated_lines
 from eodlake.llm.near_dedup import dart_signature, near_duplicate_groups
@@ -68,11 +69,13 @@ def test_repeated_lines(spark):
 
 
 def test_passages_inside_paragraphs(spark):
-    passage = "It was late. Nobody came! Why not? The door stood open. Rain fell on the step."
-    texts = [(1, f"First of all, {passage} So it ended."), (2, f"Other words here. {passage} Another end."), (3, f"{passage}\nNew."), (4, "Why not? The door stood open."), (5, "下雨了。没有人。门开着。"), (6, "夜。下雨了。没有人。门开着。")]
+    passage = "It was very late. Nobody else came! Why ever not? The door stood wide open. Rain fell on the stone step."
+    texts = [(1, f"First of all, {passage} So it ended."), (2, f"Other words here. {passage} Another end."), (3, f"{passage}\nNew."), (4, "Why ever not? The door stood wide open."), (5, "昨天晚上下了很大的雨。街上一个人也没有看见。那扇门一直开着。"), (6, "夜。昨天晚上下了很大的雨。街上一个人也没有看见。那扇门一直开着。"),
+             (7, "One more. Who knows? Not me. And so on."), (8, "Another text. Who knows? Not me. And so on. It goes on.")]
     got = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(table(spark, texts)).collect()}
     assert got == {
-        1: (texts[0][1], 0), 2: ("Other words here. It was late. Another end.", 4), 3: ("New.", 5), 4: (texts[3][1], 0), 5: (texts[4][1], 0), 6: ("夜。", 3),
+        1: (texts[0][1], 0), 2: ("Other words here. It was very late. Another end.", 4), 3: ("New.", 5), 4: (texts[3][1], 0), 5: (texts[4][1], 0), 6: ("夜。", 3),
+        7: (texts[6][1], 0), 8: (texts[7][1], 0),  # too few words to be a passage
     }
 
 
@@ -109,6 +112,26 @@ def test_benchmark_overlaps_tolerate_any_two_changed_words(spark):
     assert {r.item_id for r in got} == {7}
 
 
+def test_short_benchmark_items(spark):
+    nine, six, four = prose(5, 9), prose(6, 6), prose(7, 4)
+    texts = [(i, " ".join([*prose(50 + i, 4), *nine[:i], "changed", *nine[i + 1:], *prose(80 + i, 4)])) for i in range(9)]
+    texts += [(20, " ".join(["a", *six, "b"])), (21, " ".join([*six[:3], "changed", *six[4:]])), (22, " ".join(four)), (23, " ".join(["changed", *nine[1:8], "changed"]))]
+    items = spark.createDataFrame([(1, " ".join(nine)), (2, " ".join(six)), (3, " ".join(four))], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(table(spark, texts), items).collect()}
+    assert got == {(i, 1) for i in range(9)} | {(20, 2)}
+
+
+def test_copies_leave_the_pipeline_whole(spark):
+    base = prose(8, 200)
+    near = [*base[:60], "changed", *base[61:140], "changed", *base[141:]]
+    docs = table(spark, [(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(base)), (4, " ".join(prose(9, 50))), (5, ""), (6, None)])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.text for r in corpus_pipeline.drop_near_copies(spark, kept, "").collect()} == {
+        1: " ".join(base), 4: " ".join(prose(9, 50)), 5: "", 6: None,
+    }
+
+
 def test_pieces_equal_the_library(model):
     library, own, rng = sentencepiece.SentencePieceProcessor(model_proto=model), PieceVocabulary(model), random.Random(5)
     texts = ["", " ", "  a  b ", "\n\t", "▁a", "é😀\x00", "=" * 300, " " * 200, "abab" * 90, "<s> 12.5%"]
