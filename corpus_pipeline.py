@@ -33,8 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cuts repeated passages out of the texts. A text that repeats in full becomes empty."""
-    cut = remove_repeated_lines(docs)
+    """Cuts repeated passages out of the texts. A document of which less than a fifth is left was a copy
+    of earlier ones, exact or near, and goes as a whole."""
+    size = F.coalesce(F.length("text"), F.lit(0))
+    cut = remove_repeated_lines(docs.withColumn("__length", size))
+    cut = cut.filter((F.col("lines_removed") == 0) | (5 * size >= F.col("__length")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
