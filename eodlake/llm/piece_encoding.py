@@ -3,14 +3,16 @@
 The text is cut where no piece can cross, before each white-space run, and every
 distinct word is encoded once per task. All new words of a batch are merged together
 in rounds over flat numpy arrays: look up the rank of each neighbouring pair, take
-each word's lowest rank, merge all its occurrences from the left, and compact.
+each word's lowest rank, merge all its occurrences from the left, and compact. Words
+that take many rounds are parted wherever no piece can cross any more, so that their
+distant parts merge in the same rounds.
 """
 
 from __future__ import annotations
 
 import codecs
 import hashlib
-import heapq
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -26,8 +28,8 @@ NEVER = np.iinfo(np.int64).max
 WORDS_HELD = 400_000
 # A batch of new words, in characters.
 CHARS_AT_ONCE = 2_000_000
-# Rounds that merge together; the few words that need more finish one by one.
-ROUNDS = 64
+# Words that are still merging after so many rounds are parted, and again after as many more.
+ROUNDS_BETWEEN_CUTS = 16
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -60,6 +62,14 @@ class PieceVocabulary:
             for p, i in self.piece.items() for k in range(1, len(p)) if p[:k] in self.piece and p[k:] in self.piece
         )
         self.pair_keys, self.pair_ranks, self.pair_pieces = (np.array(x, dtype=np.int64) for x in zip(*pairs, strict=True))
+        self.spelling = [*names, ""]
+        self.spelling[source.unk_id()] = ""
+        self._inside: set[str] | None = None
+        # If all runs of spaces share the last rank, they fill up from the left to the longest one.
+        runs = [p for p in self.piece if len(p) > 1 and not p.strip(SPACE)]
+        tied = {source.get_score(self.piece[p]) for p in runs} == {min(source.get_score(i) for i in self.piece.values())}
+        alone = not any(p.startswith(2 * SPACE) and p.strip(SPACE) for p in self.piece)
+        self.longest_run = max(map(len, runs)) if tied and alone else 0
         self.known: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,46 +86,40 @@ class PieceVocabulary:
         ranks[(word[at] != word[following]) | (following == at)] = NEVER
         return ranks, pieces
 
-    def _merge_one(self, symbols: list[int]) -> list[int]:
-        """The same merges for one word through a queue of pairs."""
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def push(places: list[int]) -> None:
-            places = [i for i in places if i >= 0 and after[i] < len(symbols)]
-            if places:
-                left, right = ([symbols[i] for i in places], [symbols[after[i]] for i in places])
-                ranks, pieces = self._ranks(np.array(left), np.array(right))
-                for entry in zip(ranks.tolist(), places, left, right, pieces.tolist(), strict=True):
-                    if entry[0] != NEVER:
-                        heapq.heappush(queue, entry)
-
-        push(list(range(len(symbols))))
-        while queue:
-            _, i, left, right, piece = heapq.heappop(queue)
-            j = after[i]
-            if symbols[i] != left or j >= len(symbols) or symbols[j] != right:
-                continue
-            symbols[i], symbols[j], after[i] = piece, -1, after[j]
-            if after[i] < len(symbols):
-                before[after[i]] = i
-            push([before[i], i])
-        return [s for s in symbols if s >= 0]
+    def _crossable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether any piece could still cover the border between two neighbouring symbols.
+
+        Such a piece would hold the two symbols' characters side by side."""
+        if self._inside is None:
+            self._inside = {p[i:j] for p in self.piece for i in range(len(p)) for j in range(i + 2, len(p) + 1)}
+        keys, at = np.unique(left * self.count + right, return_inverse=True)
+        spelling, inside = self.spelling, self._inside
+        pairs = zip((keys // self.count).tolist(), (keys % self.count).tolist(), strict=True)
+        return np.array([spelling[a] + spelling[b] in inside for a, b in pairs], dtype=bool)[at]
 
     def merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merges the flat ``symbols`` of many words; ``word`` holds each one's word, ascending."""
         done: list[tuple[np.ndarray, np.ndarray]] = []
-        ranks, pieces = self._pairs(symbols, word, np.arange(len(symbols)))
-        for _ in range(ROUNDS):
+        given, place = word, np.arange(len(symbols))
+        if self.longest_run and len(symbols):
+            # Spaces stand at the start of a word only, so a full run of them never meets the next one.
+            first = np.append(True, word[1:] != word[:-1])
+            offset = place - np.maximum.accumulate(np.where(first, place, 0))
+            word = np.cumsum(first | ((symbols == self.piece[SPACE]) & (offset % self.longest_run == 0)))
+        ranks, pieces = self._pairs(symbols, word, place)
+        for turn in itertools.count(1):
             if not len(symbols):
                 break
+            if turn % ROUNDS_BETWEEN_CUTS == 0:
+                cut = (word[1:] != word[:-1]) | ~self._crossable(symbols[:-1], symbols[1:])
+                word = np.append(0, np.cumsum(cut))
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(word)))
             lowest = np.minimum.reduceat(ranks, starts)
             if (lowest == NEVER).any():
                 left = np.repeat(lowest != NEVER, sizes)
-                done.append((symbols[~left], word[~left]))
-                symbols, word, ranks, pieces = symbols[left], word[left], ranks[left], pieces[left]
+                done.append((symbols[~left], place[~left]))
+                symbols, word, place, ranks, pieces = (x[left] for x in (symbols, word, place, ranks, pieces))
                 sizes, lowest = sizes[lowest != NEVER], lowest[lowest != NEVER]
                 if not len(symbols):
                     break
@@ -143,16 +147,13 @@ class PieceVocabulary:
             symbols[at] = pieces[at]
             stay = np.ones(len(symbols), dtype=bool)
             stay[at + 1] = False
-            symbols, word, ranks, pieces = symbols[stay], word[stay], ranks[stay], pieces[stay]
+            symbols, word, place, ranks, pieces = (x[stay] for x in (symbols, word, place, ranks, pieces))
             at -= np.arange(len(at))  # where the merged symbols are now
             new = np.concatenate([at, at[at > 0] - 1])
             ranks[new], pieces[new] = self._pairs(symbols, word, new)
-        for w in np.unique(word).tolist():
-            rest = self._merge_one(symbols[word == w].tolist())
-            done.append((np.array(rest, dtype=np.int64), np.full(len(rest), w)))
-        symbols, word = (np.concatenate([d[i] for d in done] or [symbols]) for i in (0, 1))
-        order = np.argsort(word, kind="stable")
-        return symbols[order], word[order]
+        symbols, place = (np.concatenate([d[i] for d in done] or [symbols]) for i in (0, 1))
+        order = np.argsort(place)
+        return symbols[order], given[place[order]]
 
     def _learn(self, words: list[str]) -> None:
         """Adds the ids of new ``words``, as little-endian 32-bit integers, to the known ones.

@@ -142,6 +142,14 @@ def test_pieces_equal_the_library(model):
         assert own.decode(want) == library.decode(want)
 
 
+def test_long_unbroken_texts_equal_the_library(model):
+    library, own, rng = sentencepiece.SentencePieceProcessor(model_proto=model), PieceVocabulary(model), random.Random(6)
+    texts = ["".join(rng.choice(letters) for _ in range(60_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoinshr", "aé漢字日本,.-0")]
+    texts += [" " * n + end for n in (31, 32, 33, 50_000) for end in ("", "x", "漢", "\n")] + ["ab" * 30_000, "-" * 40_001]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode(text, add_bos=True, add_eos=True), (text[:20], len(text))
+
+
 def test_null_text_is_encoded_as_empty(spark, model):
     rows = encode_documents(table(spark, [(1, None), (2, "")]), model).collect()
     assert [r.token_ids for r in rows] == [[1, 2], [1, 2]]
