@@ -158,18 +158,29 @@ def _joining_links(table: pa.Table) -> pa.Table:
 def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between texts of one bucket (band, key) but of different components.
 
-    Buckets with the same texts are looked at once. A bucket is cut into blocks of
-    about ``BLOCK_BYTES``, and every two blocks meet in a group of their own.
+    Buckets with the same texts are looked at once. A bucket over ``BLOCK_BYTES`` is cut
+    into blocks of about that size, those of its largest component first. Every two
+    blocks meet in a group of their own, except two of the largest component. So one odd text in
+    a large bucket meets each of the others once, and they do not meet again.
     """
     sized = placed.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
-    split = sized.groupBy("band", "key").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.sum("bytes").alias("bytes"),
-        F.bit_xor(F.xxhash64("id")).alias("x1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("x2"),
-    ).filter("lo < hi").dropDuplicates(["x1", "x2"])
-    blocks = split.select("band", "key", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    met = placed.join(blocks, ["band", "key"]).withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    parts = sized.groupBy("band", "key", "component").agg(
+        F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("id")).alias("x1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("x2")
+    )
+    split = parts.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("components"), F.sum("bytes").alias("bytes"), F.max(F.struct("bytes", "component")).alias("top"),
+        F.bit_xor("x1").alias("x1"), F.bit_xor("x2").alias("x2"),
+    ).filter("components > 1").dropDuplicates(["x1", "x2"])
+    cut = F.col("bytes") > BLOCK_BYTES
+    blocks = split.select(
+        "band", "key", F.when(cut, F.col("top.component")).alias("main"),
+        F.when(cut, F.ceil(F.col("top.bytes") / BLOCK_BYTES)).otherwise(0).cast("int").alias("first"),
+        F.when(cut, F.ceil((F.col("bytes") - F.col("top.bytes")) / BLOCK_BYTES)).otherwise(1).cast("int").alias("rest"),
+    )
+    inside, place = F.col("component").eqNullSafe(F.col("main")), F.xxhash64("id")
+    met = placed.join(blocks, ["band", "key"]).select(
+        "*", F.when(inside, F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "rest")).cast("int").alias("own"),
+        F.explode(F.sequence(F.when(inside, F.col("first")).otherwise(0), F.col("first") + F.col("rest") - 1)).alias("other"),
     )
     met = met.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component")
     return met.join(sets, "id").groupBy("band", "key", "i", "j").applyInArrow(_joining_links, "a long, b long")

@@ -1,15 +1,17 @@
 """Near-duplicate vectors through an inverted multi-index.
 
 Vectors are cut into halves, and each half has its own codebook. The pairs of nearest
-centroids form a grid of cells that the vectors are filed in. Every vector visits the
-cells that it would fall into after a move of limited length, chosen so that a
-near copy is in one of the visited cells with the wanted probability. It is then
-compared with the vectors filed there.
+centroids form a grid of cells that the vectors are filed in. Every vector visits cells
+from the nearest on: a queue walks its two lists of centroids, sorted by how far the
+vector would have to move to fall to each. It stops at a distance chosen so that a near copy
+is in one of the visited cells with the wanted probability. The vector is then compared with
+those filed there.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import math
 from collections.abc import Iterator
 
@@ -27,6 +29,9 @@ SIMILARITY = 0.98
 RECALL = 0.99999
 # The codebooks are fitted on at most this many vectors; every vector is indexed.
 SAMPLE_ROWS = 20_000
+# Distinct vectors for each cell of the grid, on average. A codebook has at most an eighth of the sample's size,
+# which is enough for some three billion distinct vectors.
+CELL_ROWS = 500
 # Vectors that one task compares with as many others.
 BLOCK_ROWS = 2_048
 
@@ -35,49 +40,66 @@ def fit_codebook(points: np.ndarray, size: int) -> np.ndarray:
     """Centroids of ``points`` by a few rounds of k-means from evenly spaced rows."""
     centroids = points[np.linspace(0, len(points) - 1, size).astype(int)].copy()
     for _ in range(8):
-        near = np.argmin((centroids**2).sum(1) - 2 * points @ centroids.T, axis=1)
+        length = (centroids**2).sum(1)
+        near = np.concatenate([np.argmin(length - 2 * points[i:i + 1024] @ centroids.T, axis=1) for i in range(0, len(points), 1024)])
         for c in np.unique(near):
             centroids[c] = points[near == c].mean(0)
     return np.unique(centroids, axis=0)
 
 
-def _moves(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """How far each point must at least move to be nearest to each centroid: the distance
-    to the farthest of the planes that part the centroid from the others."""
-    away = (centroids**2).sum(1) - 2 * points @ centroids.T
-    apart = 2 * np.sqrt(np.maximum(((centroids[:, None] - centroids[None]) ** 2).sum(-1), 1e-30))
-    out = np.zeros_like(away)
-    for k in range(len(centroids)):
-        other = np.arange(len(centroids)) != k
-        if other.any():
-            out[:, k] = np.maximum(0, ((away[:, [k]] - away[:, other]) / apart[k, other]).max(1))
-    return out
+class Codebook:
+    """The centroids of one half, with the distances between them."""
+
+    def __init__(self, centroids: np.ndarray):
+        self.centroids, self.length = centroids, (centroids**2).sum(1)
+        self.apart = 2 * np.sqrt(np.maximum([((centroids - c) ** 2).sum(1) for c in centroids], 1e-30))
+
+    def moves(self, points: np.ndarray, reach: float) -> list[list[tuple[float, int]]]:
+        """For each point the centroids within ``reach``, nearest first, each with the squared distance that
+        the point must at least move to be nearest to it: that to the farthest of the planes
+        which part this centroid from the others."""
+        away = self.length - 2 * points @ self.centroids.T
+        home = np.argmin(away, 1)
+        # The plane towards the nearest centroid alone rules most of the others out.
+        least = (away - away[np.arange(len(away)), home][:, None]) / self.apart[home]
+        out: list[list[tuple[float, int]]] = []
+        for lengths, possible in zip(away, least**2 <= reach, strict=True):
+            near = np.flatnonzero(possible)
+            cost = np.maximum(0, ((lengths[near, None] - lengths) / self.apart[near]).max(1)) ** 2
+            out.append(sorted((c, k) for c, k in zip(cost.tolist(), near.tolist(), strict=True) if c <= reach))
+        return out
 
 
 class MultiIndex:
     """The grid of cells of two codebooks."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray):
-        self.left, self.right = left, right
+        self.left, self.right = Codebook(left), Codebook(right)
         dims = left.shape[1] + right.shape[1]
         # A unit vector with this similarity lies at most so far away (squared), and only part of
         # a random difference points towards a given cell.
         part = 1 - (1 - RECALL) ** (2 / (dims - 2)) if dims > 2 else 1.0
         self.reach = (2 - 2 * SIMILARITY) * part + 1e-12
 
-    def visited(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own cell, and the cells it visits as a boolean table."""
-        half = self.left.shape[1]
-        a, b = _moves(unit[:, :half], self.left), _moves(unit[:, half:], self.right)
-        cost = (a**2)[:, :, None] + (b**2)[:, None, :]
-        cost = cost.reshape(len(unit), -1)
-        home = np.argmin(a, 1) * len(self.right) + np.argmin(b, 1)
-        visits = cost <= self.reach
-        visits[np.arange(len(unit)), home] = True
-        return home, visits
-
-
-def _compare(index: MultiIndex, table: pa.Table) -> pa.Table:
+    def visits(self, unit: np.ndarray) -> list[list[int]]:
+        """The cells that each vector visits, in order of distance. The first is its own."""
+        half = self.left.centroids.shape[1]
+        halves = self.left.moves(unit[:, :half], self.reach), self.right.moves(unit[:, half:], self.reach)
+        return [self._walk(a, b) for a, b in zip(*halves, strict=True)]
+
+    def _walk(self, a: list[tuple[float, int]], b: list[tuple[float, int]]) -> list[int]:
+        cells, queue = [], [(a[0][0] + b[0][0], 0, 0)]
+        while queue and queue[0][0] <= self.reach:
+            _, i, j = heapq.heappop(queue)
+            cells.append(a[i][1] * len(self.right.centroids) + b[j][1])
+            if j + 1 < len(b):
+                heapq.heappush(queue, (a[i][0] + b[j + 1][0], i, j + 1))
+            if j == 0 and i + 1 < len(a):
+                heapq.heappush(queue, (a[i + 1][0] + b[0][0], i + 1, 0))
+        return cells
+
+
+def _compare(table: pa.Table) -> pa.Table:
     """Links between the visitors and the residents of one block of a cell: for each linked
     vector its number of links and the smallest id it is connected with here."""
     resident = table["resident"].to_numpy()
@@ -90,7 +112,9 @@ def _compare(index: MultiIndex, table: pa.Table) -> pa.Table:
     if not len(q):
         return pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "root")})
     # A resident that does not visit the visitor's own cell learns of the link here.
-    one_way = linked & ~index.visited(unit[p])[1][:, index.visited(unit[q])[0]].T
+    homes, home = np.unique(table["home"].to_numpy()[q], return_inverse=True)
+    comes = np.array([np.isin(homes, cells) for cells in table["cells"].take(p).to_pylist()])
+    one_way = linked & ~comes[:, home].T
     root_q, root_p, last = ids[q], ids[p], None
     while last is None or (root_p != last).any():
         last = root_p
@@ -103,7 +127,7 @@ def _compare(index: MultiIndex, table: pa.Table) -> pa.Table:
     })
 
 
-def similar_vectors(vectors: DataFrame) -> DataFrame:
+def similar_vectors(vectors: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vec_id of ``vectors`` (vec_id, embedding, label).
 
     Vectors of one label are linked when their cosine, in double precision, is at least
@@ -114,7 +138,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     whose label is NULL, has no links. Shorter vectors are filled up with zeros.
     Equal vectors of a label are indexed once. Repeated rows count once and rows
     without a vec_id are left out. Other columns are not read. Empty input gives an empty
-    result.
+    result. ``cell_rows`` is the wanted number of distinct vectors for each cell.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("string").alias("label"))
@@ -145,29 +169,30 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     if not len(sample):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     points = np.frombuffer(b"".join(map(bytes, sample)), dtype=np.float64).reshape(len(sample), dims)
-    size = int(np.clip(math.sqrt(nodes.count() / 500), 1, min(128, len(sample))))
-    index = MultiIndex(fit_codebook(points[:, :dims // 2], size), fit_codebook(points[:, dims // 2:], size))
+    size = int(np.clip(math.sqrt(nodes.count() / cell_rows), 1, max(1, len(sample) // 8)))
+    books = fit_codebook(points[:, :dims // 2], size), fit_codebook(points[:, dims // 2:], size)
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = MultiIndex(*books)
         for whole in frames:
             for start in range(0, len(whole), 256):
                 frame = whole.iloc[start:start + 256]
-                home, visits = index.visited(np.frombuffer(b"".join(map(bytes, frame["unit"])), dtype=np.float64).reshape(len(frame), dims))
-                yield frame.assign(home=home, cells=[np.flatnonzero(v) for v in visits])
+                cells = index.visits(np.frombuffer(b"".join(map(bytes, frame["unit"])), dtype=np.float64).reshape(len(frame), dims))
+                yield frame.assign(home=[c[0] for c in cells], cells=cells)
 
     filed = nodes.drop("same").mapInPandas(visit, "label string, node long, copies long, unit binary, home long, cells array<long>")
-    visits = filed.select("*", F.explode("cells").alias("cell")).drop("cells").checkpoint()
+    visits = filed.select("*", F.explode("cells").alias("cell")).checkpoint()
     sizes = visits.groupBy("label", "cell").agg(F.count(F.lit(1)).alias("v"), F.count_if(F.col("cell") == F.col("home")).alias("r")).filter("r > 0")
     sizes = sizes.select("label", "cell", *[F.ceil(F.col(c) / BLOCK_ROWS).cast("int").alias(c) for c in ("v", "r")])
     near = visits.join(sizes, ["label", "cell"])
-    columns = ["label", "cell", "node", "copies", "unit"]
+    columns = ["label", "cell", "node", "copies", "unit", "home", "cells"]
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         return df.select(*columns, F.lit(own == "r").alias("resident"), F.pmod(F.xxhash64("node"), own).cast("int").alias(f"{own}_block"),
                          F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
 
     met = dealt(near, "v", "r").unionByName(dealt(near.filter("cell = home"), "r", "v"))
-    found = met.groupBy("label", "cell", "v_block", "r_block").applyInArrow(lambda t: _compare(index, t), "node long, links long, root long").checkpoint()
+    found = met.groupBy("label", "cell", "v_block", "r_block").applyInArrow(_compare, "node long, links long, root long").checkpoint()
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "root"))
     result = nodes.select("label", "same", "node", "copies").join(links, "node", "left").join(groups, "node", "left")

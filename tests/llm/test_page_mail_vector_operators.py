@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from eodlake.llm.quote_threads import quote_conversations
 from eodlake.llm.secret_scan import judge_candidates, secret_candidates, train_secret_filter
 from eodlake.llm.url_filters import filter_captures
-from eodlake.llm.vector_dedup import similar_vectors
+from eodlake.llm.vector_dedup import MultiIndex, fit_codebook, similar_vectors
 
 
 def day(n: int) -> dt.date:
@@ -101,7 +102,8 @@ def test_conversations_from_trimmed_quotes(spark):
     assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 1, 7: None}
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("cell_rows", [500, 4])
+def test_vector_links_equal_brute_force(spark, cell_rows):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(700, 16))
     near = base[:250] / np.linalg.norm(base[:250], axis=1, keepdims=True)
@@ -111,7 +113,7 @@ def test_vector_links_equal_brute_force(spark):
     label = np.concatenate([np.arange(700) % 3, np.arange(250) % 3, np.arange(40) % 3, np.arange(10) % 3])
     odd = [(2000, None, 1), (2001, [0.0] * 16, 1), (2002, [1.0, None], 1), (2003, [float("nan")] * 16, 1), (2004, x[0].tolist(), None), (2005, [], 1)]
     rows = [(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(x, label, strict=True))]
-    got = similar_vectors(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int")).collect()
+    got = similar_vectors(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int"), cell_rows).collect()
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.98) & (label[:, None] == label[None])
     np.fill_diagonal(links, False)
@@ -121,3 +123,18 @@ def test_vector_links_equal_brute_force(spark):
         component = lower
     assert {r.vec_id: r.component_id for r in got if r.vec_id < len(x)} == dict(enumerate(component.tolist()))
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
+
+
+def test_near_copies_are_in_visited_cells():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    shift = rng.normal(size=x.shape)
+    shift -= (shift * x).sum(1, keepdims=True) * x
+    cosine = rng.uniform(0.98, 0.985, (len(x), 1))
+    near = cosine * x + np.sqrt(1 - cosine**2) * shift / np.linalg.norm(shift, axis=1, keepdims=True)
+    index = MultiIndex(fit_codebook(x[:, :16], 48), fit_codebook(x[:, 16:], 48))
+    visits, homes = index.visits(x), [cells[0] for cells in index.visits(near)]
+    assert len(set(homes)) > 1500
+    assert np.mean([len(cells) for cells in visits]) < 48 * 48 / 4
+    assert sum(home in cells for home, cells in zip(homes, visits, strict=True)) >= len(x) - 1

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from eodlake.llm import near_dedup
 from eodlake.llm.decontamination import benchmark_overlaps
 from eodlake.llm.line_dedup import remove_repeated_lines
 from eodlake.llm.near_dedup import dart_signature, near_duplicate_groups
@@ -56,6 +57,19 @@ def test_near_duplicate_groups(spark):
     } | {10 + i: (1, False) for i in range(20)}
 
 
+def test_links_across_the_blocks_of_a_large_bucket(spark, monkeypatch):
+    # 30 texts of one component, then 12 of their own; every third of these is like a text of the large one or like the next.
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 2_000)
+    held = [set(range(100 * i, 100 * i + 40)) for i in range(42)]
+    for i in range(30, 42, 3):
+        held[i] = {*list(held[i - 30])[:38], 9_000 + i}
+        held[i + 1] = {*list(held[i + 2])[:38], 9_000 + i}
+    shingles = [(i, bytearray(np.sort(np.array([*h], dtype=np.uint64)).tobytes())) for i, h in enumerate(held)]
+    placed = spark.createDataFrame([(0, 7, i, max(0, i - 29)) for i in range(42)], "band int, key bigint, id bigint, component bigint")
+    found = near_dedup._links_across(placed, spark.createDataFrame(shingles, "id bigint, shingles binary")).collect()
+    assert {(r.a, r.b) for r in found} == {(i - 30, i) for i in range(30, 42, 3)} | {(i + 1, i + 2) for i in range(30, 42, 3)}
+
+
 def test_repeated_lines(spark):
     texts = [
         (1, "a\nb\nc\nd\nown 1"), (2, "own 2\n a\nb \n\nc\nd\nlast"), (3, "a\nb"), (4, "a\nb"), (5, None), (6, ""), (7, "a\nb\nc\nd\nown 1"),
