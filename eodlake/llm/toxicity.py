@@ -60,17 +60,18 @@ class ToxicityModel:
 def _fit(rows: pd.DataFrame) -> pd.DataFrame:
     toxic = rows["toxic"].to_numpy(dtype=np.float64)
     sets = [np.frombuffer(b, dtype=np.int32) for b in rows["features"]]
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    flat = np.concatenate(sets) if sets else np.empty(0, dtype=np.int32)
     positive, negative = toxic.sum(), len(toxic) - toxic.sum()
     weights, bias = np.zeros(FEATURES), np.log((positive + 1) / (negative + 1))
     if positive and negative:
-        p = np.bincount(flat, weights=toxic[row], minlength=FEATURES) + 1
-        q = np.bincount(flat, weights=1 - toxic[row], minlength=FEATURES) + 1
+        # Counted text by text, as most n-grams turn out to tell nothing and never need to lie side by side.
+        p, q = np.ones(FEATURES), np.ones(FEATURES)
+        for label, found in zip(toxic, sets):
+            p[found] += label
+            q[found] += 1 - label
         ratio = np.log(p / (positive + 2)) - np.log(q / (negative + 2))
         ratio[np.abs(ratio) < CLEAR * np.sqrt(1 / p + 1 / q)] = 0
-        used = ratio[flat] != 0
-        row, flat = row[used], flat[used]
+        sets = [found[ratio[found] != 0] for found in sets]
+        row, flat = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
         scale, w, first, second = ratio[flat], np.zeros(FEATURES + 1), 0.0, 0.0
         w[-1] = bias
         for step in range(1, STEPS + 1):

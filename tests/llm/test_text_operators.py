@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 
@@ -16,7 +18,7 @@ from eodlake.llm.line_dedup import remove_repeated_lines
 from eodlake.llm.near_dedup import dart_signature, near_duplicate_groups
 from eodlake.llm.piece_encoding import PieceVocabulary, encode_documents
 from eodlake.llm.sharding import shard_documents
-from eodlake.llm.toxicity import train_toxicity
+from eodlake.llm.toxicity import _fit, train_toxicity
 
 DOCS = "doc_id bigint, text string, id string, words int"  # two columns more, named as inside the operators
 
@@ -183,6 +185,19 @@ def test_toxicity_on_texts_it_never_saw(spark):
     assert train_toxicity(docs, labels.limit(0)).probability("vexword") == 0.5
 
 
+def test_toxicity_fit_needs_little_more_memory_than_its_rows():
+    # Made-up feature sets: most say nothing about the label, feature 7 stands in all toxic rows.
+    draw = np.random.default_rng(5)
+    sets = [np.union1d(draw.integers(8, 1 << 18, 20_000), [7] if i % 2 else []).astype(np.int32) for i in range(400)]
+    rows = pd.DataFrame({"toxic": [i % 2 for i in range(400)], "features": [s.tobytes() for s in sets]})
+    tracemalloc.start()
+    fitted = _fit(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(fitted["weights"][0], dtype=np.float32)[7] > 0
+    assert peak < 3 * rows["features"].map(len).sum()
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [(i, f"text {i // 4}\nline {i // 20}") for i in range(800)] + [(None, None), (900, ""), (900, "")]
     rows = shard_documents(table(spark, texts), 8).collect()
