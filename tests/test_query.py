@@ -53,3 +53,10 @@ def test_export_formats_round_trip(spark, lake_tiny, scratch):
     read = [r for p in glob.glob(f"{scratch}/csv/part-*.csv") for r in csv.DictReader(open(p, encoding="utf-8"))]
     as_text = sorted((d, s, "" if c is None else repr(c), "" if v is None else str(v)) for d, s, c, v in rows)
     assert sorted((r["date"], r["symbol"], r["close"], r["volume"]) for r in read) == as_text
+
+
+def test_json_export_ends_a_file_before_its_array_grows_long(spark, scratch):
+    qo.export_results(spark.range(0, 35_000, 1, 1), f"{scratch}/js", "json", array_bytes=100_000)
+    arrays = [json.loads(open(p, encoding="utf-8").read()) for p in glob.glob(f"{scratch}/js/part-*")]
+    assert len(arrays) > 2
+    assert sorted(x["id"] for a in arrays for x in a) == list(range(35_000))
