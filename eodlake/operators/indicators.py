@@ -1,24 +1,21 @@
 """Technical indicators per series, every bar.
 
-Frames count bars, not calendar days. Sliding aggregates (moving averages,
-channels, bands, true-range means) are Spark window frames over the series
-key; where all indicators are wanted, those over 60 bars and more join the
-per-series pass described next. The exponential recurrences (EMA, MACD signal, RSI smoothing) are not
-window aggregates: each output depends on the previous output, so they run
-once per series in an Arrow-batched ``applyInPandas``. The window frames run
-first and the pandas step groups on the same key, so it reuses their
-partitioning: the whole indicator table costs one hash exchange on
-(market, symbol). Spark cannot see the partitioning of a pandas step's
-output, so everything that needs the series order (including the previous
-bar's MACD pair and the last-bar flag) is settled before or inside it.
+Frames count bars, not calendar days. Single indicators over short frames are Spark window
+frames over the series key. The exponential recurrences (EMA, MACD signal, RSI smoothing) are not
+window aggregates: each output depends on the previous output. They, and all
+indicators where the whole table is wanted, come from one Arrow pass over series that Spark
+has partitioned and sorted: one hash exchange on (market, symbol) in all. A batch holds
+many series, so a series costs no call of its own, and each bar a few array steps whatever
+a frame's length. Spark cannot see the partitioning of that pass's output, so everything that needs the
+series order (including the previous bar's MACD pair) is settled before or inside it.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -31,12 +28,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMA_PERIODS = (5, 10, 20, 60, 120, 240)
 CHANNEL_PERIODS = (20, 60, 252)
-# Frames long enough to be computed in the per-series pass when all indicators are wanted.
-LONG_SMA_PERIODS = (60, 120, 240)
-LONG_CHANNEL_PERIODS = (60, 252)
-LONG_FRAME_COLUMNS = [f"sma_{n}" for n in LONG_SMA_PERIODS] + [
-    f"{side}_{n}" for n in LONG_CHANNEL_PERIODS for side in ("high", "low")
-]
 
 RECURRENCE_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal", "macd_hist", "rsi_14"]
 # The previous bar's MACD pair, for the crosses; filled in the same pass.
@@ -63,125 +54,125 @@ def full(agg, col: str | Column, n: int, partition=("market", "symbol")) -> Colu
     return F.when(F.count(c).over(frame) == n, agg(c).over(frame))
 
 
-def ewm_recursive(values: np.ndarray, alpha: float) -> np.ndarray:
-    """y[0] = x[0], y[t] = (1 - alpha) * y[t-1] + alpha * x[t]; leading NaNs
-    are skipped, so the seed is the first present value."""
-    out = pd.Series(values, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy()
+def _earlier(values: np.ndarray, bar: np.ndarray, n: int = 1) -> np.ndarray:
+    """The value ``n`` bars before in the same series, NaN where there is none."""
+    out = np.full(len(values), np.nan)
+    out[n:] = values[: max(0, len(values) - n)]
+    out[bar <= n] = np.nan
     return out
 
 
-def recurrence_arrays(close: np.ndarray) -> dict[str, np.ndarray]:
-    """EMA 12 and 26, MACD line, signal and histogram, RSI 14 and the previous
-    bar's MACD pair for one date-sorted series of closes (seeded at its
-    first bar)."""
-    close = np.asarray(close, dtype="float64")
-    ema12 = ewm_recursive(close, 2.0 / 13.0)
-    ema26 = ewm_recursive(close, 2.0 / 27.0)
+def _frames(join: np.ufunc, values: np.ndarray, bar: np.ndarray, *periods: int) -> list[np.ndarray]:
+    """``join`` (add, maximum or minimum) over this bar and the n-1 before for each n of the rising ``periods``,
+    NaN unless all n values exist. A frame is put together from the next shorter one, as in ``with_frames``."""
+    found, size = [], 1
+    for n in periods:
+        total = values
+        for place in sorted({*range(0, n - size, size), n - size} - {0}):
+            total = join(total, _earlier(values, bar, place))
+        found.append(total)
+        values, size = total, n
+    return found
+
+
+def _recursive(values: np.ndarray, bar: np.ndarray, alpha: float) -> np.ndarray:
+    """y[0] = x[0], y[t] = (1 - alpha) * y[t-1] + alpha * x[t] in each series; leading NaNs
+    are skipped, so the seed is the first present value. A constant series stays exactly constant."""
+    out, y, keep = [], np.nan, 1.0 - alpha
+    for x, first in zip(values.tolist(), (bar == 1).tolist()):
+        if first or y != y:
+            y = x
+        elif x != y:
+            y = keep * y + alpha * x
+        out.append(y)
+    return np.array(out, dtype="float64")
+
+
+def recurrence_arrays(bars: dict[str, np.ndarray], bar: np.ndarray) -> dict[str, np.ndarray]:
+    """EMA 12 and 26, MACD line, signal and histogram, RSI 14 and the previous bar's MACD pair.
+
+    The arrays hold whole series one after the other, each by date; ``bar`` numbers a series' bars from 1."""
+    close = bars["close"]
+    ema12, ema26 = _recursive(close, bar, 2.0 / 13.0), _recursive(close, bar, 2.0 / 27.0)
     macd = ema12 - ema26
-    signal = ewm_recursive(macd, 2.0 / 10.0)
-    change = np.empty_like(close)
-    change[:1] = np.nan
-    change[1:] = close[1:] - close[:-1]
-    gain = ewm_recursive(np.where(np.isnan(change), np.nan, np.maximum(change, 0.0)), 1.0 / 14.0)
-    loss = ewm_recursive(np.where(np.isnan(change), np.nan, np.maximum(-change, 0.0)), 1.0 / 14.0)
+    signal = _recursive(macd, bar, 2.0 / 10.0)
+    change = close - _earlier(close, bar)
+    gain = _recursive(np.maximum(change, 0.0), bar, 1.0 / 14.0)
+    loss = _recursive(np.maximum(-change, 0.0), bar, 1.0 / 14.0)
     with np.errstate(divide="ignore", invalid="ignore"):
         rsi = np.where(loss > 0, 100.0 - 100.0 / (1.0 + gain / loss), np.where(gain > 0, 100.0, np.nan))
-    rsi[: min(14, len(rsi))] = np.nan
-    prev_macd = np.concatenate([[np.nan], macd[:-1]]) if len(macd) else macd
-    prev_signal = np.concatenate([[np.nan], signal[:-1]]) if len(signal) else signal
+    rsi[bar <= 14] = np.nan
     return {
         "ema_12": ema12, "ema_26": ema26, "macd": macd, "macd_signal": signal, "macd_hist": macd - signal,
-        "rsi_14": rsi, "prev_macd": prev_macd, "prev_macd_signal": prev_signal,
+        "rsi_14": rsi, "prev_macd": _earlier(macd, bar), "prev_macd_signal": _earlier(signal, bar),
     }
 
 
-def recurrences(frame: pd.DataFrame) -> pd.DataFrame:
-    """``recurrence_arrays`` as columns of a date-sorted pandas series."""
-    return frame.assign(**recurrence_arrays(frame["close"].to_numpy(dtype="float64")))
+def indicator_arrays(bars: dict[str, np.ndarray], bar: np.ndarray) -> dict[str, np.ndarray]:
+    """``recurrence_arrays`` and all indicators over frames, with the true range and the previous close."""
+    close, high, low = bars["close"], bars["high"], bars["low"]
+    out = recurrence_arrays(bars, bar)
+    out |= {f"sma_{n}": total / n for n, total in zip(SMA_PERIODS, _frames(np.add, close, bar, *SMA_PERIODS))}
+    out |= {f"high_{n}": top for n, top in zip(CHANNEL_PERIODS, _frames(np.maximum, high, bar, *CHANNEL_PERIODS))}
+    out |= {f"low_{n}": bottom for n, bottom in zip(CHANNEL_PERIODS, _frames(np.minimum, low, bar, *CHANNEL_PERIODS))}
+    out |= {f"volume_ma_{n}": total / n for n, total in zip((5, 20), _frames(np.add, bars["volume"], bar, 5, 20))}
+    [high9], [low9] = _frames(np.maximum, high, bar, 9), _frames(np.minimum, low, bar, 9)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        kd_k = np.where(high9 != low9, (close - low9) / (high9 - low9) * 100.0, np.nan)
+    middle = out["sma_20"]
+    band = 2.0 * np.sqrt(sum((_earlier(close, bar, i) - middle) ** 2 for i in range(20)) / 19)
+    prev_close = _earlier(close, bar)
+    true_range = np.fmax(high - low, np.fmax(np.abs(high - prev_close), np.abs(low - prev_close)))
+    return out | {
+        "kd_k": kd_k, "kd_d": _frames(np.add, kd_k, bar, 3)[0] / 3,
+        "bb_middle": middle, "bb_upper": middle + band, "bb_lower": middle - band,
+        "true_range": true_range, "atr_14": _frames(np.add, true_range, bar, 14)[0] / 14, "prev_close": prev_close,
+        "prev_high_20": _earlier(out["high_20"], bar), "prev_low_20": _earlier(out["low_20"], bar),
+    }
 
 
-def long_frame_arrays(close: np.ndarray, high: np.ndarray, low: np.ndarray) -> dict[str, np.ndarray]:
-    """Averages and channels over long frames of one date-sorted series, NaN until a frame is
-    full. Rolling sums and extremes cost the same per bar whatever the frame's length; a Spark
-    window frame would aggregate up to 252 bars anew for each bar."""
-    close, high, low = (pd.Series(values, dtype="float64") for values in (close, high, low))
-    out = {f"sma_{n}": close.rolling(n).mean().to_numpy() for n in LONG_SMA_PERIODS}
-    for n in LONG_CHANNEL_PERIODS:
-        out[f"high_{n}"] = high.rolling(n).max().to_numpy()
-        out[f"low_{n}"] = low.rolling(n).min().to_numpy()
-    return out
+def _series_pass(
+    bars: DataFrame, partition: tuple[str, ...], inputs: list[str], arrays: Callable[..., dict[str, np.ndarray]], added: list[str]
+) -> DataFrame:
+    """Adds the columns ``added``, which ``arrays`` computes from ``inputs``; all other columns pass through.
 
+    The window that numbers the bars also brings each series together and in order. Rows are
+    held back only until their series is whole."""
+    schema = StructType(list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
+    names = bars.columns
 
-def with_recurrences(bars: DataFrame, partition=("market", "symbol"), long_frames: bool = False) -> DataFrame:
-    """Adds the recurrence columns and the previous bar's MACD pair to every
-    bar, with ``long_frames`` also the long averages and channels; all other
-    columns pass through.
+    def complete(pieces: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(pieces).combine_chunks()
+        values = {c: table.column(c).to_numpy().astype("float64") for c in inputs}
+        found = arrays(values, table.column("_bar").to_numpy())
+        new = [pa.array(found[c], type=pa.float64(), from_pandas=True) for c in added]
+        return pa.Table.from_arrays([*(table.column(c) for c in names), *new], names=[*names, *added]).to_batches()
 
-    The per-series step works on Arrow tables: the input columns pass through
-    as they are and only the new columns are built, so the width of the
-    bars does not add Python conversion work.
-    """
-    added = RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS + (LONG_FRAME_COLUMNS if long_frames else [])
-    schema = StructType(list(bars.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
+    def whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = []
+        for batch in batches:
+            starts = np.flatnonzero(batch.column("_bar").to_numpy() == 1)
+            if len(starts):
+                yield from complete([*pieces, batch.slice(0, starts[-1])])
+                pieces, batch = [], batch.slice(starts[-1])
+            pieces.append(batch)
+        if pieces:
+            yield from complete(pieces)
 
-    def per_series(table: pa.Table) -> pa.Table:
-        days = table.column("date").cast(pa.int32()).to_numpy()
-        if "market" not in partition:
-            table = table.sort_by([("date", "ascending"), ("market", "ascending")])
-        elif len(days) > 1 and np.any(days[1:] < days[:-1]):
-            table = table.sort_by("date")
-        close = table.column("close").to_numpy()
-        arrays = recurrence_arrays(close)
-        if long_frames:
-            arrays |= long_frame_arrays(close, table.column("high").to_numpy(), table.column("low").to_numpy())
-        for name, values in arrays.items():
-            table = table.append_column(name, pa.array(values, type=pa.float64(), from_pandas=True))
-        return table
-
-    return bars.groupBy(*partition).applyInArrow(per_series, schema)
-
-
-def with_window_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
-    """Adds the indicator columns over short frames."""
-    w = _by_date(partition)
-    cols = {f"sma_{n}": full(F.avg, "close", n, partition) for n in SMA_PERIODS if n not in LONG_SMA_PERIODS}
-    low9 = full(F.min, "low", 9, partition)
-    high9 = full(F.max, "high", 9, partition)
-    kd_k = F.try_divide(F.col("close") - low9, F.when(high9 != low9, high9 - low9)) * 100.0
-    bb_mid = full(F.avg, "close", 20, partition)
-    bb_sd = full(F.stddev_samp, "close", 20, partition)
-    prev_close = F.lag("close").over(w)
-    true_range = F.greatest(
-        F.col("high") - F.col("low"), F.abs(F.col("high") - prev_close), F.abs(F.col("low") - prev_close)
-    )
-    prior = w.rowsBetween(-20, -1)
-    enough_prior = F.count("high").over(prior) == 20
-    out = bars.withColumns({
-        **cols, "kd_k": kd_k, "bb_middle": bb_mid, "_bb_sd": bb_sd, "true_range": true_range,
-        "prev_close": prev_close, "is_last_bar": F.lead("date").over(w).isNull(),
-    })
-    out = out.withColumns(
-        {
-            "kd_d": full(F.avg, "kd_k", 3, partition),
-            "bb_upper": F.col("bb_middle") + 2.0 * F.col("_bb_sd"),
-            "bb_lower": F.col("bb_middle") - 2.0 * F.col("_bb_sd"),
-            "atr_14": full(F.avg, "true_range", 14, partition),
-            "volume_ma_5": full(F.avg, "volume", 5, partition),
-            "volume_ma_20": full(F.avg, "volume", 20, partition),
-            "high_20": full(F.max, "high", 20, partition),
-            "low_20": full(F.min, "low", 20, partition),
-            "prev_high_20": F.when(enough_prior, F.max("high").over(prior)),
-            "prev_low_20": F.when(F.count("low").over(prior) == 20, F.min("low").over(prior)),
-        }
-    )
-    return out.drop("_bb_sd")
+    numbered = bars.withColumn("_bar", F.row_number().over(_by_date(partition)))
+    return numbered.mapInArrow(whole_series, schema)
+
+
+def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
+    """Adds the recurrence columns and the previous bar's MACD pair to every bar."""
+    return _series_pass(bars, partition, ["close"], recurrence_arrays, RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS)
 
 
 def with_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
     """All indicator columns on every bar of a clean series, plus
-    ``true_range``, ``prev_close``, ``prev_macd``, ``prev_macd_signal`` and
-    ``is_last_bar``."""
-    return with_recurrences(with_window_indicators(bars, partition), partition, long_frames=True)
+    ``true_range``, ``prev_close``, ``prev_macd`` and ``prev_macd_signal``."""
+    added = INDICATOR_COLUMNS + PREVIOUS_MACD_COLUMNS + ["true_range", "prev_close"]
+    return _series_pass(bars, partition, ["high", "low", "close", "volume"], indicator_arrays, added)
 
 
 SERIES_KEY_COLUMNS = ["date", "market", "symbol"]

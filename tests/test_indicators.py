@@ -91,3 +91,26 @@ def test_indicator_series_does_not_depend_on_partitioning(spark, lake_tiny):
     b = ind.indicator_series(base.repartition(5, "date").sortWithinPartitions("close")).collect()
     ok, why = rows_equal(a, b)
     assert ok, why
+
+
+def test_series_are_whole_across_batches(spark):
+    """Many series share a pass, and a batch may end anywhere in them."""
+    bars = spark.sql("""
+        SELECT date_add(DATE'2024-01-01', CAST(id % 40 AS INT)) AS date, 'twse' AS market, CAST(1000 + id DIV 40 AS STRING) AS symbol,
+               x AS open, x + 2 AS high, x - 1 AS low, x AS close, id AS volume
+        FROM (SELECT id, 50D + id * 7919 % 31 AS x FROM range(2000))""")
+    found = ind.indicator_series(bars)
+    assert "FlatMapGroups" not in found._jdf.queryExecution().executedPlan().toString()
+    whole = sorted(found.collect(), key=lambda r: (r.symbol, r.date))
+    assert [r.sma_20 is None for r in whole] == [i % 40 < 19 for i in range(2000)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert sorted(ind.indicator_series(bars).collect(), key=lambda r: (r.symbol, r.date)) == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_constant_closes_have_no_macd(spark):
+    rows = ind.indicator_series(series(spark, [33.1] * 60)).collect()
+    assert {(r.ema_12, r.ema_26, r.macd, r.macd_signal, r.macd_hist) for r in rows} == {(33.1, 33.1, 0.0, 0.0, 0.0)}
