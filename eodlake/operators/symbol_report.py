@@ -61,10 +61,11 @@ def symbol_report(
     cut = valid_bars(src).withColumn("place", F.row_number().over(newest)).filter(F.col("place") <= lookback)
     cut = spike_flags_by(cut, key) if spike_filter else cut.withColumn("dropped", F.lit(False))
     dropped = F.array_sort(F.collect_list(F.when(F.col("dropped"), F.col("date"))).over(whole))
+    # Places from the newest bar are counted from the oldest, so that one sort serves all that follows.
+    oldest = whole.orderBy("date", "market")
     kept = cut.withColumn("dropped_dates", dropped).filter(~F.col("dropped")).drop("dropped").withColumns({
-        "place": F.row_number().over(newest), "bars": F.count(F.lit(1)).over(whole),
-        "first_date": F.min("date").over(whole),
-    })
+        "bars": F.count(F.lit(1)).over(whole), "first_date": F.min("date").over(whole), "place": F.row_number().over(oldest),
+    }).withColumn("place", (F.col("bars") + 1 - F.col("place")).cast("int"))
     if actions is not None:
         kept = adjust_prices(kept, bars, actions)
     recent = with_indicators(kept, key).filter(F.col("place") <= max(series_limit or 1, 1))

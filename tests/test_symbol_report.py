@@ -48,3 +48,13 @@ def test_bars_of_two_markets_have_one_order(spark):
     assert unfiltered.span.bars == 16 and unfiltered.levels.high_52w is None
     assert "series" not in unfiltered.asDict()
     assert symbol_report(bars.limit(0), none).count() == 0
+
+
+def test_documents_sort_their_bars_twice_at_most(spark):
+    """Each further sort of a series would hold all of a task's bars in memory once more."""
+    bars = spark.createDataFrame([bar(d, "twse", 10.0) for d in range(3)], BARS_DDL)
+    docs = symbol_report(bars, spark.createDataFrame([], LISTINGS_DDL), series_limit=2)
+    steps = [line.split("- ", 1)[-1] for line in docs._jdf.queryExecution().executedPlan().toString().splitlines()]
+    after = steps[next(i for i, step in enumerate(steps) if "InArrow" in step):]
+    within_task = after[:next(i for i, step in enumerate(after) if step.startswith("Exchange"))]
+    assert sum(step.startswith("Sort [") for step in within_task) <= 2
