@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import uuid
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -24,55 +25,73 @@ from pyspark.sql import functions as F
 from eodlake.session import ensure_checkpoint_dir
 
 OPEN_WINDOWS = 16
-# Distinct words whose ids a worker process remembers, about 200 bytes each; the memory is emptied when it is full.
+# Distinct words whose ids a worker process remembers, about 200 bytes each.
 WORDS_HELD = 1_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, part int, at long"
 
 Piece = tuple[int | None, int, int, bytes, int]  # doc_id, start, length, ids, doc_tokens
 
 
-class WordEncoder:
+def _little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordEncoder(dict):
     """A tokenizer that drops white space, so that each word can be encoded alone and remembered.
 
     ``model`` is the content of a ``tokenizers`` file that lowers letters and parts letters, single digits and
-    other characters before it merges. ASCII words are parted here and go straight to the merges; those
-    with an apostrophe, where English endings are cut off, and all others take the tokenizer's own way.
+    other characters before it merges the characters that stand for their bytes. Words of ASCII and accented Latin
+    letters are parted here and go straight to the merges; those with an apostrophe, where English endings are cut
+    off, and all others take the tokenizer's own way.
+
+    The mapping holds the ids of words met lately. When it has grown to half of ``WORDS_HELD`` it
+    becomes ``older``, from which words that are met again come back without being encoded anew.
     """
 
-    ASCII_PARTS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+    # Visible ASCII and accented Latin letters, without the dotted capital I, which becomes two characters when lowered.
+    PLAIN = {chr(c) for c in [*range(33, 127), *range(192, 384)]} - set("'×÷İ")
+    PARTS = re.compile("[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+    # Bytes that are no visible character stand as those from U+0100 on.
+    UNSEEN = dict(zip([*range(33), *range(127, 161), 173], range(256, 324), strict=True))
 
     def __init__(self, model: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.merges = self.tokenizer.model
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _is_plain(self, word: str) -> bool:
-        return word.isascii() and (word.isalpha() or word.isprintable() and "'" not in word and not any(s in word for s in self.special))
+        special = {t.content[0] for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.is_plain = re.compile(f"[{re.escape(''.join(sorted(self.PLAIN - special)))}]*").fullmatch
+        self.older: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
-        found = self.known.get(part)
+        found = self.get(part)
         if found is None:
-            found = self.known[part] = np.array([t.id for t in self.merges.tokenize(part)], dtype="<u4").tobytes()
+            found = self.older.get(part)
+            if found is None:
+                seen = part if part.isascii() else part.encode().decode("latin-1").translate(self.UNSEEN)
+                found = _little_endian([t.id for t in self.merges.tokenize(seen)])
+            self[part] = found
+        return found
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            if self.is_plain(word):
+                parts = self.PARTS.findall(word.lower())
+                found = self._part(parts[0]) if len(parts) == 1 else b"".join(map(self._part, parts))
+            else:
+                found = _little_endian(self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+        self[word] = found
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        if len(self.known) > WORDS_HELD:
-            self.known.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        rest = []
-        for word in set().union(*split).difference(self.known):
-            if self._is_plain(word):
-                self.known[word] = b"".join(map(self._part, self.ASCII_PARTS.findall(word.lower())))
-            else:
-                rest.append(word)
-        for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self) > WORDS_HELD // 2:
+            self.older = dict(self)
+            self.clear()
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @functools.lru_cache(maxsize=1)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eodlake.llm import packing
 from eodlake.llm.manifest import dataset_manifest, fold
 from eodlake.llm.packing import WordEncoder, pack_documents
 from eodlake.llm.resampling import resample_documents
@@ -132,6 +133,34 @@ def test_remembered_words_give_the_tokenizers_ids(word_model):
     assert [np.frombuffer(c, dtype="<u4").tolist() for c in WordEncoder(word_model).encode(texts)] == want
 
 
+def test_accented_words_go_straight_to_the_merges(word_model):
+    latin = [chr(c) for c in range(0xA0, 0x250)]
+    texts = ["Été, naïve... ÄRGER!! Łódź9 œuvre%%%", *(f"a{x}b {x}{y}, {y}1{x}" for x in latin for y in latin[::7])]
+    want = [e.ids for e in Tokenizer.from_str(word_model).encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(word_model)
+    assert [np.frombuffer(c, dtype="<u4").tolist() for c in encoder.encode(texts)] == want
+    straight = WordEncoder(word_model)
+    straight.tokenizer = None
+    assert np.frombuffer(straight.encode(texts[:1])[0], dtype="<u4").tolist() == want[0]
+
+
+def test_words_met_again_outlast_a_full_memory(word_model, monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_HELD", 8)
+    encoder, met = WordEncoder(word_model), Counter()
+    merges = encoder.merges
+
+    class Counted:
+        def tokenize(self, part):
+            met[part] += 1
+            return merges.tokenize(part)
+
+    encoder.merges = Counted()
+    for i in range(50):
+        encoder.encode(["often new" + "x" * i])
+        assert len(encoder) + len(encoder.older) <= 16
+    assert met["often"] == 1 and len(met) == 51
+
+
 @pytest.mark.parametrize("parts", [1, 5, 40])
 def test_packing_holds_each_id_once_without_padding(spark, word_model, parts):
     rng = random.Random(2)
