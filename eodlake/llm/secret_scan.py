@@ -120,7 +120,8 @@ def train_secret_filter(candidates: DataFrame, labels: DataFrame) -> RandomFores
     try:
         if rows.isEmpty():
             return None
-        return RandomForestClassifier(numTrees=40, maxDepth=8, seed=7).fit(rows)
+        # The copy leaves out the training summary, whose session can't be sent to executors once it has observed a metric.
+        return RandomForestClassifier(numTrees=40, maxDepth=8, seed=7).fit(rows).copy()
     finally:
         rows.unpersist()
 

@@ -6,6 +6,8 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from eodlake.llm.quote_threads import quote_conversations
 from eodlake.llm.secret_scan import judge_candidates, secret_candidates, train_secret_filter
@@ -47,6 +49,18 @@ def test_secrets_are_told_from_identifiers(spark):
     assert train_secret_filter(found, labels.limit(0)) is None
 
 
+def test_secrets_are_judged_in_a_session_that_observes_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up credentials and commit ids.
+    texts = [(i, "", f'{"token" if i % 2 else "commit"} = "{i:040x}"') for i in range(40)]
+    found = secret_candidates(spark.createDataFrame(texts, "doc_id bigint, path string, text string"), ["commit", "token"])
+    labels = found.selectExpr("doc_id", "start", "CAST(doc_id % 2 AS int) AS is_secret")
+    judged = judge_candidates(found, train_secret_filter(found, labels)).collect()
+    assert {r.doc_id for r in judged if r.is_secret} == set(range(1, 40, 2))
+
+
 def test_short_passwords_are_judged(spark):
     # Made-up credentials beside a credential word, and harmless values beside one.
     rng = np.random.default_rng(3)
