@@ -12,18 +12,18 @@ def _toward_minimum(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Points each node's neighbours at the smallest node around it.
 
     With ``larger_only`` the neighbours above the node move (large star),
-    otherwise the node and its neighbours below it do (small star).
+    otherwise the node and its neighbours below it do (small star). Only the small
+    star drops repeated edges: a large one never has more of them than it was given.
     """
     if larger_only:
-        around = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        around = edges.selectExpr("inline(array(named_struct('u', u, 'v', v), named_struct('u', v, 'v', u)))")
     else:
         around = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     lowest = around.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
     near = around.join(lowest, "u")
-    moved = near.filter("v > u" if larger_only else "v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    if not larger_only:
-        moved = moved.union(lowest.select("u", F.col("m").alias("v")))
-    return moved.filter("u <> v").distinct()
+    if larger_only:
+        return near.filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return near.selectExpr("inline(array(named_struct('u', v, 'v', m), named_struct('u', u, 'v', m)))").filter("u <> v").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.llm.components import connected_components
@@ -28,8 +28,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with probability (1 - 0.8**6)**32, about 6e-5.
 BANDS, ROWS = 32, 6
-# Shingle hashes of the texts that one task compares with each other, and cells of its occurrence matrix.
+# Shingle hashes of the texts that one task compares with each other, at most how many texts these are, and cells of its
+# occurrence matrix.
 BLOCK_BYTES = 8_000_000
+BLOCK_TEXTS = 4_000
 CELLS_AT_ONCE = 8_000_000
 
 # Chance that a unit cell holds at most n darts (Poisson with mean 1), as 64-bit thresholds.
@@ -155,32 +157,55 @@ def _joining_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([k[0] for k in kept], pa.int64()), "b": pa.array([k[1] for k in kept], pa.int64())})
 
 
+def _work(size: Column, main: Column) -> Column:
+    """How much is compared in a bucket of ``size`` bytes, ``main`` of them in its largest component."""
+    return size.cast("double") * F.when(size > BLOCK_BYTES, size - main).otherwise(size)
+
+
 def _links_across(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between texts of one bucket (band, key) but of different components.
 
-    Buckets with the same texts are looked at once. A bucket over ``BLOCK_BYTES`` is cut
-    into blocks of about that size, those of its largest component first. Every two
-    blocks meet in a group of their own, except two of the largest component. So one odd text in
-    a large bucket meets each of the others once, and they do not meet again.
+    Buckets with the same texts are looked at once. Near copies also meet in many buckets
+    with almost the same texts: buckets that share their largest component become one, so
+    that each text moves once and not once a band, unless they are less work apart.
+
+    A bucket over ``BLOCK_BYTES`` is cut into blocks of about that size, those of its largest
+    component first. Every two blocks meet in a group of their own, except two of the largest
+    component. So one odd text in a large bucket meets each of the others once, and they do not meet again.
     """
-    sized = placed.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
+    size, inside = F.greatest(F.length("shingles"), F.lit(BLOCK_BYTES // BLOCK_TEXTS)).cast("long"), F.col("component") == F.col("main")
+    sized = placed.join(sets.select("id", size.alias("size")), "id")
     parts = sized.groupBy("band", "key", "component").agg(
-        F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("id")).alias("x1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("x2")
+        F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("id")).alias("x1"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("x2")
     )
     split = parts.groupBy("band", "key").agg(
         F.count(F.lit(1)).alias("components"), F.sum("bytes").alias("bytes"), F.max(F.struct("bytes", "component")).alias("top"),
         F.bit_xor("x1").alias("x1"), F.bit_xor("x2").alias("x2"),
     ).filter("components > 1").dropDuplicates(["x1", "x2"])
-    cut = F.col("bytes") > BLOCK_BYTES
-    blocks = split.select(
-        "band", "key", F.when(cut, F.col("top.component")).alias("main"),
-        F.when(cut, F.ceil(F.col("top.bytes") / BLOCK_BYTES)).otherwise(0).cast("int").alias("first"),
-        F.when(cut, F.ceil((F.col("bytes") - F.col("top.bytes")) / BLOCK_BYTES)).otherwise(1).cast("int").alias("rest"),
+    split = split.select("band", "key", "bytes", F.col("top.bytes").alias("top"), F.col("top.component").alias("main"))
+    members = sized.join(split, ["band", "key"]).checkpoint()
+
+    apart = members.select("main", "band", "key", "bytes", "top").distinct().groupBy("main").agg(F.sum(_work(F.col("bytes"), F.col("top"))).alias("apart"))
+    whole = members.select("main", "id", "component", "size").distinct().groupBy("main").agg(
+        F.sum("size").alias("all"), F.sum(F.when(inside, F.col("size")).otherwise(0)).alias("all_top")
+    )
+    merged = whole.join(apart, "main").filter(_work(F.col("all"), F.col("all_top")) <= F.col("apart")).drop("apart").checkpoint()
+    # Without "main" in the rows and with a table of its own for the other side, Spark can split the rows of a large component.
+    one = F.col("all").isNotNull()
+    buckets = members.join(merged, "main", "left").select(
+        F.when(one, -1).otherwise(F.col("band")).alias("band"), F.when(one, F.col("main")).otherwise(F.col("key")).alias("key"), "id", "component", inside.alias("inside"),
+        F.coalesce("all", "bytes").alias("bytes"), F.coalesce("all_top", "top").alias("top"),
+    ).distinct()
+
+    cut, place = F.col("bytes") > BLOCK_BYTES, F.xxhash64("id")
+    blocks = buckets.select(
+        "band", "key", "id", "component", (cut & F.col("inside")).alias("inside"),
+        F.when(cut, F.ceil(F.col("top") / BLOCK_BYTES)).otherwise(0).cast("int").alias("first"),
+        F.when(cut, F.ceil((F.col("bytes") - F.col("top")) / BLOCK_BYTES)).otherwise(1).cast("int").alias("rest"),
     )
-    inside, place = F.col("component").eqNullSafe(F.col("main")), F.xxhash64("id")
-    met = placed.join(blocks, ["band", "key"]).select(
-        "*", F.when(inside, F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "rest")).cast("int").alias("own"),
-        F.explode(F.sequence(F.when(inside, F.col("first")).otherwise(0), F.col("first") + F.col("rest") - 1)).alias("other"),
+    met = blocks.select(
+        "*", F.when(F.col("inside"), F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "rest")).cast("int").alias("own"),
+        F.explode(F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(0), F.col("first") + F.col("rest") - 1)).alias("other"),
     )
     met = met.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component")
     return met.join(sets, "id").groupBy("band", "key", "i", "j").applyInArrow(_joining_links, "a long, b long")
@@ -217,11 +242,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     nodes = signed.groupBy("same").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     rows = nodes.select(F.col("node").alias("id"), F.posexplode("bands").alias("band", "key"))
-    crowded = rows.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = rows.join(crowded, ["band", "key"]).checkpoint()
+    shared = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band", "key"))).filter("n > 1").checkpoint()
     wanted = shared.groupBy("id").agg(F.sum("n").alias("degree")).checkpoint()
-    sets = told.join(wanted, "id", "left_semi").mapInArrow(_weighted_sets, "id long, shingles binary")
-    sets = sets.dropDuplicates(["id"]).checkpoint()
+    sets = told.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_weighted_sets, "id long, shingles binary").checkpoint()
 
     hubs = shared.join(wanted, "id").groupBy("band", "key").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("a"))
     spokes = shared.join(hubs, ["band", "key"]).select("a", F.col("id").alias("b")).filter("a <> b").distinct()
@@ -229,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     labels = connected_components(links).select(F.col("node").alias("id"), "component")
     placed = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    links = links.union(_links_across(placed, sets))
+    links = labels.union(_links_across(placed, sets))
 
     same = signed.join(nodes.select("same", "node"), "same").filter("id <> node").select("id", "node")
     groups = connected_components(same.union(links)).select(F.col("node").alias("id"), "component")

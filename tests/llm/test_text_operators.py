@@ -8,6 +8,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -72,6 +73,22 @@ def test_links_across_the_blocks_of_a_large_bucket(spark, monkeypatch):
     assert {(r.a, r.b) for r in found} == {(i - 30, i) for i in range(30, 42, 3)} | {(i + 1, i + 2) for i in range(30, 42, 3)}
 
 
+@pytest.mark.parametrize("alike", [True, False])
+def test_texts_of_many_buckets_meet_once(spark, monkeypatch, alike):
+    # Ten buckets of the same large component and one odd text, with almost the same texts or with their own.
+    def seen(met):
+        return pa.table({"a": met["id"], "b": met["id"]})
+
+    monkeypatch.setattr(near_dedup, "_joining_links", seen)
+    held = [(band, [i for i in range(40) if i != band] if alike else range(4 * band, 4 * band + 4)) for band in range(10)]
+    placed = [(band, 7, i, 0) for band, ids in held for i in ids] + [(band, 7, 50, 50) for band in range(10)]
+    sets = [(i, bytearray(np.arange(300, dtype=np.uint64).tobytes())) for i in [*range(40), 50]]
+    met = near_dedup._links_across(
+        spark.createDataFrame(placed, "band int, key bigint, id bigint, component bigint"), spark.createDataFrame(sets, "id bigint, shingles binary")
+    )
+    assert sorted(r.a for r in met.collect()) == [*range(40), *([50] if alike else [50] * 10)]
+
+
 def test_repeated_lines(spark):
     texts = [
         (1, "a\nb\nc\nd\nown 1"), (2, "own 2\n a\nb \n\nc\nd\nlast"), (3, "a\nb"), (4, "a\nb"), (5, None), (6, ""), (7, "a\nb\nc\nd\nown 1"),
