@@ -8,6 +8,7 @@ scaled by its ratio.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +58,27 @@ class ToxicityModel:
         return toxicity(text)
 
 
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each n-gram, how many of a task's texts hold it and how many of these are toxic. The number
+    after the last n-gram's counts all texts."""
+    texts, toxic = np.zeros((2, FEATURES + 1), dtype=np.int64)
+    for batch in batches:
+        for label, text in zip(batch["toxic"], batch["text"]):
+            found = np.append(np.unique(ngram_features(text or "")), FEATURES)
+            texts[found] += 1
+            toxic[found] += label
+    held = np.flatnonzero(texts)
+    yield pd.DataFrame({"feature": held, "texts": texts[held], "toxic": toxic[held]})
+
+
+def _ratios(p: np.ndarray, q: np.ndarray, positive: float, negative: float) -> np.ndarray:
+    """Each n-gram's ratio, 0 if it could be chance. ``p`` and ``q`` are the toxic and the other texts that
+    hold it, plus one each."""
+    ratio = np.log(p / (positive + 2)) - np.log(q / (negative + 2))
+    ratio[np.abs(ratio) < CLEAR * np.sqrt(1 / p + 1 / q)] = 0
+    return ratio
+
+
 def _fit(rows: pd.DataFrame) -> pd.DataFrame:
     toxic = rows["toxic"].to_numpy(dtype=np.float64)
     sets = [np.frombuffer(b, dtype=np.int32) for b in rows["features"]]
@@ -68,8 +90,7 @@ def _fit(rows: pd.DataFrame) -> pd.DataFrame:
         for label, found in zip(toxic, sets):
             p[found] += label
             q[found] += 1 - label
-        ratio = np.log(p / (positive + 2)) - np.log(q / (negative + 2))
-        ratio[np.abs(ratio) < CLEAR * np.sqrt(1 / p + 1 / q)] = 0
+        ratio = _ratios(p, q, positive, negative)
         sets = [found[ratio[found] != 0] for found in sets]
         row, flat = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
         scale, w, first, second = ratio[flat], np.zeros(FEATURES + 1), 0.0, 0.0
@@ -96,14 +117,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_ROWS)
 
-    @F.pandas_udf("binary")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(ngram_features(t or "")).tobytes(), na_action=None)
-
     # The chosen ids are at most TRAINING_ROWS rows of two numbers.
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = rows.select("toxic", features("text").alias("features"))
-    fitted = rows.groupBy().applyInPandas(_fit, "weights binary, bias double").first()
-    if fitted is None:
+    rows = rows.select("toxic", "text")
+    counts = rows.mapInPandas(_count, "feature int, texts long, toxic long").groupBy("feature")
+    # One row for each n-gram at most.
+    found = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).toArrow().to_pandas()
+    if found.empty:
         return ToxicityModel(np.zeros(FEATURES, dtype=np.float32), 0.0)
+    texts, toxic = np.zeros((2, FEATURES + 1))
+    texts[found["feature"]], toxic[found["feature"]] = found["texts"], found["toxic"]
+    clean = texts - toxic
+    telling = _ratios(toxic[:-1] + 1, clean[:-1] + 1, toxic[-1], clean[-1]) != 0
+
+    def told(text: str | None) -> bytes:
+        held = ngram_features(text or "")
+        return np.unique(held[telling[held]]).tobytes()
+
+    @F.pandas_udf("binary")
+    def features(texts: pd.Series) -> pd.Series:
+        return texts.map(told, na_action=None)
+
+    # One task fits the weights, so it gets only the n-grams that tell something, a small part of all.
+    fitted = rows.select("toxic", features("text").alias("features")).groupBy().applyInPandas(_fit, "weights binary, bias double").first()
     return ToxicityModel(np.frombuffer(fitted["weights"], dtype=np.float32), fitted["bias"])

@@ -13,13 +13,13 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from eodlake.llm import near_dedup
+from eodlake.llm import near_dedup, toxicity
 from eodlake.llm.decontamination import benchmark_overlaps
 from eodlake.llm.line_dedup import remove_repeated_lines
 from eodlake.llm.near_dedup import dart_signature, near_duplicate_groups
 from eodlake.llm.piece_encoding import PieceVocabulary, encode_documents
 from eodlake.llm.sharding import shard_documents
-from eodlake.llm.toxicity import _fit, train_toxicity
+from eodlake.llm.toxicity import _fit, ngram_features, train_toxicity
 
 DOCS = "doc_id bigint, text string, id string, words int"  # two columns more, named as inside the operators
 
@@ -215,6 +215,23 @@ def test_toxicity_fit_needs_little_more_memory_than_its_rows():
     assert peak < 3 * rows["features"].map(len).sum()
 
 
+def test_toxicity_fit_gets_only_telling_ngrams(spark, monkeypatch):
+    # Made-up texts; "vexword" stands for an insult.
+    texts = [(i, " ".join([*prose(i, 60), *(["vexword"] if i % 3 == 0 else [])])) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id bigint, toxic int")
+    every = pd.DataFrame({"toxic": [int(i % 3 == 0) for i, _ in texts], "features": [np.unique(ngram_features(t)).tobytes() for _, t in texts]})
+    fitted = _fit(every)
+    learned = train_toxicity(table(spark, texts), labels)
+    assert learned.weights == pytest.approx(np.frombuffer(fitted["weights"][0], dtype=np.float32), abs=1e-5)
+    assert learned.bias == pytest.approx(fitted["bias"][0], abs=1e-5)
+
+    def size(rows):
+        return pd.DataFrame({"weights": [b""], "bias": [float(rows["features"].map(len).sum())]})
+
+    monkeypatch.setattr(toxicity, "_fit", size)
+    assert 0 < train_toxicity(table(spark, texts), labels).bias < every["features"].map(len).sum() / 10
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [(i, f"text {i // 4}\nline {i // 20}") for i in range(800)] + [(None, None), (900, ""), (900, "")]
     rows = shard_documents(table(spark, texts), 8).collect()
