duplicate_fact_keys: shuffle keys and row hashes, not whole rows

Symptom: The job shuffled 422 MB to find repeated keys in 0.08 GB of tables, and sorted every table twice.
Evidence: The plan kept the least and the greatest whole row of each key, so nearly every row was shuffled twice over, in sort-based aggregates.
Fix: Group by key with the least and greatest 64-bit hash of a row's values and of where its NULLs stand; copies are identical if both hashes are equal. Two differing rows share a hash once in 2^64 pairs.
Effect: at 1 GB of input CPU 859 -> 389 s, shuffle 4.51 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 3397 -> 1595 s, shuffle 26.87 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.44 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 892 -> 464 s, shuffle 4.44 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 805 -> 537 MB.

@@ -172,16 +172,20 @@ def dataset_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_fact_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Keys occurring in more than one row of each fact table, with the copy
     count and whether all copies are equal in every column. Grouping is a
-    partial aggregation, so a hot key costs one running count per task."""
+    partial aggregation, so a hot key costs one running count per task. Copies
+    are compared by a 64-bit hash of their values, so that only keys and hashes
+    are shuffled; two differing rows share a hash once in 2^64 pairs."""
     parts = []
     for name, df in tables.items():
-        row = F.struct(*[F.col(c) for c in df.columns])
+        values = [c for c in df.columns if c not in FACT_KEY]
+        # The hash passes over NULLs, so where they stand is hashed too.
+        row = F.xxhash64(*values, *[F.isnull(c) for c in values])
         grouped = df.groupBy(*FACT_KEY).agg(
             F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
         )
         dup = grouped.filter(F.col("copies") > 1)
         parts.append(dup.select(
-            F.lit(name).alias("dataset"), *FACT_KEY, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+            F.lit(name).alias("dataset"), *FACT_KEY, "copies", (F.col("_lo") == F.col("_hi")).alias("identical")
         ))
     out = parts[0]
     for p in parts[1:]:

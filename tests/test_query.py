@@ -31,6 +31,22 @@ def test_quarantine_drops_only_repeated_copies(spark, lake_odd):
         assert cleaned.distinct().count() == cleaned.count()
 
 
+def test_copies_are_identical_only_if_every_value_is(spark):
+    rows = [
+        ("same", 1.0, None, "x"), ("same", 1.0, None, "x"), ("once", 1.0, 1.0, "x"),
+        ("swapped", 1.0, None, "x"), ("swapped", None, 1.0, "x"), ("text", 1.0, 1.0, "x"), ("text", 1.0, 1.0, ""),
+        ("zero", 0.0, float("nan"), None), ("zero", -0.0, float("nan"), None), (None, 1.0, 1.0, "x"), (None, 1.0, 1.0, "x"),
+        ("third", 1.0, 1.0, "x"), ("third", 1.0, 1.0, "x"), ("third", 2.0, 1.0, "x"),
+    ]
+    df = spark.createDataFrame(rows, "symbol string, low double, high double, name string").selectExpr("DATE'2026-01-05' AS date", "'twse' AS market", "*")
+    found = qo.duplicate_fact_keys({"bars": df})
+    assert {r.symbol: (r.copies, r.identical) for r in found.collect()} == {
+        "same": (2, True), "swapped": (2, False), "text": (2, False), "zero": (2, True), None: (2, True), "third": (3, False),
+    }
+    # Whole rows in the groups would need a sort, and would be shuffled twice.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_export_formats_round_trip(spark, lake_tiny, scratch):
     register_views(spark, lake_tiny)
     df = spark.sql("SELECT date, symbol, close, volume FROM bars ORDER BY date, symbol LIMIT 50").unionByName(
