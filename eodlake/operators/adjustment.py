@@ -26,11 +26,11 @@ def _with_actions(clean: DataFrame, actions: DataFrame) -> DataFrame:
         per_day.select(F.col("ex_date").alias("date"), "market", "symbol", "cash", "ratio", F.lit(0).alias("is_bar")),
         allowMissingColumns=True,
     )
-    before = series_window().orderBy("date", "is_bar").rowsBetween(Window.unboundedPreceding, -1)
-    later = series_window().orderBy(F.desc("date"), F.desc("is_bar")).rowsBetween(Window.unboundedPreceding, -1)
+    # Both neighbours are looked up from the newest row on, as the factors are, so a series is sorted once.
+    newest_first = "OVER (PARTITION BY market, symbol ORDER BY date DESC, is_bar DESC)"
     events = events.withColumns({
-        "last_close": F.last("close", ignorenulls=True).over(before),
-        "next_close": F.last("close", ignorenulls=True).over(later),
+        "last_close": F.expr(f"lead(close) IGNORE NULLS {newest_first}"),
+        "next_close": F.expr(f"lag(close) IGNORE NULLS {newest_first}"),
     })
     factor = F.try_divide(1 - F.try_divide("cash", "last_close"), 1 + F.col("ratio"))
     in_range = (F.col("is_bar") == 0) & F.col("last_close").isNotNull() & F.col("next_close").isNotNull()
