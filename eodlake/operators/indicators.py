@@ -168,11 +168,13 @@ def with_recurrences(bars: DataFrame, partition=("market", "symbol")) -> DataFra
     return _series_pass(bars, partition, ["close"], recurrence_arrays, RECURRENCE_COLUMNS + PREVIOUS_MACD_COLUMNS)
 
 
-def with_indicators(bars: DataFrame, partition=("market", "symbol")) -> DataFrame:
-    """All indicator columns on every bar of a clean series, plus
-    ``true_range``, ``prev_close``, ``prev_macd`` and ``prev_macd_signal``."""
-    added = INDICATOR_COLUMNS + PREVIOUS_MACD_COLUMNS + ["true_range", "prev_close"]
-    return _series_pass(bars, partition, ["high", "low", "close", "volume"], indicator_arrays, added)
+def with_indicators(
+    bars: DataFrame, partition=("market", "symbol"), extras: tuple[str, ...] = (*PREVIOUS_MACD_COLUMNS, "true_range", "prev_close")
+) -> DataFrame:
+    """All indicator columns on every bar of a clean series, plus the ``extras``.
+
+    Spark cannot drop columns inside the Arrow pass, so a caller leaves out the extras it does not read."""
+    return _series_pass(bars, partition, ["high", "low", "close", "volume"], indicator_arrays, [*INDICATOR_COLUMNS, *extras])
 
 
 SERIES_KEY_COLUMNS = ["date", "market", "symbol"]
@@ -180,10 +182,8 @@ SERIES_KEY_COLUMNS = ["date", "market", "symbol"]
 
 def indicator_series(clean: DataFrame) -> DataFrame:
     """All 28 indicator columns for every clean bar."""
-    base = clean.select("date", "market", "symbol", "open", "high", "low", "close", "volume")
-    return with_indicators(base).select(
-        *SERIES_KEY_COLUMNS, "open", "high", "low", "close", "volume", *INDICATOR_COLUMNS
-    )
+    base = clean.select(*SERIES_KEY_COLUMNS, "open", "high", "low", "close", "volume")
+    return with_indicators(base, extras=())
 
 
 def with_frames(bars: DataFrame, frames: dict[str, str], periods: tuple[int, ...]) -> DataFrame:

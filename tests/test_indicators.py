@@ -114,3 +114,16 @@ def test_series_are_whole_across_batches(spark):
 def test_constant_closes_have_no_macd(spark):
     rows = ind.indicator_series(series(spark, [33.1] * 60)).collect()
     assert {(r.ema_12, r.ema_26, r.macd, r.macd_signal, r.macd_hist) for r in rows} == {(33.1, 33.1, 0.0, 0.0, 0.0)}
+
+
+def test_arrow_pass_returns_only_the_wanted_columns(spark):
+    found = ind.indicator_series(series(spark, [10.0, 11.0]))
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "MapInArrow"
+    extras = set(ind.with_indicators(series(spark, [10.0])).columns) - set(found.columns)
+    assert extras == {"prev_macd", "prev_macd_signal", "true_range", "prev_close"}
+
+
+def test_indicators_of_bars_without_a_symbol_and_of_no_bars(spark):
+    bars = series(spark, [10.0, 11.0, 12.0, 13.0, 14.0], symbol=None)
+    assert by_date(ind.indicator_series(bars), "sma_5") == [None] * 4 + [12.0]
+    assert ind.indicator_series(bars.limit(0)).collect() == []
